@@ -8,6 +8,7 @@ from rowferry.operators.changes import ChangeSet
 from rowferry.operators.feed import ChangeFeed
 from rowferry.operators.screening import Counts, Screening
 from rowferry.session import build_session
+from rowferry.sources.catalog import CatalogDatabase
 from rowferry.sources.database import Database
 from rowferry.sources.jdbc import JdbcDatabase
 from rowferry.sources.jdbc_link import JdbcLink
@@ -15,6 +16,7 @@ from rowferry.sources.logs import read_log
 from rowferry.sources.parquet import ParquetDatabase
 
 __all__ = [
+    "CatalogDatabase",
     "ChangeFeed",
     "ChangeSet",
     "CopyJob",

@@ -32,7 +32,7 @@ def split_amount(amount: Column) -> tuple[Column, Column]:
     """
     amount = amount.cast(AMOUNT)
     unit = F.lit(Decimal(_HIGH_UNIT))
-    is_small = F.abs(amount) < unit
+    is_small = (amount > Decimal(-_HIGH_UNIT)) & (amount < unit)
     high = F.when(is_small, 0).otherwise(F.call_function("div", amount, unit))
     low = F.when(is_small, amount).otherwise(amount % unit).cast(DecimalType(23, 9))
     return high.cast(PART), (low * F.lit(Decimal(_LOW_PER_WHOLE))).cast(PART)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.jobs.write import Target, write_changes
 from rowferry.model import Outcome, WriteMode
 from rowferry.operators.changes import ChangeSet
-from rowferry.operators.joins import lookup
-from rowferry.operators.links import CYCLE, follow_chains
-from rowferry.operators.screening import Screening
+from rowferry.operators.joins import join_by_key, lookup
+from rowferry.operators.links import CYCLE, MISSING, follow_chains
+from rowferry.operators.merge import NetChanges
+from rowferry.operators.screening import OUTCOME, Screening
 from rowferry.scratch import materialize
 from rowferry.session import run_together
 from rowferry.sources.files import new_label
@@ -32,36 +31,35 @@ def with_descendants(
 
 
 def copy_parents_first(rows: DataFrame, target: Target, parent_column: str) -> DataFrame:
-    """Inserts the rows whose chain of parents, within ``rows``, reaches a row without a parent.
+    """Inserts rows, given once per key, whose chain of parents can be stored to its very top.
 
-    Returns each valid row's id with its ``outcome``, ``APPLIED``, ``PARENT_MISSING`` or ``CYCLE``,
-    and the ``wave`` in which it can be stored: one later than its parent. A row that the table
-    refuses is missing as a parent. All waves are stored in one write, so no reader finds a row
-    before its parent.
+    Returns each row's key and ``outcome``. A row that is ``APPLIED`` has a ``wave``: 0 if it has no
+    parent or that parent is stored already, else one more than its parent's. ``PARENT_MISSING``
+    means that an ancestor is unknown or was refused, and ``CYCLE`` that there is no top. All waves
+    are stored in one write, so no reader finds a row before its parent.
     """
-    spec, job_id = target.spec, new_label()
+    spec, stored, job_id = target.spec, target.read(), new_label()
     (key,) = spec.key
-    screening = Screening(target.read(), ChangeSet(rows, WriteMode.INSERT, unique_by=(key,)), spec)
-    valid = screening.net_changes
-    chains = follow_chains(valid.rows, key, parent_column, F.when(F.isnull(parent_column), _TOP))
-    rooted = chains.where(F.col("ending") == _TOP).select(key)
+    screening = Screening(stored, ChangeSet(rows, WriteMode.INSERT, unique_by=spec.key), spec)
+    valid = screening.net_changes.rows
+    stored_parents = stored.select(F.col(key).alias(parent_column), F.lit(True).alias("_stored"))
+    links = lookup(valid.select(key, parent_column), stored_parents, [parent_column])
+    is_top = F.isnull(parent_column) | F.isnotnull("_stored")
+    chains = follow_chains(links, key, parent_column, F.when(is_top, _TOP))
 
-    storable = replace(valid, rows=valid.rows.join(rooted, key, "semi"))
-    stranded = ChangeSet(valid.rows.join(rooted, key, "anti"), WriteMode.INSERT)
+    rooted = chains.where(F.col("ending") == _TOP).select(key)
+    storable = NetChanges(valid.join(rooted, key, "semi"), WriteMode.INSERT)
+    stranded = ChangeSet(join_by_key(valid, rooted, spec, "anti"), WriteMode.INSERT)
     failures = screening.failure_lines.union(stranded.report(spec.name))
     run_together(
         rows.sparkSession,
         lambda: target.database.apply(target.table, [storable], job_id),
         lambda: target.log_failures(failures, job_id),
     )
-    outcome = F.when(F.col("ending") == _TOP, Outcome.APPLIED).when(
-        F.col("ending") == CYCLE, "CYCLE"
-    )
-    return chains.select(
-        key,
-        outcome.otherwise(Outcome.PARENT_MISSING).alias("outcome"),
-        F.col("distance").alias("wave"),
-    )
+    outcomes = {_TOP: Outcome.APPLIED, MISSING: Outcome.PARENT_MISSING, CYCLE: "CYCLE"}
+    placed = chains.replace(outcomes, subset=["ending"]).select(key, "ending", "distance")
+    refused = screening.rejected.select(key, OUTCOME, F.lit(None))
+    return placed.union(refused).toDF(key, "outcome", "wave")
 
 
 def repoint(target: Target, accounts: DataFrame, id_column: str, merged_column: str) -> DataFrame:

@@ -101,7 +101,9 @@ class WriteRun:
         return self
 
     def store(self) -> None:
-        """Writes the accepted changes to the table."""
+        """Writes the accepted changes to the table, which is left alone if there can be none."""
+        if not any(screening.can_change_table for screening in self._screenings):
+            return
         steps = [screening.net_changes for screening in self._screenings]
         refused_keys = self.target.database.apply(self.target.table, steps, self.job_id)
         for screening in self._screenings:

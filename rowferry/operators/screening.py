@@ -76,6 +76,11 @@ class Screening:
         for column in filter(self._stores, spec.foreign_keys):
             self._checked = _check_parent(self._checked, column, (parent_keys or {})[column])
 
+    @property
+    def can_change_table(self) -> bool:
+        """False if there are no changes, or their columns do not fit the table."""
+        return not self._binding.misfit and not self._changes.rows.isEmpty()
+
     @property
     def table(self) -> DataFrame:
         """The table after the changes."""

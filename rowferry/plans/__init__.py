@@ -6,9 +6,37 @@ writes does so in a `Workspace` of its own. Where a result can be stated exactly
 states it independently in DuckDB's SQL, and the tests hold the job to it.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
 
-def expected_sql(job: str) -> str:
-    """The DuckDB query that states what a job returns."""
-    return (files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made_jobs() -> dict[str, Job]:
+    """Every job in this package, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, _is_job)
+        if not name.startswith("_")
+    }
+
+
+def expected_sql(job: str) -> str | None:
+    """The DuckDB query that states what a job returns, if there is one."""
+    file = files(__name__) / "sql" / f"{job}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member, eval_str=True)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame

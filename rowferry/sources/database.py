@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.errors import UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import as_instant
@@ -22,14 +24,16 @@ class Database(ABC):
 
     Args:
         spark: the session to work in.
+        address: what tells this database from any other.
         tables: definitions for tables whose keys and rules the database does not know itself.
     """
 
     # Whether the database may refuse a change that meets every rule in the table's definition.
     enforces_rules = False
 
-    def __init__(self, spark: SparkSession, tables: Iterable[TableSpec] = ()) -> None:
+    def __init__(self, spark: SparkSession, address: str, tables: Iterable[TableSpec] = ()) -> None:
         self.spark = spark
+        self.address = address
         self._specs = {spec.name: spec for spec in tables}
 
     def table_names(self) -> set[str]:
@@ -74,7 +78,8 @@ class Database(ABC):
 
     def job_folder(self, table: str, job_id: str) -> str:
         """Where a job that writes to this table keeps what a restart needs."""
-        return f"{scratch_root(self.spark)}/jobs/{table}/{check_label(job_id)}"
+        database = hashlib.sha256(self.address.encode()).hexdigest()[:16]
+        return f"{scratch_root(self.spark)}/jobs/{database}/{table}/{check_label(job_id)}"
 
     def read_before(self, table: str, job_id: str) -> DataFrame:
         """At least the key and unique columns of a table, as they were before the job wrote.
@@ -111,3 +116,12 @@ class Database(ABC):
         if newest and moment > as_instant(newest):
             raise UnreadableTimestamp(f"The history of table {table} ends at {newest}")
         return self.feed(table).state_at(moment)
+
+
+def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that another system has typed, in the columns and types of the table's definition."""
+    columns = [
+        F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for field in spec.schema
+    ]
+    return rows.select(*columns)

@@ -19,13 +19,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowferry.errors import JobError, UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import MICROSECOND, as_instant
 from rowferry.model import TableSpec
 from rowferry.operators.merge import NetChanges, merge
-from rowferry.sources.database import Database
+from rowferry.sources.database import Database, as_declared
 from rowferry.sources.files import OutputFolder, SharedPath, check_label, new_label
 
 _PLAIN_SUFFIX = ".parquet"
@@ -58,7 +57,7 @@ class ParquetDatabase(Database):
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = ()) -> None:
-        super().__init__(spark, tables)
+        super().__init__(spark, root, tables)
         self.root = root.rstrip("/")
         self._definitions: dict[str, _Definition] = {}
 
@@ -149,8 +148,8 @@ class ParquetDatabase(Database):
         spec = self.find_spec(table)
         if path is None:
             # Spark knows this frame to be empty, and drops every join and union with it.
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in spec.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"NULL AS `{name}`" for name in spec.columns]
+            return as_declared(self.spark.range(1).selectExpr(*nulls), spec).limit(0)
         reader = self.spark.read.schema(spec.schema) if spec else self.spark.read
         return reader.parquet(path)
 

@@ -53,6 +53,8 @@ def monitor_lag(
     )
 
     def write(all_hours: DataFrame, job_id: str) -> None:
+        if database.snapshots(table).find(job_id):
+            _advance_state(all_hours)
         database.write_snapshot(table, all_hours, job_id)
 
     return schedule.start(hours, write, mode="complete")
@@ -81,9 +83,11 @@ def report_versions(
     )
 
     def write(batch: DataFrame, job_id: str) -> None:
-        spark = batch.sparkSession
-        saved = OutputFolder(spark, journal).write_once(job_id, batch.write.parquet)
-        append_log(spark.read.schema("line STRING").parquet(saved.path), report, job_id)
+        batches = OutputFolder(batch.sparkSession, journal)
+        if batches.find(job_id):
+            _advance_state(batch)
+        saved = batches.write_once(job_id, batch.write.parquet)
+        append_log(batch.sparkSession.read.schema("line STRING").parquet(saved.path), report, job_id)
 
     return schedule.start(entries, write)
 
@@ -94,3 +98,8 @@ def read_journal(spark: SparkSession, journal: str, spec: TableSpec) -> DataFram
     key = StructType([spec.schema[name] for name in spec.key])
     schema = key.add("commit_ts", "timestamp").add("line", "string")
     return spark.read.schema(schema).parquet(*paths)
+
+
+def _advance_state(batch: DataFrame) -> None:
+    """Runs a batch whose output exists already, because Spark only saves state by running it."""
+    batch.write.format("noop").mode("append").save()

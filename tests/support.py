@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,6 +13,8 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def data_folder(name: str) -> str:
@@ -25,9 +27,21 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def rows_of(frame: DataFrame) -> Counter:
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame. They go through Arrow, so no Python worker has to start."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def rows_of(result: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
-    return _multiset(frame.toDF(*map(str, range(len(frame.columns)))).toArrow())
+    return _multiset(result.toDF(*map(str, range(len(result.columns)))).toArrow())
+
+
+def records_of(result: DataFrame) -> list[dict[str, Any]]:
+    """The rows as dictionaries, in the order that Spark gives them."""
+    return result.toArrow().to_pylist()
 
 
 def bag(*rows: Any) -> Counter:
@@ -45,20 +59,20 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Holds a result to a DuckDB query: the same columns, types and rows."""
     with duckdb_over(folder) as connection:
         expected = pa.table(connection.sql(sql))
-    actual = frame.toArrow()
+    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     ours, theirs = _multiset(actual), _multiset(expected)
     assert not ours - theirs, f"unexpected rows, such as {list(ours - theirs)[:3]}"
     assert not theirs - ours, f"missing rows, such as {list(theirs - ours)[:3]}"
 
 
-def physical_plan(frame: DataFrame) -> str:
-    """The text of the plan that Spark would start the frame with."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would start the query with."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
