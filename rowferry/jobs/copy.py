@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from rowferry.operators.changes import ChangeSet
 from rowferry.sources.database import Database
 from rowferry.sources.files import check_label, new_label
 from rowferry.sources.logs import append_log
-from rowferry.sources.query import run_query
+from rowferry.sources.query import SourceQuery
 
 _REQUIRED = ("source", "sql", "destination", "table", "mode")
 
@@ -77,12 +77,18 @@ class CopyJob:
 
     def changes(self) -> ChangeSet:
         """The changes that the query gives, checked but not yet computed."""
-        result = run_query(self.source, self.sql, self.read_timestamp)
-        return ChangeSet(result.rows, self.mode, tuple(self.order_by), result.unique_by)
+        return self._changes_of(SourceQuery(self.source, self.sql, self.read_timestamp))
 
     def start(self) -> WriteRun:
         """Fixes the job's changes and returns the write with all of its steps still open."""
         if self.dry_run:
             raise JobError("A dry run has no write to start")
         target = Target(self.destination, self.table, self.report, self.failure_log)
-        return WriteRun(target, [self.changes()], self.job_id, f"{self.sql} {self.read_timestamp}")
+        query = SourceQuery(self.source, self.sql, self.read_timestamp)
+        changes, key = self._changes_of(query), target.spec.key
+        if query.is_unique_by(key):
+            changes = replace(changes, unique_by=key)
+        return WriteRun(target, [changes], self.job_id, f"{self.sql} {self.read_timestamp}")
+
+    def _changes_of(self, query: SourceQuery) -> ChangeSet:
+        return ChangeSet(query.rows, self.mode, tuple(self.order_by))

@@ -11,7 +11,7 @@ from rowferry.functions.times import Ticks, instant
 from rowferry.model import WriteMode
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
 from rowferry.operators.history import net_changes_by_tick
-from rowferry.operators.merge import NetChanges, merge
+from rowferry.operators.merge import NetChanges
 from rowferry.scratch import materialize
 from rowferry.sources.parquet import ParquetDatabase
 
@@ -46,13 +46,11 @@ def catch_up(
         if done and cutoff <= done:
             continue
         due = changes.where(F.col("tick") == tick)
-        state = merge(
-            destination.read(table),
-            spec,
+        steps = [
             NetChanges(due.where(is_delete).select(*spec.key), WriteMode.DELETE),
             NetChanges(due.where(~is_delete).select(*feed.columns), WriteMode.INSERT_OR_UPDATE),
-        )
-        destination.write_snapshot(table, state, f"{_LABEL}{cutoff:%Y%m%dT%H%M%S.%f}", cutoff)
+        ]
+        destination.apply(table, steps, f"{_LABEL}{cutoff:%Y%m%dT%H%M%S.%f}", cutoff)
 
     mode = F.when(is_delete, WriteMode.DELETE).otherwise(WriteMode.INSERT_OR_UPDATE)
     values = [name for name in feed.columns if name not in spec.key]

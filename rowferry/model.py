@@ -15,7 +15,6 @@ from rowferry.errors import JobError
 
 # Field metadata that follows a column through a query as long as it is only selected or renamed.
 JSON_MARK = "rowferry.json"
-KEY_MARK = "rowferry.key"
 
 # Names start with a letter, which leaves those with a leading underscore free for working columns.
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -82,6 +81,8 @@ class TableSpec:
         unique: columns in which no two rows may hold the same non-null value.
         foreign_keys: for a column, the table whose one-column key its non-null values must match.
         history: the retained versions, if past states are read from a change feed.
+        buckets: into how many buckets of the key, which must be ``NOT NULL``, Parquet snapshots
+            are divided. Writes then never shuffle the table, however many changes they bring.
     """
 
     name: str
@@ -91,6 +92,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     history: History | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         check_name(self.name)
@@ -124,6 +126,8 @@ class TableSpec:
         unknown = {*self.key, *self.json, *self.unique, *self.foreign_keys} - set(names)
         if unknown:
             raise JobError(f"Table {self.name} has no column {', '.join(sorted(unknown))}")
+        if self.buckets and not self.not_null >= set(self.key):
+            raise JobError(f"Table {self.name} can only have buckets if its key is NOT NULL")
         return self
 
     @cached_property
@@ -169,11 +173,7 @@ class TableSpec:
             stored = StringType()
         if isinstance(declared.dataType, ArrayType):
             stored = ArrayType(stored)
-        marks: dict[str, Any] = {}
-        if declared.name in self.json:
-            marks[JSON_MARK] = True
-        if declared.name in self.key:
-            marks[KEY_MARK] = declared.name
+        marks = {JSON_MARK: True} if declared.name in self.json else {}
         return StructField(declared.name, stored, metadata=marks)
 
 

@@ -55,7 +55,7 @@ def write_bursts(feed: ChangeFeed, periods: Ticks, factor: int = 10) -> DataFram
     ``read_ts`` is the last time at which a read sees nothing of the burst.
     """
     watched = feed.during(periods.first, periods.at(periods.count))
-    versions = watched.distinct().withColumn("tick", periods.floor(F.col(COMMIT)))
+    versions = watched.select().distinct().withColumn("tick", periods.floor(F.col(COMMIT)))
     heavy = (
         versions.groupBy("tick")
         .count()
@@ -109,7 +109,7 @@ def forecast_load(feed: ChangeFeed, day: str | datetime, training_days: int) ->
     """
     days = training_days + 1
     hours = Ticks(as_instant(day) - training_days * DAY, HOUR, days * _HOURS_PER_DAY)
-    versions = feed.during(hours.first, hours.at(hours.count)).distinct()
+    versions = feed.during(hours.first, hours.at(hours.count)).select().distinct()
     loads = versions.groupBy(hours.floor(F.col(COMMIT)).alias("tick")).count()
     is_training = F.col("tick") < training_days * _HOURS_PER_DAY
     return (

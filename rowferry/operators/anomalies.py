@@ -15,8 +15,8 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from rowferry.functions.times import HOUR, just_before, period_number
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
-from rowferry.operators.joins import lookup
-from rowferry.operators.sequences import SlicedOrder, running_max
+from rowferry.operators.joins import join_on, lookup
+from rowferry.operators.sequences import running_max
 from rowferry.scratch import materialize
 
 # A count is lowered by this many standard deviations before it is compared, so chance won't do.
@@ -31,48 +31,52 @@ def score_commits(feed: ChangeFeed, writer_column: str) -> DataFrame:
     of how many times more often than expected its most unusual ``pattern`` occurs, and 0 if none
     stands out. ``read_ts`` is the time to read at in order to recover its ``changes``.
     """
-    patterns = materialize(_patterns_per_commit(feed, writer_column))
-    excess = materialize(_excess(patterns))
-    contexts = patterns.withColumn("period", F.explode(F.array("hour", F.lit(_WHOLE_FEED))))
-    worst = F.max(F.when(F.isnotnull("score"), F.struct("score", "pattern")))
-    counts_once = F.col("is_shape") & (F.col("period") == _WHOLE_FEED)
-    return (
-        lookup(contexts, excess, ["writer", "period", "pattern"])
-        .groupBy("commit_ts", F.col("writer").alias(writer_column))
-        .agg(
-            F.sum(F.when(counts_once, F.col("changes"))).alias("changes"),
-            F.zeroifnull(worst["score"]).alias("score"),
-            worst["pattern"].alias("pattern"),
-        )
-        .withColumn("read_ts", just_before(F.col("commit_ts")))
-        .orderBy(F.desc("score"), "commit_ts", writer_column)
+    changes = materialize(_describe_changes(feed, writer_column))
+    patterns = changes.select("commit_ts", "writer", "hour", F.posexplode("patterns"))
+    patterns = patterns.toDF("commit_ts", "writer", "hour", "place", "pattern")
+    contexts = patterns.withColumn("period", _periods())
+    flagged = (
+        lookup(contexts, _excess(patterns), ["writer", "period", "pattern"], "inner")
+        .groupBy("commit_ts", "writer")
+        .agg(F.max(F.struct("score", "pattern")).alias("worst"))
+    )
+    commits = changes.groupBy("commit_ts", "writer").agg(F.count("*").alias("changes"))
+    ranked = join_on(commits, flagged, ["commit_ts", "writer"], "left").select(
+        "commit_ts",
+        F.col("writer").alias(writer_column),
+        "changes",
+        F.zeroifnull("worst.score").alias("score"),
+        "worst.pattern",
+        just_before(F.col("commit_ts")).alias("read_ts"),
     )
+    return ranked.orderBy(F.desc("score"), "commit_ts", writer_column)
 
 
-def _patterns_per_commit(feed: ChangeFeed, writer_column: str) -> DataFrame:
-    """Counts ``changes`` per commit and pattern. Each change has one pattern that ``is_shape``."""
-    version = F.struct(COMMIT, DELETED, *feed.values)
-    order = SlicedOrder.of(feed.rows, F.unix_micros(COMMIT))
-    versions = feed.distinct(writer_column, *feed.values)
-    changes = running_max(versions, feed.spec, order, version, "_old").where(f"NOT _old.{DELETED}")
+def _describe_changes(feed: ChangeFeed, writer_column: str) -> DataFrame:
+    """Each change to a live row with its ``patterns``, the first of which sums up the change."""
+    versions = feed.select(writer_column, *feed.values)
+    row = F.struct(COMMIT, DELETED, *feed.values)
+    changes = running_max(versions, feed.spec, F.unix_micros(COMMIT), row, "_old")
 
-    fields = [feed.rows.schema[name] for name in feed.values]
-    edits = [_edit(field) for field in fields]
+    fields = [versions.schema[name] for name in feed.values]
+    edits = {f"_edit_{field.name}": _edit(field) for field in fields}
     factors = [_factor(field) for field in fields if isinstance(field.dataType, NumericType)]
-    shape = F.concat(F.lit("update("), F.concat_ws(", ", *edits), F.lit(")"))
-    listed = F.when(F.col(DELETED), F.array(F.lit("delete"))).otherwise(
-        F.array(shape, *edits, *factors)
-    )
+    summary = F.concat(F.lit("update("), F.concat_ws(", ", *edits), F.lit(")"))
+    update = F.array_compact(F.array(summary, *edits, *factors))
+    patterns = F.when(F.col(DELETED), F.array(F.lit("delete"))).otherwise(update)
     return (
-        changes.select(COMMIT, writer_column, F.posexplode(listed).alias("_position", "_pattern"))
-        .where(F.isnotnull("_pattern"))
-        .groupBy(COMMIT, writer_column, "_pattern", F.col("_position") == 0)
-        .count()
-        .toDF("commit_ts", "writer", "pattern", "is_shape", "changes")
-        .withColumn("hour", period_number(F.col("commit_ts"), HOUR))
+        changes.where(~F.col("_old")[DELETED])
+        .withColumns(edits)
+        .select(COMMIT, writer_column, period_number(F.col(COMMIT), HOUR), patterns)
+        .toDF("commit_ts", "writer", "hour", "patterns")
     )
 
 
+def _periods() -> Column:
+    """The two periods that a change is counted in."""
+    return F.explode(F.array("hour", F.lit(_WHOLE_FEED)))
+
+
 def _edit(field: StructField) -> Column:
     """What a change did to one column, or null if it left the column alone."""
     old, new = F.col(f"_old.{field.name}"), F.col(field.name)
@@ -93,17 +97,16 @@ def _factor(field: StructField) -> Column:
 
 def _excess(patterns: DataFrame) -> DataFrame:
     """The ``score`` of each pattern that a writer shows unusually often in a period."""
-    hourly = patterns.groupBy("writer", "hour", "pattern", "is_shape").agg(
-        F.sum("changes").alias("changes")
-    )
+    hourly = patterns.groupBy("writer", "hour", "pattern", (F.col("place") == 0).alias("is_summary"))
     counts = materialize(
-        hourly.withColumn("period", F.explode(F.array("hour", F.lit(_WHOLE_FEED))))
-        .groupBy("writer", "period", "pattern", "is_shape")
-        .agg(F.sum("changes").alias("seen"))
+        hourly.count()
+        .withColumn("period", _periods())
+        .groupBy("writer", "period", "pattern", "is_summary")
+        .agg(F.sum("count").alias("seen"))
     )
-    shapes, overall = counts.where("is_shape"), F.col("period") == _WHOLE_FEED
-    all_changes = shapes.where(overall).agg(F.zeroifnull(F.sum("seen"))).first()[0]
-    sizes = shapes.groupBy("writer", "period").agg(F.sum("seen").alias("size"))
+    changes, overall = counts.where("is_summary"), F.col("period") == _WHOLE_FEED
+    all_changes = changes.where(overall).agg(F.zeroifnull(F.sum("seen"))).first()[0]
+    sizes = changes.groupBy("writer", "period").agg(F.sum("seen").alias("size"))
     totals = counts.where(overall).groupBy("pattern").agg(F.sum("seen").alias("total"))
 
     seen, size = F.col("seen"), F.col("size")

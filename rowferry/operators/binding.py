@@ -41,11 +41,12 @@ class Binding:
         """Whether it is known, without reading the changes, that none repeats a key."""
         fields = self.changes.fields
         copied_unchanged = {
-            fields[self.slots[column]].name
+            fields[self.slots[column]].name.lower()
             for column in self.spec.key
             if fields[self.slots[column]].dataType == self.spec.schema[column].dataType
         }
-        return bool(self.changes.unique_by) and set(self.changes.unique_by) <= copied_unchanged
+        unique_by = {name.lower() for name in self.changes.unique_by}
+        return bool(unique_by) and unique_by <= copied_unchanged
 
     def converted(self) -> DataFrame:
         """The slotted changes, followed by their values under the table's names and types.

@@ -76,9 +76,9 @@ class ChangeFeed:
         """The versions committed from ``start`` up to, but not including, ``end``."""
         return self.where((F.col(COMMIT) >= instant(start)) & (F.col(COMMIT) < instant(end)))
 
-    def distinct(self, *columns: str) -> DataFrame:
-        """Each version once: its key, `COMMIT`, `DELETED` and the columns asked for."""
-        return self.rows.select(*dict.fromkeys([*self.key, COMMIT, DELETED, *columns])).distinct()
+    def select(self, *columns: str) -> DataFrame:
+        """Each row's key, `COMMIT`, `DELETED` and the columns asked for, repeats included."""
+        return self.rows.select(*dict.fromkeys([*self.key, COMMIT, DELETED, *columns]))
 
     def newest(self, **per: Column) -> DataFrame:
         """Each key's last version, deletions included; or its last within each named group."""

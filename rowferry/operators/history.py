@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.times import Ticks
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
 from rowferry.operators.joins import join_by_key, join_on, lookup
-from rowferry.operators.sequences import SlicedOrder, running_max
+from rowferry.operators.sequences import running_max
 from rowferry.operators.skew import pick_per_key
 from rowferry.plan_facts import fits_broadcast
 
@@ -18,8 +18,7 @@ from rowferry.plan_facts import fits_broadcast
 def validity_intervals(feed: ChangeFeed) -> DataFrame:
     """Each live version with ``valid_from``, included, and ``valid_to``, excluded or null."""
     backwards = -F.unix_micros(COMMIT)
-    order = SlicedOrder.of(feed.rows, backwards)
-    versions = running_max(feed.distinct(*feed.values), feed.spec, order, backwards, "_next")
+    versions = running_max(feed.select(*feed.values), feed.spec, backwards, backwards, "_next")
     return versions.where(~F.col(DELETED)).select(
         *feed.key,
         F.col(COMMIT).alias("valid_from"),
@@ -35,25 +34,22 @@ def versions_at(feed: ChangeFeed, requests: DataFrame, time_column: str) -> Data
     no version by then, or the time is null. Requests and versions are merged into one sequence, so
     the work grows with their sum even where one key has many of both.
     """
-    asked = requests.select(*feed.key, time_column).where(F.isnotnull(time_column)).distinct()
+    asked = requests.where(F.isnotnull(time_column))
+    versions = feed.select(*feed.values)
     if fits_broadcast(keys := asked.select(*feed.key)):
-        feed = ChangeFeed(join_on(feed.rows, F.broadcast(keys), feed.key, "semi"), feed.spec)
-    questions = asked.withColumnRenamed(time_column, COMMIT)
-    times = feed.rows.select(COMMIT).union(requests.select(time_column))
+        versions = join_on(versions, F.broadcast(keys), feed.key, "semi", feed.spec.not_null)
+    questions = asked.select(*feed.key, F.col(time_column).alias(COMMIT))
 
-    version = F.struct(COMMIT, DELETED, *feed.values).alias("_version")
-    versions = feed.distinct(*feed.values).select(*feed.key, COMMIT, version)
+    # A question is placed just after a version with the very same time, which it therefore sees.
+    is_question = F.isnull(DELETED)
     merged = running_max(
         versions.unionByName(questions, allowMissingColumns=True),
         feed.spec,
-        SlicedOrder.of(times, F.unix_micros(COMMIT)),
-        F.col("_version"),
-        "version",
-        inclusive=True,
-    )
-    answers = merged.where(F.isnull("_version")).select(
-        *feed.key, F.col(COMMIT).alias(time_column), "version"
+        position=2 * F.unix_micros(COMMIT) + is_question.cast("int"),
+        value=F.when(~is_question, F.struct(COMMIT, DELETED, *feed.values)),
+        name="version",
     )
+    answers = merged.where(is_question).select(*feed.key, F.col(COMMIT).alias(time_column), "version")
     return lookup(requests, answers, [*feed.key, time_column])
 
 
@@ -116,25 +112,18 @@ def net_changes_by_tick(feed: ChangeFeed, ticks: Ticks, stored: DataFrame) -> Da
 
 def staleness(copy: DataFrame, feed: ChangeFeed) -> DataFrame:
     """For each row of a copy: whether it is a true version, and what has been committed since."""
-    values = F.struct(*feed.values)
+    values, commit = F.struct(*feed.values), F.col(COMMIT)
     copied = copy.select(*feed.key, feed.commit_of(copy).alias("_copied"), values.alias("_copy"))
-    commit = F.col(COMMIT)
-    is_later = F.isnull("_copied") | (commit > F.col("_copied"))
-    # Only the one version with the row's commit time is compared, so the others travel without
-    # their values.
-    behind = (
-        lookup(feed.rows.select(*feed.key, COMMIT), copied.drop("_copy"), feed.key, "inner")
-        .where(is_later)
+    is_copied = (commit == F.col("_copied")) & ~F.col(DELETED) & (values == F.col("_copy"))
+    later = F.when(F.isnull("_copied") | (commit > F.col("_copied")), commit)
+    compared = (
+        lookup(feed.select(*feed.values), copied, feed.key, "inner")
         .groupBy(*feed.key)
-        .agg(F.count_distinct(commit).alias("_behind"), F.min(commit).alias("stale_since"))
-    )
-    live = feed.where(~F.col(DELETED)).distinct(*feed.values)
-    versions = live.select(*feed.key, commit.alias("_copied"), values.alias("_version"))
-    lagging = join_by_key(copied, behind, feed.spec, "left")
-    exact = {*feed.spec.not_null, "_copied"}
-    return join_on(lagging, versions, [*feed.key, "_copied"], "left", exact).select(
-        *feed.key,
-        F.col("_copy").eqNullSafe(F.col("_version")).alias("matches_version"),
-        F.coalesce("_behind", F.lit(0)).alias("versions_behind"),
-        "stale_since",
+        .agg(
+            F.bool_or(is_copied).alias("matches_version"),
+            F.count_distinct(later).alias("versions_behind"),
+            F.min(later).alias("stale_since"),
+        )
     )
+    every_row = join_by_key(copy.select(*feed.key), compared, feed.spec, "left")
+    return every_row.fillna({"matches_version": False, "versions_behind": 0})

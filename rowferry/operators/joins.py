@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rowferry.model import TableSpec
 from rowferry.operators.skew import KeyLoad, measure_keys
-from rowferry.plan_facts import fits_broadcast
+from rowferry.plan_facts import fits_broadcast, is_plain_scan
+from rowferry.scratch import materialize
 from rowferry.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -57,6 +58,9 @@ def lookup(
     that key is copied to each. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``load``
     if the rows' keys have been measured already.
     """
+    if not fits_broadcast(table) and not is_plain_scan(table):
+        # Spark only guesses the size of a computed table, and guesses high.
+        table = materialize(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), columns, how)
     load = load or measure_keys(rows, columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +32,33 @@ def merge(stored: DataFrame, spec: TableSpec, *steps: NetChanges) -> DataFrame:
     The table is always the streamed side of a left or anti join, never part of a full outer one.
     Spark can therefore broadcast a small change set, and the table's rows are not shuffled at all.
     """
-    for step in steps:
-        stored = _apply(stored, step.rows, spec, step.mode)
+    for mode, group in groupby(_elementary(steps, spec), lambda step: step.mode):
+        frames = [step.rows for step in group]
+        if mode is WriteMode.DELETE:
+            stored = _without(stored, reduce(DataFrame.unionByName, frames), spec)
+            continue
+        for changes in frames:
+            stored = _write(stored, changes, spec, mode)
     return stored
 
 
-def _apply(stored: DataFrame, changes: DataFrame, spec: TableSpec, mode: WriteMode) -> DataFrame:
-    match mode:
-        case WriteMode.INSERT:
-            return _append(stored, changes)
-        case WriteMode.UPDATE:
-            return _overwrite(stored, changes, spec)
-        case WriteMode.INSERT_OR_UPDATE if len(changes.columns) < len(spec.columns):
-            return _append(_overwrite(stored, changes, spec), _without(changes, stored, spec))
-        case WriteMode.INSERT_OR_UPDATE | WriteMode.REPLACE:
-            return _append(_without(stored, changes, spec), changes)
-        case WriteMode.DELETE:
-            return _without(stored, changes, spec)
+def _elementary(steps: Iterable[NetChanges], spec: TableSpec) -> Iterator[NetChanges]:
+    """Turns a write of whole rows into a delete and an insert, so that deletes can share a join."""
+    for step in steps:
+        has_all_columns = len(step.rows.columns) == len(spec.columns)
+        is_whole_upsert = step.mode is WriteMode.INSERT_OR_UPDATE and has_all_columns
+        if is_whole_upsert or step.mode is WriteMode.REPLACE:
+            yield NetChanges(step.rows.select(*spec.key), WriteMode.DELETE)
+            yield NetChanges(step.rows, WriteMode.INSERT)
+        else:
+            yield step
+
+
+def _write(stored: DataFrame, changes: DataFrame, spec: TableSpec, mode: WriteMode) -> DataFrame:
+    if mode is WriteMode.INSERT:
+        return _append(stored, changes)
+    updated = _overwrite(stored, changes, spec)
+    return updated if mode is WriteMode.UPDATE else _append(updated, _without(changes, stored, spec))
 
 
 def _append(stored: DataFrame, added: DataFrame) -> DataFrame:

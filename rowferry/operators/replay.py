@@ -19,7 +19,8 @@ from rowferry.operators.binding import BAD_COLUMN, Binding, bind
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.joins import lookup
 from rowferry.operators.merge import NetChanges
-from rowferry.operators.sequences import SlicedOrder, running_max
+from rowferry.operators.sequences import running_max
+from rowferry.operators.skew import measure_keys
 from rowferry.scratch import materialize
 
 
@@ -52,16 +53,11 @@ def replay(
     rows = binding.converted()
     valid = rows.where(is_valid)
 
+    leaves = F.when(mode != WriteMode.UPDATE, F.struct(position, mode.alias("mode")))
+    sequenced = running_max(valid, spec, position, leaves, "_previous")
     stored_keys = stored.select(*spec.key, F.lit(True).alias("_stored"))
-    leaves = F.struct(position, (mode != WriteMode.DELETE).alias("present"))
-    sequenced = running_max(
-        lookup(valid, stored_keys, spec.key),
-        spec,
-        SlicedOrder.of(valid, position),
-        F.when(mode != WriteMode.UPDATE, leaves),
-        "_previous",
-    )
-    is_present = F.coalesce("_previous.present", "_stored", F.lit(False))
+    sequenced = lookup(sequenced, stored_keys, spec.key, load=measure_keys(valid, spec.key))
+    is_present = F.coalesce(F.col("_previous.mode") != WriteMode.DELETE, "_stored", F.lit(False))
     fails = F.when(is_present, mode == WriteMode.INSERT).otherwise(mode == WriteMode.UPDATE)
     judged = materialize(sequenced.select(*rows.columns, fails.alias("_fails")))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -11,71 +11,59 @@ from pyspark.sql import functions as F
 
 from rowferry.model import TableSpec
 from rowferry.operators.joins import join_on
-from rowferry.session import shuffle_partitions
+from rowferry.operators.skew import measure_keys
+from rowferry.session import run_together, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 4096
 
 
-@dataclass(frozen=True)
-class SlicedOrder:
-    """An order of rows, cut into slices that hold about equally many of them.
-
-    Attributes:
-        position: a number that gives each row's place in the order.
-        cuts: the positions at which a new slice begins.
-    """
-
-    position: Column
-    cuts: tuple[float, ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, position: Column) -> SlicedOrder:
-        """Places the cuts at quantiles, found in one pass without a shuffle."""
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-        quantiles = rows.select(position.cast("double").alias("position")).approxQuantile(
-            "position", [number / slices for number in range(1, slices)], 0.5 / slices
-        )
-        return cls(position, tuple(sorted(set(quantiles))) or (0.0,))
-
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Adds the column ``_slice``, which never falls as the position rises."""
-        splits = [-math.inf, *self.cuts, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol="_slice")
-        sliced = bucketizer.transform(rows.withColumn("_place", self.position.cast("double")))
-        return sliced.withColumn("_slice", F.col("_slice").cast("int")).drop("_place")
-
-
 def running_max(
-    rows: DataFrame,
-    spec: TableSpec,
-    order: SlicedOrder,
-    value: Column,
-    name: str,
-    *,
-    inclusive: bool = False,
+    rows: DataFrame, spec: TableSpec, position: Column, value: Column, name: str
 ) -> DataFrame:
     """Adds the column ``name``: the greatest value among the earlier rows of the same key.
 
-    With ``inclusive``, rows at the same position count as well; without it, a key's positions must
-    be distinct. A struct that starts with the position makes this "the latest value so far".
+    ``position`` is an integer that orders a key's rows. Rows that agree in key and position must
+    be copies, and only one of them is kept. A struct that starts with the position makes the result
+    "the latest value so far". The rows are read several times, so they should be cheap to read.
 
-    A window over the key would sort all rows of a hot key in one task. Here each window spans one
-    slice of one key, and one summary row per slice carries the maximum on to the later ones.
+    An ordinary key is one window. A hot key is cut into slices of the order, each a window of its
+    own, and one summary row per slice carries the maximum on to the later slices.
     """
-    group = [*spec.key, "_slice"]
-    sliced = order.label(rows)
-
-    start = Window.unboundedPreceding
-    here = Window.partitionBy(*group).orderBy(order.position)
-    here = here.rangeBetween(start, 0) if inclusive else here.rowsBetween(start, -1)
-    earlier_slices = Window.partitionBy(*spec.key).orderBy("_slice").rowsBetween(start, -1)
+    key, rows = spec.key, rows.withColumn("_position", position)
+    load, slicer = run_together(
+        rows.sparkSession, lambda: measure_keys(rows, key), lambda: _equal_slices(rows)
+    )
+    if not load.hot_hashes:
+        return _within_groups(rows, key, value, name)
+
+    group = [*key, "_slice"]
+    hot = slicer.transform(rows.where(load.is_hot()).distinct())
+    hot = hot.withColumn("_slice", F.col("_slice").cast("int"))
+    ordinary = rows.where(~load.is_hot()).withColumn("_slice", F.lit(0))
+    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*group)
+        hot.groupBy(*group)
         .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_slices))
-        .where(F.isnotnull("_carried"))
+        .withColumn("_carried", F.max("_carried").over(earlier))
     )
-    local = sliced.withColumn(name, F.max(value).over(here))
+    local = _within_groups(ordinary.unionByName(hot), group, value, name)
     joined = join_on(local, carried, group, "left", {*spec.not_null, "_slice"})
     return joined.withColumn(name, F.greatest(name, "_carried")).drop("_carried", "_slice")
+
+
+def _equal_slices(rows: DataFrame) -> Bucketizer:
+    """Cuts the positions at their quantiles, so that no slice holds many of the rows."""
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+    fractions = [number / slices for number in range(1, slices)]
+    cuts = sorted(set(rows.approxQuantile("_position", fractions, 0.5 / slices))) or [0.0]
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_slice")
+
+
+def _within_groups(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+    order = Window.partitionBy(*group).orderBy("_position")
+    looked_back = {
+        name: F.max(value).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_is_copy": F.lag("_position").over(order).eqNullSafe(F.col("_position")),
+    }
+    return rows.withColumns(looked_back).where("NOT _is_copy").drop("_is_copy", "_position")

@@ -5,7 +5,7 @@ All reading of Spark's plans is gathered here, so that an upgrade has one place
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,24 +18,18 @@ class QueryOutline:
 
     Attributes:
         tables: the tables it reads, in lower case.
-        subquery_names: the names it defines itself in ``WITH`` clauses, in lower case.
         unnamed_constants: the names Spark will make up for constants selected without an alias.
     """
 
     tables: frozenset[str]
-    subquery_names: frozenset[str]
     unnamed_constants: frozenset[str]
 
 
 def outline_query(spark: SparkSession, sql: str) -> QueryOutline:
     """Outlines a query with Spark's own parser, which refuses any other kind of statement."""
     plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-    tree = plan.treeString().lower()
-    tables = re.findall(r"'unresolvedrelation \[(.*?)\], \[", tree)
-    clauses = re.findall(r"\bcte \[(.*?)\]", tree)
     return QueryOutline(
-        tables=frozenset(name.replace(", ", ".") for name in tables),
-        subquery_names=frozenset(name for clause in clauses for name in clause.split(", ")),
+        tables=frozenset(_tables(plan, defined=frozenset())),
         unnamed_constants=frozenset(
             name
             for item in _select_list(plan)
@@ -66,12 +60,34 @@ def is_plain_scan(rows: DataFrame) -> bool:
     )
 
 
+def is_distinct(rows: DataFrame) -> bool:
+    """Whether Spark can prove from the plan alone that no row comes twice."""
+    return rows._jdf.queryExecution().optimizedPlan().distinctKeys().nonEmpty()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _tables(plan: Any, defined: frozenset[str]) -> Iterator[str]:
+    """The names that a parsed query reads, other than those a ``WITH`` clause has ``defined``."""
+    kind = plan.nodeName()
+    if kind == "UnresolvedRelation":
+        yield from {plan.tableName().lower()} - defined
+        return
+    for subquery in _as_list(plan.innerChildren()):
+        if kind != "UnresolvedWith":
+            yield from _tables(subquery, defined)
+            continue
+        with_itself = defined | {subquery.alias().lower()}
+        yield from _tables(subquery, with_itself if plan.allowRecursion() else defined)
+        defined = with_itself
+    for child in _as_list(plan.children()):
+        yield from _tables(child, defined)
+
+
 def _select_list(plan: Any) -> list[Any]:
     """The items of the outermost ``SELECT``; of the first one, in a set operation."""
     while plan.nodeName() not in ("Project", "Aggregate"):
@@ -79,4 +95,8 @@ def _select_list(plan: Any) -> list[Any]:
             return []
         plan = plan.children().head()
     items = plan.projectList() if plan.nodeName() == "Project" else plan.aggregateExpressions()
-    return [items.apply(position) for position in range(items.size())]
+    return _as_list(items)
+
+
+def _as_list(sequence: Any) -> list[Any]:
+    return [sequence.apply(position) for position in range(sequence.size())]

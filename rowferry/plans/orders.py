@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.model import TableSpec
 from rowferry.plans.tables import ORDERS
 from rowferry.plans.workspace import Workspace, open_source
-from rowferry.sources.query import run_query
+from rowferry.sources.query import SourceQuery
 
 
 def source_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def source_query(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM orders LEFT JOIN customer ON o_custkey = c_custkey
         WHERE o_orderstatus = 'O'
     """
-    return run_query(open_source(spark, data_dir), sql).rows
+    return SourceQuery(open_source(spark, data_dir), sql).rows
 
 
 def project_transform(spark: SparkSession, data_dir: str) -> DataFrame:

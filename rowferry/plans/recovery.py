@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.history import validity_intervals
 from rowferry.plans.tables import DEST_ROWS, RETAINED_FROM, RETAINED_UNTIL, SOURCE_ROWS
 from rowferry.plans.workspace import Workspace, open_source
+from rowferry.sources.buckets import buckets_for
 
 # The last full hour before a repricing job damaged the amounts.
 LAST_GOOD_TIME = "2022-01-01T12:00:00Z"
@@ -114,9 +117,10 @@ def restore_requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills a copy with one full load and daily net changes, and returns all it applied."""
     work = Workspace(spark, data_dir)
-    copy = work.empty(SOURCE_ROWS.renamed("row_copy"))
+    feed = work.source.feed("source_rows")
+    copy = work.empty(replace(SOURCE_ROWS.renamed("row_copy"), buckets=buckets_for(feed.rows)))
     midnights = Ticks.spanning(RETAINED_FROM, RETAINED_UNTIL, DAY)
-    return catch_up(work.source.feed("source_rows"), work.destination, copy.table, midnights)
+    return catch_up(feed, work.destination, copy.table, midnights)
 
 
 def export_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

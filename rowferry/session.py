@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reading a bucketed table bucket by bucket, join or no join, keeps it at one file per bucket.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Unlike Spark's default encoding this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression makes plans for wide tables slow to build.

@@ -16,6 +16,7 @@ from rowferry.model import TableSpec
 from rowferry.operators.feed import ChangeFeed
 from rowferry.operators.merge import NetChanges
 from rowferry.scratch import scratch_root
+from rowferry.session import shuffle_partitions
 from rowferry.sources.files import OutputFolder, check_label
 
 
@@ -67,7 +68,13 @@ class Database(ABC):
         moment = as_instant(at)
         if moment > datetime.now(UTC):
             raise UnreadableTimestamp(f"Read timestamp is in the future: {moment.isoformat()}")
-        return {table: self._read_past(table, moment) for table in tables}
+        states = {table: self._read_past(table, moment) for table in tables}
+        if len(states) == 1:
+            return states
+        # Adaptive execution cannot split a hot key in a join that reuses an aggregation's
+        # partitioning. Coalescing to as many partitions as there are makes Spark forget it.
+        partitions = shuffle_partitions(self.spark)
+        return {table: state.coalesce(partitions) for table, state in states.items()}
 
     def feed(self, table: str) -> ChangeFeed:
         """The retained versions of a table."""

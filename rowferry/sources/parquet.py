@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,9 @@ from rowferry.errors import JobError, UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import MICROSECOND, as_instant
 from rowferry.model import TableSpec
 from rowferry.operators.merge import NetChanges, merge
+from rowferry.sources.buckets import in_buckets, read_buckets, write_buckets
 from rowferry.sources.database import Database, as_declared
-from rowferry.sources.files import OutputFolder, SharedPath, check_label, new_label
+from rowferry.sources.files import Output, OutputFolder, SharedPath, check_label, new_label
 
 _PLAIN_SUFFIX = ".parquet"
 
@@ -97,9 +99,10 @@ class ParquetDatabase(Database):
         at: str | datetime | None = None,
     ) -> None:
         """Stores rows, unchecked, as the table's whole state from now on or from ``at`` on."""
-        ordered = rows.select(*self.spec(table).columns)
-        moment = as_instant(at) if at else None
-        self.snapshots(table).write_once(job_id or new_label(), ordered.write.parquet, moment)
+        spec = self.spec(table)
+        rows = rows.select(*spec.columns)
+        write = partial(write_buckets, rows, spec) if spec.buckets else rows.write.parquet
+        self.snapshots(table).write_once(job_id or new_label(), write, at and as_instant(at))
 
     def table_names(self) -> set[str]:
         found = SharedPath(self.spark, self.root).names()
@@ -118,20 +121,23 @@ class ParquetDatabase(Database):
         """The whole table as it was before the job wrote, also once the job has written."""
         snapshots = self.snapshots(table)
         own = snapshots.find(job_id)
-        previous = snapshots.newest(own.at - MICROSECOND if own else None)
-        return self._load(table, previous.path if previous else self._initial_rows(table))
+        return self._load(table, snapshots.newest(own.at - MICROSECOND if own else None))
 
-    def apply(self, table: str, steps: Sequence[NetChanges], job_id: str) -> None:
-        merged = merge(self.read_before(table, job_id), self.spec(table), *steps)
-        self.write_snapshot(table, merged, job_id)
+    def apply(
+        self, table: str, steps: Sequence[NetChanges], job_id: str, at: datetime | None = None
+    ) -> None:
+        """Stores the merged table as its state from now on, or from ``at`` on."""
+        spec = self.spec(table)
+        steps = [replace(step, rows=in_buckets(step.rows, spec)) for step in steps]
+        self.write_snapshot(table, merge(self.read_before(table, job_id), spec, *steps), job_id, at)
 
     def _scan(self, table: str, at: datetime | None) -> DataFrame:
-        if snapshot := self.snapshots(table).newest(at):
-            return self._load(table, snapshot.path)
-        definition = self._definition(table)
-        if at and (definition is None or at < definition.created_at):
-            raise UnreadableTimestamp(f"Table {table} has no state as old as {at.isoformat()}")
-        return self._load(table, self._initial_rows(table))
+        snapshot = self.snapshots(table).newest(at)
+        if at and snapshot is None:
+            definition = self._definition(table)
+            if definition is None or at < definition.created_at:
+                raise UnreadableTimestamp(f"Table {table} has no state as old as {at.isoformat()}")
+        return self._load(table, snapshot)
 
     def _initial_rows(self, table: str) -> str | None:
         """The path of the state before the first snapshot; ``None`` if the table began empty."""
@@ -144,8 +150,12 @@ class ParquetDatabase(Database):
             raise UnknownTable(f"No table named {table} in {self.root}")
         return None
 
-    def _load(self, table: str, path: str | None) -> DataFrame:
+    def _load(self, table: str, snapshot: Output | None) -> DataFrame:
+        """A snapshot, or without one the rows that the table began with."""
         spec = self.find_spec(table)
+        if snapshot and spec and spec.buckets:
+            return as_declared(read_buckets(self.spark, spec, snapshot.path), spec)
+        path = snapshot.path if snapshot else self._initial_rows(table)
         if path is None:
             # Spark knows this frame to be empty, and drops every join and union with it.
             nulls = [f"NULL AS `{name}`" for name in spec.columns]

@@ -2,58 +2,57 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from rowferry.errors import UnknownTable
-from rowferry.model import KEY_MARK, TableSpec
-from rowferry.plan_facts import is_plain_scan, outline_query
+from rowferry.plan_facts import is_distinct, outline_query
 from rowferry.sources.database import Database
 
 
-@dataclass(frozen=True)
-class QueryResult:
-    """The rows of a query, not yet computed.
+class SourceQuery:
+    """A Spark SQL query with all of its tables read at the same time: now, or at ``at``.
+
+    The query sees the source's tables and no others, and the session's views are left as they are.
 
     Attributes:
-        rows: the result. A constant selected without an alias has an empty column name.
-        unique_by: columns that carry the source's key unchanged, if no row can have been repeated.
+        rows: the result, not yet computed. A constant without an alias has an empty column name.
     """
 
-    rows: DataFrame
-    unique_by: tuple[str, ...]
-
-
-def run_query(source: Database, sql: str, at: str | datetime | None = None) -> QueryResult:
-    """Runs a Spark SQL query with all of its tables read at the same time: now, or at ``at``.
-
-    The query sees the source's tables and no others, and the session's views are left as they are.
-    """
-    sql = sql.strip().removesuffix(";")
-    outline = outline_query(source.spark, sql)
-    spelling = {name.lower(): name for name in source.table_names()}
-    if unknown := outline.tables - outline.subquery_names - spelling.keys():
-        raise UnknownTable(f"The source has no table named {', '.join(sorted(unknown))}")
-    names = sorted(spelling[name] for name in outline.tables & spelling.keys())
-    tables = source.read_together(names, at)
-
-    if tables:
-        frames = {f"table_{number}": tables[name] for number, name in enumerate(names)}
-        views = [f"`{name}` AS (TABLE {{table_{number}}})" for number, name in enumerate(names)]
-        escaped = sql.replace("{", "{{").replace("}", "}}")
-        rows = source.spark.sql(f"WITH {', '.join(views)} (\n{escaped}\n)", **frames)
-    else:
-        rows = source.spark.sql(sql)
-    if unnamed := outline.unnamed_constants:
-        rows = rows.toDF(*["" if name in unnamed else name for name in rows.columns])
-    only_table = source.find_spec(names[0]) if len(names) == 1 else None
-    return QueryResult(rows, _carried_key(rows, only_table) if only_table else ())
-
-
-def _carried_key(rows: DataFrame, spec: TableSpec) -> tuple[str, ...]:
-    carriers = {field.metadata.get(KEY_MARK): field.name for field in rows.schema}
-    if carriers.keys() >= set(spec.key) and is_plain_scan(rows):
-        return tuple(carriers[column] for column in spec.key)
-    return ()
+    def __init__(self, source: Database, sql: str, at: str | datetime | None = None) -> None:
+        self._source = source
+        self._sql = sql.strip().removesuffix(";")
+        outline = outline_query(source.spark, self._sql)
+        spelling = {name.lower(): name for name in source.table_names()}
+        if unknown := outline.tables - spelling.keys():
+            raise UnknownTable(f"The source has no table named {', '.join(sorted(unknown))}")
+        self._tables = source.read_together(sorted(spelling[name] for name in outline.tables), at)
+        self.rows = self._run_over(self._tables)
+        if unnamed := outline.unnamed_constants:
+            self.rows = self.rows.toDF(*["" if n in unnamed else n for n in self.rows.columns])
+
+    def is_unique_by(self, columns: Sequence[str]) -> bool:
+        """Whether the source's keys prove that no two result rows agree in these columns.
+
+        Spark works this out, through joins and aggregations, once it knows each table to be
+        distinct by its key. The plan that tells it so is never run.
+        """
+        selected = [name.lower() for name in self.rows.columns]
+        if any(selected.count(name.lower()) != 1 for name in columns):
+            return False
+        specs = {name: self._source.find_spec(name) for name in self._tables}
+        keyed = {
+            name: rows.dropDuplicates(list(specs[name].key)) if specs[name] else rows
+            for name, rows in self._tables.items()
+        }
+        return is_distinct(self._run_over(keyed).select(*columns))
+
+    def _run_over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        if not tables:
+            return self._source.spark.sql(self._sql)
+        frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
+        views = [f"`{name}` AS (TABLE {{{frame}}})" for name, frame in zip(tables, frames, strict=True)]
+        escaped = self._sql.replace("{", "{{").replace("}", "}}")
+        return self._source.spark.sql(f"WITH {', '.join(views)} (\n{escaped}\n)", **frames)

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry import ChangeFeed, ChangeSet, CopyJob, History, Screening, TableSpec, WriteMode
+from rowferry import (
+    ChangeFeed,
+    ChangeSet,
+    CopyJob,
+    History,
+    Screening,
+    TableSpec,
+    WriteMode,
+    write_changes,
+)
 from rowferry.operators.joins import lookup
 from rowferry.operators.ranges import KeyRanges
-from rowferry.operators.sequences import SlicedOrder, running_max
+from rowferry.operators.sequences import running_max
 from rowferry.operators.skew import mark_first, measure_keys
-from tests.support import frame, physical_plan, settings
+from rowferry.sources.buckets import in_buckets, write_buckets
+from rowferry.sources.query import SourceQuery
+from tests.support import frame, physical_plan, rows_of, settings
 
 SIZE = 30_000
+HELPLESS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 WIDE = TableSpec("wide", "k BIGINT NOT NULL, a STRING, b STRING", ("k",))
 
 
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are copies with key 0, in a session that cannot rescue a bad plan."""
-    helpless = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, helpless | {"spark.sql.shuffle.partitions": "32"}):
+    with settings(spark, HELPLESS | {"spark.sql.shuffle.partitions": "32"}):
         yield spark.range(SIZE, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
 
 
@@ -48,7 +60,7 @@ def test_ranking_spreads_a_hot_key(skewed):
 
 def test_looking_back_spreads_a_hot_key(skewed):
     position = F.col("id")
-    looked = running_max(skewed, WIDE, SlicedOrder.of(skewed, position), position, "previous")
+    looked = running_max(skewed, WIDE, position, position, "previous")
     assert largest_share(looked) < 0.12
     assert looked.where("previous <=> if(k = 0 AND id > 0, id - 3, NULL)").count() == SIZE
 
@@ -78,6 +90,49 @@ def test_a_small_change_never_shuffles_the_values_of_a_large_table(spark, make_t
     assert not re.search("Python|NestedLoop|Cartesian", plan.toString())
 
 
+@pytest.mark.parametrize("mode", WriteMode)
+def test_no_change_shuffles_a_bucketed_table(spark, make_table, monkeypatch, mode):
+    stored = [(key, "a", "b") for key in range(40)]
+    table = make_table(replace(WIDE, buckets=4), stored)
+    rows = spark.range(20, 60).selectExpr("id AS k", "'changed' AS a")
+    changes = ChangeSet(rows.select("k") if mode is WriteMode.DELETE else rows, mode)
+    expected = rows_of(Screening(frame(spark, WIDE.schema, stored), changes, WIDE).table)
+    shuffled = set()
+
+    def watch(rows, spec, path):
+        shuffled.update(shuffled_columns(in_buckets(rows, spec)._jdf.queryExecution().executedPlan()))
+        write_buckets(rows, spec, path)
+
+    monkeypatch.setattr("rowferry.sources.parquet.write_buckets", watch)
+    with settings(spark, HELPLESS):
+        write_changes(table, changes)
+    assert shuffled
+    assert "b" not in shuffled
+    assert rows_of(table.read()) == expected
+    assert len(table.read().inputFiles()) == 4
+    assert not spark.sql("SHOW TABLES IN default LIKE 'rowferry*'").count()
+
+
+@pytest.mark.parametrize(
+    ("sql", "is_unique"),
+    [
+        ("SELECT * FROM wide WHERE a > 'm'", True),
+        ("SELECT x.k, y.a FROM wide x LEFT JOIN wide y ON length(x.a) = y.k", True),
+        ("SELECT length(a) AS k, max(b) AS b FROM wide GROUP BY 1", True),
+        ("SELECT k % 2 AS k FROM wide", False),
+        ("SELECT x.k FROM wide x JOIN wide y USING (a)", False),
+        ("SELECT DISTINCT length(a) AS k, b FROM wide", False),
+        ("SELECT k FROM wide UNION ALL SELECT k FROM wide", False),
+        ("SELECT k FROM wide GROUP BY CUBE (k, a)", False),
+        ("SELECT a FROM wide", False),
+    ],
+)
+def test_the_search_for_repeated_keys_is_only_skipped_on_proof(database, sql, is_unique):
+    database.create_table(WIDE)
+    database.write_snapshot("wide", frame(database.spark, WIDE.schema, [(1, "a", "b")]))
+    assert SourceQuery(database, sql).is_unique_by(["k"]) is is_unique
+
+
 def shuffled_columns(plan) -> set[str]:
     def items(sequence) -> list:
         return [sequence.apply(position) for position in range(sequence.size())]
