@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--report", metavar="FOLDER", help="gets one line per attempted change")
     copy.add_argument("--failure-log", metavar="FOLDER", help="gets one line per failed change")
     copy.add_argument("--dry-run", action="store_true", help="only write the report")
-    copy.add_argument("--order-by", nargs="+", default=[], help="columns that order a key's changes")
+    copy.add_argument("--order-by", nargs="+", default=[], help="columns that rank repeats")
     copy.add_argument("--job-id", help="makes the job safe to run again after a stop")
     copy.add_argument("--counts", action="store_true", help="print how the changes ended, as JSON")
 

@@ -1,11 +1,11 @@
-"""Errors that stop a job before it writes anything.
+"""Errors that stop a job.
 
 A row that the destination cannot take is not an error: it is rejected and the job carries on.
 """
 
 
 class JobError(ValueError):
-    """The job cannot run as it was described."""
+    """The job cannot run as it was described, and has written nothing."""
 
 
 class UnwritableResult(JobError):
@@ -18,3 +18,11 @@ class UnreadableTimestamp(JobError):
 
 class UnknownTable(JobError):
     """The database has no table of that name."""
+
+
+class UnfinishedWrite(RuntimeError):
+    """A write returned without the success mark, so no reader will ever see it."""
+
+
+class ConcurrentWrite(RuntimeError):
+    """Two jobs wrote one table at once, so its newest state lacks the changes of one of them."""

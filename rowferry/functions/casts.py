@@ -26,12 +26,7 @@ from pyspark.sql.types import (
 from rowferry.functions.decimals import parse_decimal
 from rowferry.functions.json_text import is_json
 from rowferry.functions.logic import all_of, any_of
-from rowferry.functions.times import (
-    format_timestamp,
-    parse_date,
-    parse_timestamp,
-    wall_clock_as_utc,
-)
+from rowferry.functions.times import parse_date, parse_timestamp, utc_wall_clock, wall_clock_as_utc
 from rowferry.model import TableSpec
 
 
@@ -54,13 +49,13 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         case TimestampNTZType(), TimestampType():
             return wall_clock_as_utc(value)
         case TimestampType(), TimestampNTZType():
-            return format_timestamp(value).try_cast(target)
+            return utc_wall_clock(value)
         case StringType(), DecimalType():
             return parse_decimal(value, target)
         case StringType(), TimestampType():
             return parse_timestamp(value)
         case StringType(), TimestampNTZType():
-            return convert(parse_timestamp(value), TimestampType(), target)
+            return utc_wall_clock(parse_timestamp(value))
         case StringType(), DateType():
             return parse_date(value)
     return F.lit(None).cast(target)

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from rowferry.functions.times import format_timestamp, wall_clock_as_utc
+from rowferry.functions.times import format_utc, utc_wall_clock
 from rowferry.model import WriteMode
 
 Values = Sequence[tuple[StructField, Column]]
@@ -36,9 +36,9 @@ def value_text(value: Column, data_type: DataType) -> Column:
         case BinaryType():
             text = F.replace(F.base64(value), F.lit("\r\n"))
         case TimestampType():
-            text = format_timestamp(value)
+            text = format_utc(utc_wall_clock(value))
         case TimestampNTZType():
-            text = format_timestamp(wall_clock_as_utc(value))
+            text = format_utc(value)
         case _:
             # Unlike a plain cast, this never gives a decimal an exponent, whatever the ANSI mode.
             text = value.try_cast("string")

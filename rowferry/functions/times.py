@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.errors import UnreadableTimestamp
+from rowferry.errors import JobError, UnreadableTimestamp
 
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
@@ -17,6 +17,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_MOST_TICKS = 600_000
+
 # The parts of an RFC 3339 timestamp. Offsets end at 18 hours, the most that Spark can hold.
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
@@ -61,20 +63,17 @@ def wall_clock_as_utc(wall_clock: Column) -> Column:
     return F.timestamp_micros(minutes * (MINUTE // MICROSECOND) + micros)
 
 
-def format_timestamp(timestamp: Column) -> Column:
-    """A timestamp as UTC text with six fraction digits, like ``2021-05-06T07:08:09.000000Z``."""
-    micros = F.unix_micros(timestamp)
+def utc_wall_clock(timestamp: Column) -> Column:
+    """What a clock in UTC shows at a timestamp."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)
 
-    def digits(unit: timedelta, within: timedelta, width: int) -> Column:
-        count = F.floor(F.pmod(micros, within // MICROSECOND) / (unit // MICROSECOND))
-        return F.lpad(count.cast("string"), width, "0")
 
-    second = timedelta(seconds=1)
-    day = F.date_from_unix_date(period_number(timestamp, DAY).cast("int")).cast("string")
-    clock = F.concat_ws(
-        ":", digits(HOUR, DAY, 2), digits(MINUTE, HOUR, 2), digits(second, MINUTE, 2)
-    )
-    return F.concat(day, F.lit("T"), clock, F.lit("."), digits(MICROSECOND, second, 6), F.lit("Z"))
+def format_utc(wall_clock: Column) -> Column:
+    """A time in UTC as text with six fraction digits, like ``2021-05-06T07:08:09.000000Z``."""
+    text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction, F.lit("Z"))
 
 
 def period_number(timestamp: Column, period: timedelta, origin: datetime = EPOCH) -> Column:
@@ -97,12 +96,16 @@ def just_before(timestamp: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ticks:
-    """Evenly spaced times, numbered from 0."""
+    """Evenly spaced times, numbered from 0, and few enough for one row each to be broadcast."""
 
     first: datetime
     step: timedelta
     count: int
 
+    def __post_init__(self) -> None:
+        if not 0 < self.count <= _MOST_TICKS:
+            raise JobError(f"A time series has 1 to {_MOST_TICKS} steps, not {self.count}")
+
     @classmethod
     def spanning(cls, first: str | datetime, last: str | datetime, step: timedelta) -> Ticks:
         """The ticks from ``first`` up to and including ``last``."""

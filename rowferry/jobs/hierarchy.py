@@ -23,7 +23,7 @@ _MATCH = "match"
 def with_descendants(
     rows: DataFrame, id_column: str, parent_column: str, condition: Column
 ) -> DataFrame:
-    """The ids of the rows that meet a condition and of all rows below them, with their ``depth``."""
+    """The id and ``depth`` of each row that meets a condition or lies below one that does."""
     ending = F.when(condition, _MATCH).when(F.isnull(parent_column), _TOP)
     chains = follow_chains(rows, id_column, parent_column, ending)
     below = chains.where(F.col("ending") == _MATCH)

@@ -21,7 +21,7 @@ _SHARD = "_shard"
 
 
 def extract_ranges(rows: DataFrame, ranges: KeyRanges, folder: str) -> DataFrame:
-    """Writes every range to its own ``range_no=N`` folder in one scan, and returns what it wrote."""
+    """Writes every range to its own ``range_no=N`` folder in one scan, and reads them back."""
     labelled = rows.withColumn("range_no", ranges.number())
     writer = labelled.hint("rebalance", "range_no").write.partitionBy("range_no")
     written = OutputFolder(rows.sparkSession, folder).write_once(new_label(), writer.parquet)
@@ -29,7 +29,7 @@ def extract_ranges(rows: DataFrame, ranges: KeyRanges, folder: str) -> DataFrame
 
 
 def extract_range(rows: DataFrame, ranges: KeyRanges, number: int, folder: str) -> DataFrame:
-    """Writes one range on its own, unless the folder has it already, and returns what is written."""
+    """Writes one range on its own, unless the folder has it already, and reads it back."""
     writer = rows.where(ranges.contains(number)).write
     written = OutputFolder(rows.sparkSession, folder).write_once(f"range-{number}", writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(written.path)
@@ -56,7 +56,7 @@ class Shards:
     root: str
 
     def write(self) -> None:
-        """Writes all shards, reading each table once, and checks that no row was lost or doubled."""
+        """Writes all shards, reading each table once, and checks the stored row counts."""
         tables = self.source.read_together(self.family.tables)
         homes = tables[self.family.parent].withColumn(_SHARD, _folder_name(F.col(self.column)))
         link = self.family.id_column

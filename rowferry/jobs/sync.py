@@ -70,7 +70,7 @@ def retry_failures(
     return actions.select(key, "failure_lines", "action")
 
 
-def merge_both_ways(base: DataFrame, source: DataFrame, target: Target) -> DataFrame:
+def merge_three_way(base: DataFrame, source: DataFrame, target: Target) -> DataFrame:
     """Updates a table with the source's edits since ``base``, keeping the table's own edits.
 
     Returns the merged values of every key on both sides, with the columns in ``conflicts``.

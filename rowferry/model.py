@@ -135,6 +135,11 @@ class TableSpec:
         """The columns as they are stored: all nullable, and text without a length."""
         return StructType([self._stored_field(declared) for declared in self._declared])
 
+    @property
+    def key_schema(self) -> StructType:
+        """The stored columns of the key, in its order."""
+        return StructType([self.schema[name] for name in self.key])
+
     @property
     def columns(self) -> list[str]:
         """All column names, in the table's order."""

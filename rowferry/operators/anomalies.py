@@ -97,9 +97,9 @@ def _factor(field: StructField) -> Column:
 
 def _excess(patterns: DataFrame) -> DataFrame:
     """The ``score`` of each pattern that a writer shows unusually often in a period."""
-    hourly = patterns.groupBy("writer", "hour", "pattern", (F.col("place") == 0).alias("is_summary"))
     counts = materialize(
-        hourly.count()
+        patterns.groupBy("writer", "hour", "pattern", (F.col("place") == 0).alias("is_summary"))
+        .count()
         .withColumn("period", _periods())
         .groupBy("writer", "period", "pattern", "is_summary")
         .agg(F.sum("count").alias("seen"))

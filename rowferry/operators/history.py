@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import Ticks
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
-from rowferry.operators.joins import join_by_key, join_on, lookup
+from rowferry.operators.joins import join_by_key, lookup, narrow_to
 from rowferry.operators.sequences import running_max
 from rowferry.operators.skew import pick_per_key
-from rowferry.plan_facts import fits_broadcast
 
 
 def validity_intervals(feed: ChangeFeed) -> DataFrame:
@@ -35,9 +34,7 @@ def versions_at(feed: ChangeFeed, requests: DataFrame, time_column: str) -> Data
     the work grows with their sum even where one key has many of both.
     """
     asked = requests.where(F.isnotnull(time_column))
-    versions = feed.select(*feed.values)
-    if fits_broadcast(keys := asked.select(*feed.key)):
-        versions = join_on(versions, F.broadcast(keys), feed.key, "semi", feed.spec.not_null)
+    versions = narrow_to(feed.select(*feed.values), asked, feed.key)
     questions = asked.select(*feed.key, F.col(time_column).alias(COMMIT))
 
     # A question is placed just after a version with the very same time, which it therefore sees.
@@ -49,7 +46,8 @@ def versions_at(feed: ChangeFeed, requests: DataFrame, time_column: str) -> Data
         value=F.when(~is_question, F.struct(COMMIT, DELETED, *feed.values)),
         name="version",
     )
-    answers = merged.where(is_question).select(*feed.key, F.col(COMMIT).alias(time_column), "version")
+    asked_at = F.col(COMMIT).alias(time_column)
+    answers = merged.where(is_question).select(*feed.key, asked_at, "version")
     return lookup(requests, answers, [*feed.key, time_column])
 
 

@@ -44,6 +44,22 @@ def join_by_key(left: DataFrame, right: DataFrame, spec: TableSpec, how: str) ->
     return join_on(left, right, spec.key, how, spec.not_null)
 
 
+def match_stored(changes: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    """Like `join_by_key`, for changes that may be far fewer than the table's rows."""
+    return join_by_key(changes, narrow_to(stored, changes, spec.key), spec, how)
+
+
+def narrow_to(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drops what cannot match the rows from a large table, if that takes no shuffle.
+
+    Spark cannot broadcast the left side of a left or anti join, however small. Filtering the right
+    side by its keys first keeps all of the table but the matches out of the shuffle.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys := rows.select(*columns)):
+        return table
+    return join_on(table, F.broadcast(keys), columns, "semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -58,6 +74,7 @@ def lookup(
     that key is copied to each. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``load``
     if the rows' keys have been measured already.
     """
+    table = narrow_to(table, rows, columns)
     if not fits_broadcast(table) and not is_plain_scan(table):
         # Spark only guesses the size of a computed table, and guesses high.
         table = materialize(table)
@@ -68,7 +85,7 @@ def lookup(
         return join_on(rows, table, columns, how)
 
     ways = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(_SALT, F.coalesce(load.share(rows.columns, ways), F.lit(0)))
+    dealt = rows.withColumn(_SALT, load.share(rows.columns, ways))
     last_salt = F.when(load.is_hot(), ways - 1).otherwise(0)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(dealt, copied, [*columns, _SALT], how, not_null=[_SALT]).drop(_SALT)

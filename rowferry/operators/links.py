@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.joins import lookup
-from rowferry.plan_facts import fits_broadcast
+from rowferry.plan_facts import broadcast_limit, fits_broadcast
 from rowferry.scratch import materialize, materialize_and_measure
 from rowferry.session import run_together
 
@@ -26,6 +26,7 @@ CYCLE = "cycle"
 _HOPS_WHEN_BROADCAST = 7
 # Shortcuts stop growing at 2^40 links, which keeps their length within 64 bits around a cycle.
 _MOST_DOUBLINGS = 40
+_BYTES_PER_FRONTIER_ROW = 32
 
 
 def follow_chains(rows: DataFrame, id_column: str, link_column: str, ending: Column) -> DataFrame:
@@ -77,18 +78,23 @@ def reachable(
         F.inline(F.array(*links)),
         F.lit(1).cast("bigint").alias("length"),
     ).where(F.col("to") != F.col("_id"))
-    reached = ids.where("_is_start").selectExpr("_id", "0L AS hops", "true AS improved")
+    reached = frontier = ids.where("_is_start").selectExpr("_id", "0L AS hops")
 
+    spark = rows.sparkSession
     for doublings in count():
-        advance = partial(materialize_and_measure, _advance(reached, routes), F.bool_or("improved"))
+        advanced = _advance(reached, frontier, routes)
+        advance = partial(materialize_and_measure, advanced, F.count_if("improved"))
         if doublings < _MOST_DOUBLINGS:
-            lengthen = partial(materialize, _double(longest))
-            (reached, improved), longest = run_together(rows.sparkSession, advance, lengthen)
+            lengthen = partial(_doubled, longest)
+            (reached, improved), longest = run_together(spark, advance, lengthen)
             routes = routes.unionByName(longest)
         else:
             reached, improved = advance()
         if not improved:
             return reached.join(ids, "_id", "semi").select(F.col("_id").alias(id_column), "hops")
+        frontier = reached.where("improved")
+        if improved * _BYTES_PER_FRONTIER_ROW <= broadcast_limit(spark):
+            frontier = F.broadcast(frontier)
 
 
 def _hop(chains: DataFrame, hops: int) -> DataFrame:
@@ -105,9 +111,9 @@ def _hop(chains: DataFrame, hops: int) -> DataFrame:
     return chains
 
 
-def _advance(reached: DataFrame, routes: DataFrame) -> DataFrame:
+def _advance(reached: DataFrame, frontier: DataFrame, routes: DataFrame) -> DataFrame:
     """Takes every route from the rows whose distance has just improved."""
-    offers = reached.where("improved").join(routes, "_id")
+    offers = frontier.join(routes, "_id")
     candidates = reached.selectExpr("_id", "hops", "hops AS before").union(
         offers.selectExpr("to", "hops + length", "NULL")
     )
@@ -117,8 +123,8 @@ def _advance(reached: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _double(routes: DataFrame) -> DataFrame:
+def _doubled(routes: DataFrame) -> DataFrame:
     """Joins each route to the one of the same kind that starts where it ends."""
     onward = routes.selectExpr("_id AS to", "kind", "to AS beyond")
     doubled = lookup(routes, onward, ["to", "kind"], "inner").where("beyond != _id")
-    return doubled.selectExpr("_id", "kind", "beyond AS to", "2 * length AS length")
+    return materialize(doubled.selectExpr("_id", "kind", "beyond AS to", "2 * length AS length"))

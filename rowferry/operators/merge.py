@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.model import TableSpec, WriteMode
-from rowferry.operators.joins import join_by_key
+from rowferry.operators.joins import join_by_key, match_stored
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def merge(stored: DataFrame, spec: TableSpec, *steps: NetChanges) -> DataFrame:
     for mode, group in groupby(_elementary(steps, spec), lambda step: step.mode):
         frames = [step.rows for step in group]
         if mode is WriteMode.DELETE:
-            stored = _without(stored, reduce(DataFrame.unionByName, frames), spec)
+            stored = join_by_key(stored, reduce(DataFrame.unionByName, frames), spec, "anti")
             continue
         for changes in frames:
             stored = _write(stored, changes, spec, mode)
@@ -58,17 +58,15 @@ def _write(stored: DataFrame, changes: DataFrame, spec: TableSpec, mode: WriteMo
     if mode is WriteMode.INSERT:
         return _append(stored, changes)
     updated = _overwrite(stored, changes, spec)
-    return updated if mode is WriteMode.UPDATE else _append(updated, _without(changes, stored, spec))
+    if mode is WriteMode.UPDATE:
+        return updated
+    return _append(updated, match_stored(changes, stored.select(*spec.key), spec, "anti"))
 
 
 def _append(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.unionByName(added, allowMissingColumns=True)
 
 
-def _without(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
-    return join_by_key(rows, others.select(*spec.key), spec, "anti")
-
-
 def _overwrite(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Sets the supplied columns of matched rows. A supplied null overwrites like any value."""
     supplied = [name for name in changes.columns if name not in spec.key]

@@ -17,7 +17,7 @@ from rowferry.functions.logic import all_of
 from rowferry.model import Outcome, TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, bind
 from rowferry.operators.changes import ChangeSet
-from rowferry.operators.joins import join_by_key, lookup
+from rowferry.operators.joins import lookup, match_stored
 from rowferry.operators.merge import NetChanges, merge
 from rowferry.operators.skew import NO_REPEATS, KeyLoad, mark_first, measure_keys, pick_per_key
 
@@ -104,7 +104,7 @@ class Screening:
         elif self._load.repeats:
             rows = pick_per_key(rows, key, self._ranking, least=self._mode is WriteMode.INSERT)
         if self._mode is WriteMode.INSERT:
-            rows = join_by_key(rows, self._stored.select(*key), self._spec, "anti")
+            rows = match_stored(rows, self._stored.select(*key), self._spec, "anti")
         elif self._outcome_if_absent is Outcome.INVALID_VALUE:
             return NetChanges(rows.select(*self._columns), WriteMode.UPDATE)
         return NetChanges(rows.select(*self._columns), self._mode)

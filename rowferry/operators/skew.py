@@ -14,6 +14,8 @@ from rowferry.session import shuffle_partitions
 # How many keys are spread by hand. Any other holds under 1/256 of the rows and is handled whole,
 # or split by adaptive execution.
 _MOST_HOT_KEYS = 256
+# The share in which the first rows of all other shares meet.
+_LEADERS = -1
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,13 @@ class KeyLoad:
         return F.xxhash64(*values).isin(*self.hot_hashes)
 
     def share(self, columns: Sequence[str], ways: int) -> Column:
-        """Deals the rows of hot keys into shares numbered from 0; null for all other rows.
+        """Deals the rows of hot keys into shares numbered from 0; all other rows get share 0.
 
         The share follows from a row's values and its input partition, which splits exact copies
         too and comes out the same when a lost task is run again.
         """
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), ways).cast("int")
-        return F.when(self.is_hot(), dealt)
+        return F.when(self.is_hot(), dealt).otherwise(0)
 
 
 NO_REPEATS = KeyLoad(key=(), repeats=False, hot_hashes=())
@@ -98,7 +100,10 @@ def mark_first(rows: DataFrame, load: KeyLoad, order: Sequence[Column], mark: st
     if not load.hot_hashes:
         return rows.withColumn(mark, leads(*key))
     share = load.share(rows.columns, shuffle_partitions(rows.sparkSession))
-    ranked = rows.withColumn("_share", share).withColumn(mark, leads(*key, "_share"))
-    is_finalist = F.col(mark) & F.col("_share").isNotNull()
-    final = ranked.where(is_finalist).withColumn(mark, leads(*key))
-    return ranked.where(~is_finalist).unionByName(final).drop("_share")
+    hot = (
+        rows.where(load.is_hot())
+        .withColumn("_share", share)
+        .withColumn("_share", F.when(leads(*key, "_share"), _LEADERS).otherwise(F.col("_share")))
+        .withColumn(mark, leads(*key, "_share") & (F.col("_share") == _LEADERS))
+    )
+    return rows.where(~load.is_hot()).withColumn(mark, leads(*key)).union(hot.drop("_share"))

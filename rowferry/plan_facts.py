@@ -66,9 +66,14 @@ def is_distinct(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark's size for the rows is within the `broadcast_limit`."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing is to be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _tables(plan: Any, defined: frozenset[str]) -> Iterator[str]:

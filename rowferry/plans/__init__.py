@@ -7,10 +7,10 @@ states it independently in DuckDB's SQL, and the tests hold the job to it.
 """
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def ready_made_jobs() -> dict[str, Job]:
     """Every job in this package, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]
     return {
         name: function
         for module in modules

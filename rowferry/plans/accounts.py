@@ -34,7 +34,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parent_first_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies the owners whose parents can all be stored, and returns each one's outcome and wave."""
+    """Copies the owners whose parents can all be stored, and returns outcomes and waves."""
     work = Workspace(spark, data_dir)
     copy = work.empty(OWNERS.renamed("owners"))
     return copy_parents_first(work.source.read("owners"), copy, "parent_id")

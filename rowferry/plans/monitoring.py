@@ -28,7 +28,7 @@ def find_recovery_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_damaging_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks commits by how unlike ordinary changes they are, whether or not they came in a burst."""
+    """Ranks commits by how unlike ordinary changes they are, in a burst or spread thinly."""
     return score_commits(open_source(spark, data_dir).feed("source_rows"), "txn_tag")
 
 

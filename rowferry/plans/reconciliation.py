@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.jobs.sync import merge_both_ways, mirror, retry_failures
+from rowferry.jobs.sync import merge_three_way, mirror, retry_failures
 from rowferry.operators.compare import (
     column_drift,
     compare_checksums,
@@ -82,7 +82,7 @@ def three_way_merge(
     work = Workspace(spark, data_dir)
     base = work.source.read("source_rows", copied_at)
     edited = work.source.read("source_rows").drop("commit_ts")
-    return merge_both_ways(base, edited, work.clone(DEST_ROWS))
+    return merge_three_way(base, edited, work.clone(DEST_ROWS))
 
 
 def reconcile_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,37 +162,6 @@ def reject_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reasons(run)
 
 
-def copy_with_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs a query whose names fit no column, and returns the two logs that list every row."""
-    sql = "SELECT try_multiply(row_key, 15) AS notkey, 'hello' AS notvalue FROM source_rows"
-    work = Workspace(spark, data_dir)
-    rows = work.clone(DEST_ROWS, report=True)
-    work.run(sql, "INSERT", rows)
-    reported = read_log(spark, rows.report).select(F.lit("report").alias("log_kind"), "line")
-    return reported.union(read_log(spark, rows.failure_log).select(F.lit("failure"), "line"))
-
-
-def reject_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns the rejects of three jobs that supply more or less than the key.
-
-    Part of a key never stands for a range of rows, so each job leaves the table as it is.
-    """
-    jobs = {
-        "short_delete": ("DELETE", "holder_id, ledger"),
-        "long_delete": ("DELETE", "holder_id, ledger, seq_no, request_id"),
-        "short_update": ("UPDATE", "holder_id AS owner_id, ledger AS book, 0 AS quantity"),
-    }
-    work = Workspace(spark, data_dir)
-    entries = work.clone(DEST_ENTRIES)
-
-    def rejects(name: str, mode: str, columns: str) -> DataFrame:
-        rejected = work.run(f"SELECT {columns} FROM purge_requests", mode, entries).rejected
-        return rejected.select(F.lit(name), *rejected.columns[:2], OUTCOME)
-
-    results = [rejects(name, *job) for name, job in jobs.items()]
-    return reduce(DataFrame.union, results).toDF("job_name", "holder_id", "ledger", "reason")
-
-
 def reject_missing_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies owners and then their entries under a foreign key, and returns the orphaned entries.
 

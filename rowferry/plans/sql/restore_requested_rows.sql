@@ -4,7 +4,8 @@ WITH requests AS (
                read_timestamp,
                '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'
                || '(\.[0-9]{1,9})?(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))'
-           ) THEN TRY_CAST(regexp_replace(read_timestamp, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
+           )
+           THEN TRY_CAST(regexp_replace(read_timestamp, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
            END AS read_at
     FROM restore_requests
 ),

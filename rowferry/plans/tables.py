@@ -17,6 +17,8 @@ SOURCE_ROWS = TableSpec(
     history=History("source_versions", retained_from=RETAINED_FROM, retained_until=RETAINED_UNTIL),
 )
 
+SOURCE_VERSIONS_DDL = f"{SOURCE_ROWS.ddl}, is_deleted BOOLEAN, txn_tag STRING, arrived_at TIMESTAMP"
+
 DEST_ROWS = TableSpec(
     "dest_rows",
     """row_key BIGINT NOT NULL, row_value STRING, owner_id BIGINT, amount DECIMAL(38,9),

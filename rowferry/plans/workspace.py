@@ -20,21 +20,25 @@ def open_source(spark: SparkSession, data_dir: str) -> ParquetDatabase:
 
 
 class Workspace:
-    """The source, and a new destination database with log folders in the shared scratch folder."""
+    """The source, and a destination database with its logs.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.folder = scratch_path(spark)
+    These lie in ``folder`` or, without one, in a new place in the shared scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
+        self.spark = spark
+        self.folder = folder or scratch_path(spark)
         self.source = open_source(spark, data_dir)
         self.destination = ParquetDatabase(spark, f"{self.folder}/tables")
 
     def empty(self, spec: TableSpec, *, report: bool = False) -> Target:
-        """Creates an empty table in the destination."""
-        self.destination.create_table(spec)
+        """A table of the destination that starts out empty."""
+        self.destination.ensure_table(spec)
         return self.target(spec.name, report=report)
 
     def clone(self, spec: TableSpec, *, report: bool = False) -> Target:
-        """Creates a table that starts out as the source's table of that name, copying no data."""
-        self.destination.create_table(spec, self.source.plain_path(spec.name))
+        """A table that starts out as the source's table of that name, without copying its data."""
+        self.destination.ensure_table(spec, self.source.plain_path(spec.name))
         return self.target(spec.name, report=report)
 
     def target(self, table: str, *, report: bool = False) -> Target:

@@ -24,7 +24,7 @@ def buckets_for(changes: DataFrame) -> int | None:
 
 
 def in_buckets(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows with one task per bucket. Spark skips the shuffle if they already lie that way."""
+    """The rows with one task per bucket, if the table has buckets."""
     return rows.repartition(spec.buckets, *spec.key) if spec.buckets else rows
 
 
@@ -37,13 +37,13 @@ def read_buckets(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
             f" CLUSTERED BY ({key}) INTO {spec.buckets} BUCKETS LOCATION {{path}}",
             path=path,
         )
-        return spark.table(name)
+        return spark.table(name).toDF(*spec.columns).to(spec.schema)
 
 
 def write_buckets(rows: DataFrame, spec: TableSpec, path: str) -> None:
-    """Writes rows so that no file holds more than one bucket."""
+    """Writes rows that are `in_buckets` already; others would make a file per task and bucket."""
     with _registered_name(rows.sparkSession) as name:
-        writer = in_buckets(rows, spec).write.bucketBy(spec.buckets, *spec.key)
+        writer = rows.write.bucketBy(spec.buckets, *spec.key)
         writer.saveAsTable(name, format="parquet", path=path)
 
 

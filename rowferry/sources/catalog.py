@@ -1,8 +1,8 @@
-"""A namespace of a Spark catalog, for table formats that keep versions and merge rows themselves."""
+"""A namespace of a Spark catalog, for formats that keep versions and merge rows themselves."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from rowferry.functions.logic import all_of
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.merge import NetChanges
 from rowferry.scratch import materialize
-from rowferry.sources.database import Database, as_declared
+from rowferry.sources.database import Database
 from rowferry.sources.files import SharedPath
 
 
@@ -29,10 +29,6 @@ class CatalogDatabase(Database):
     ) -> None:
         super().__init__(spark, namespace, tables)
 
-    def table_names(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self.address}").collect()
-        return super().table_names() | {row.tableName for row in listed if not row.isTemporary}
-
     def apply(self, table: str, steps: Sequence[NetChanges], job_id: str) -> None:
         done = SharedPath(self.spark, f"{self.job_folder(table, job_id)}/merged")
         if done.exists():
@@ -65,7 +61,11 @@ class CatalogDatabase(Database):
             writer = writer.whenNotMatched().insert(whole_row)
         writer.merge()
 
+    def _undeclared_tables(self) -> Iterator[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.address}").collect()
+        yield from (row.tableName for row in listed if not row.isTemporary)
+
     def _scan(self, table: str, at: datetime | None) -> DataFrame:
         as_of = f"TIMESTAMP AS OF '{at.isoformat()}'" if at else ""
         rows = self.spark.sql(f"SELECT * FROM {self.address}.`{table}` {as_of}")
-        return as_declared(rows, spec) if (spec := self.find_spec(table)) else rows
+        return rows.to(spec.schema) if (spec := self.find_spec(table)) else rows

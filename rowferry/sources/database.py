@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowferry.errors import UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import as_instant
@@ -37,9 +37,12 @@ class Database(ABC):
         self.address = address
         self._specs = {spec.name: spec for spec in tables}
 
-    def table_names(self) -> set[str]:
-        """The tables that a query may read."""
-        return set(self._specs)
+    def resolve(self, name: str) -> str:
+        """The table that a query means by a name, whose letter case does not matter."""
+        for table in chain(self._specs, self._undeclared_tables()):
+            if table.lower() == name.lower():
+                return table
+        raise UnknownTable(f"The source has no table named {name}")
 
     def find_spec(self, table: str) -> TableSpec | None:
         """A table's definition. A table without one can be read but not written."""
@@ -110,6 +113,10 @@ class Database(ABC):
     def _scan(self, table: str, at: datetime | None) -> DataFrame:
         """The rows that the database itself holds for a table, now or at a time."""
 
+    def _undeclared_tables(self) -> Iterator[str]:
+        """The tables that are found by looking, which only happens if no declared one fits."""
+        return iter(())
+
     def _read_present(self, tables: list[str]) -> dict[str, DataFrame]:
         return {table: self._scan(table, None) for table in tables}
 
@@ -123,12 +130,3 @@ class Database(ABC):
         if newest and moment > as_instant(newest):
             raise UnreadableTimestamp(f"The history of table {table} ends at {newest}")
         return self.feed(table).state_at(moment)
-
-
-def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows that another system has typed, in the columns and types of the table's definition."""
-    columns = [
-        F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for field in spec.schema
-    ]
-    return rows.select(*columns)

@@ -15,17 +15,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from rowferry.errors import JobError
+from rowferry.errors import JobError, UnfinishedWrite
 from rowferry.functions.times import MICROSECOND
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _OUTPUT_NAME = re.compile(rf"(?P<at>[0-9]{{8}}T[0-9.]{{13}}Z)_(?P<label>{_LABEL})_[0-9a-f]{{8}}")
 
 
-class UnfinishedWrite(RuntimeError):
-    """A write returned without the success mark, so no reader will ever see it."""
-
-
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 

@@ -8,25 +8,25 @@
 
 A write adds a snapshot and leaves the older ones alone. A job can therefore read the table it
 writes, readers never see half a write, and past states stay readable. There are no locks: run one
-writer per table at a time.
+writer per table at a time. Two at once are detected, not prevented.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.errors import JobError, UnknownTable, UnreadableTimestamp
+from rowferry.errors import ConcurrentWrite, JobError, UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import MICROSECOND, as_instant
 from rowferry.model import TableSpec
 from rowferry.operators.merge import NetChanges, merge
 from rowferry.sources.buckets import in_buckets, read_buckets, write_buckets
-from rowferry.sources.database import Database, as_declared
+from rowferry.sources.database import Database
 from rowferry.sources.files import Output, OutputFolder, SharedPath, check_label, new_label
 
 _PLAIN_SUFFIX = ".parquet"
@@ -75,11 +75,11 @@ class ParquetDatabase(Database):
         file.create_text(definition.to_json())
         self._definitions[spec.name] = definition
 
-    def ensure_table(self, spec: TableSpec) -> None:
-        """Creates an empty table unless it exists, in which case it must be defined the same."""
+    def ensure_table(self, spec: TableSpec, initial_rows: str | None = None) -> None:
+        """Creates a table unless it exists, in which case it must be defined the same."""
         existing = self.find_spec(spec.name)
         if existing is None:
-            self.create_table(spec)
+            self.create_table(spec, initial_rows)
         elif existing != spec:
             raise JobError(f"Table {spec.name} exists in {self.root} with another definition")
 
@@ -100,13 +100,7 @@ class ParquetDatabase(Database):
     ) -> None:
         """Stores rows, unchecked, as the table's whole state from now on or from ``at`` on."""
         spec = self.spec(table)
-        rows = rows.select(*spec.columns)
-        write = partial(write_buckets, rows, spec) if spec.buckets else rows.write.parquet
-        self.snapshots(table).write_once(job_id or new_label(), write, at and as_instant(at))
-
-    def table_names(self) -> set[str]:
-        found = SharedPath(self.spark, self.root).names()
-        return super().table_names() | {name.removesuffix(_PLAIN_SUFFIX) for name in found}
+        self._store(spec, in_buckets(rows, spec), job_id or new_label(), at and as_instant(at))
 
     def find_spec(self, table: str) -> TableSpec | None:
         if declared := super().find_spec(table):
@@ -126,10 +120,30 @@ class ParquetDatabase(Database):
     def apply(
         self, table: str, steps: Sequence[NetChanges], job_id: str, at: datetime | None = None
     ) -> None:
-        """Stores the merged table as its state from now on, or from ``at`` on."""
-        spec = self.spec(table)
+        """Stores the merged table as its state from now on, or from ``at`` on.
+
+        Raises:
+            ConcurrentWrite: another job wrote the table meanwhile.
+        """
+        spec, snapshots = self.spec(table), self.snapshots(table)
+        if snapshots.find(job_id):
+            return
+        base = snapshots.newest()
+        stored = self._load(table, base) if base else in_buckets(self._load(table, None), spec)
         steps = [replace(step, rows=in_buckets(step.rows, spec)) for step in steps]
-        self.write_snapshot(table, merge(self.read_before(table, job_id), spec, *steps), job_id, at)
+        self._store(spec, merge(stored, spec, *steps), job_id, at)
+        for other in snapshots.finished(lambda written: base is None or written > base):
+            if other.label != job_id:
+                raise ConcurrentWrite(f"Jobs {job_id} and {other.label} wrote {table} at once")
+
+    def _store(self, spec: TableSpec, rows: DataFrame, job_id: str, at: datetime | None) -> None:
+        rows = rows.select(*spec.columns)
+        write = partial(write_buckets, rows, spec) if spec.buckets else rows.write.parquet
+        self.snapshots(spec.name).write_once(job_id, write, at)
+
+    def _undeclared_tables(self) -> Iterator[str]:
+        for name in SharedPath(self.spark, self.root).names():
+            yield name.removesuffix(_PLAIN_SUFFIX)
 
     def _scan(self, table: str, at: datetime | None) -> DataFrame:
         snapshot = self.snapshots(table).newest(at)
@@ -154,12 +168,11 @@ class ParquetDatabase(Database):
         """A snapshot, or without one the rows that the table began with."""
         spec = self.find_spec(table)
         if snapshot and spec and spec.buckets:
-            return as_declared(read_buckets(self.spark, spec, snapshot.path), spec)
+            return read_buckets(self.spark, spec, snapshot.path)
         path = snapshot.path if snapshot else self._initial_rows(table)
         if path is None:
             # Spark knows this frame to be empty, and drops every join and union with it.
-            nulls = [f"NULL AS `{name}`" for name in spec.columns]
-            return as_declared(self.spark.range(1).selectExpr(*nulls), spec).limit(0)
+            return self.spark.range(1).select().to(spec.schema).limit(0)
         reader = self.spark.read.schema(spec.schema) if spec else self.spark.read
         return reader.parquet(path)
 

@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rowferry.errors import UnknownTable
 from rowferry.plan_facts import is_distinct, outline_query
 from rowferry.sources.database import Database
 
@@ -25,10 +24,7 @@ class SourceQuery:
         self._source = source
         self._sql = sql.strip().removesuffix(";")
         outline = outline_query(source.spark, self._sql)
-        spelling = {name.lower(): name for name in source.table_names()}
-        if unknown := outline.tables - spelling.keys():
-            raise UnknownTable(f"The source has no table named {', '.join(sorted(unknown))}")
-        self._tables = source.read_together(sorted(spelling[name] for name in outline.tables), at)
+        self._tables = source.read_together(map(source.resolve, sorted(outline.tables)), at)
         self.rows = self._run_over(self._tables)
         if unnamed := outline.unnamed_constants:
             self.rows = self.rows.toDF(*["" if n in unnamed else n for n in self.rows.columns])
@@ -53,6 +49,6 @@ class SourceQuery:
         if not tables:
             return self._source.spark.sql(self._sql)
         frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
-        views = [f"`{name}` AS (TABLE {{{frame}}})" for name, frame in zip(tables, frames, strict=True)]
+        views = [f"`{name}` AS (TABLE {{table_{number}}})" for number, name in enumerate(tables)]
         escaped = self._sql.replace("{", "{{").replace("}", "}}")
         return self._source.spark.sql(f"WITH {', '.join(views)} (\n{escaped}\n)", **frames)

@@ -12,7 +12,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from rowferry.functions.lines import delete_line, write_line
 from rowferry.functions.times import HOUR, MICROSECOND, period_number, period_start
@@ -87,7 +86,8 @@ def report_versions(
         if batches.find(job_id):
             _advance_state(batch)
         saved = batches.write_once(job_id, batch.write.parquet)
-        append_log(batch.sparkSession.read.schema("line STRING").parquet(saved.path), report, job_id)
+        lines = batch.sparkSession.read.schema("line STRING").parquet(saved.path)
+        append_log(lines, report, job_id)
 
     return schedule.start(entries, write)
 
@@ -95,8 +95,7 @@ def report_versions(
 def read_journal(spark: SparkSession, journal: str, spec: TableSpec) -> DataFrame:
     """The key, ``commit_ts`` and ``line`` of every version of a table reported so far."""
     paths = [batch.path for batch in OutputFolder(spark, journal).finished()]
-    key = StructType([spec.schema[name] for name in spec.key])
-    schema = key.add("commit_ts", "timestamp").add("line", "string")
+    schema = spec.key_schema.add("commit_ts", "timestamp").add("line", "string")
     return spark.read.schema(schema).parquet(*paths)
 
 

@@ -12,10 +12,28 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder into which Parquet files are delivered, directly or in subfolders.
+
+    Attributes:
+        folder: the folder.
+        files_per_batch: the most files that one batch takes, which bounds it after a long stop.
+    """
+
+    folder: str
+    files_per_batch: int = 1000
+
+    def read(self, spark: SparkSession, ddl: str) -> DataFrame:
+        """The deliveries as a stream with the declared columns."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        return spark.readStream.schema(ddl).options(**options).parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """When a stream runs, and where it keeps its place.

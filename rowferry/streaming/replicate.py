@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.functions.decimals import join_amount, split_amount
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
-from rowferry.operators.joins import join_by_key
+from rowferry.operators.joins import match_stored
 from rowferry.operators.merge import NetChanges
 from rowferry.operators.skew import pick_per_key
 from rowferry.session import run_together
@@ -35,7 +35,7 @@ def replicate(
         seen = stored.select(*key, feed.commit_of(stored).alias("_seen")).union(
             database.read_before(tombstones.name, job_id)
         )
-        newest = join_by_key(ChangeFeed(batch, feed.spec).newest(), seen, spec, "left")
+        newest = match_stored(ChangeFeed(batch, feed.spec).newest(), seen, spec, "left")
         with cached(newest.where(F.isnull("_seen") | (F.col(COMMIT) > F.col("_seen")))) as fresh:
             touched = NetChanges(fresh.select(*key), WriteMode.DELETE)
             live = fresh.where(~F.col(DELETED)).select(*feed.columns)
@@ -92,7 +92,7 @@ def maintain_totals(
         state = ["counted_at", "is_live", group, amount]
         before = database.read_before(counted.name, job_id)
         earlier = before.select(*key, F.struct(*state).alias("_old"))
-        newest = join_by_key(pick_per_key(batch, key, state), earlier, counted, "left")
+        newest = match_stored(pick_per_key(batch, key, state), earlier, counted, "left")
         with cached(newest.where("_old IS NULL OR counted_at > _old.counted_at")) as fresh:
             both = F.array(contribution(F.struct(*state), 1), contribution(F.col("_old"), -1))
             steps = fresh.select(F.inline(both)).where(F.isnotnull("live_rows"))

@@ -10,7 +10,7 @@ from rowferry.errors import JobError
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, Binding, bind
 from rowferry.operators.changes import ChangeSet
-from rowferry.operators.joins import join_by_key
+from rowferry.operators.joins import match_stored
 from rowferry.operators.merge import NetChanges
 from rowferry.session import run_together
 from rowferry.sources.logs import append_log
@@ -45,7 +45,7 @@ def load_validated(
         )
         stored = database.read_before(table, job_id)
         known = stored.select(*spec.key, ranked.alias("_old"), count_column)
-        merged = join_by_key(arrived, known, spec, "left").select(
+        merged = match_stored(arrived, known, spec, "left").select(
             *spec.key,
             F.inline(F.array(F.greatest("_new", "_old"))),
             (F.zeroifnull(count_column) + F.col("_arrived")).alias(count_column),
@@ -74,20 +74,21 @@ def purge(
     spec = database.spec(table)
     key = spec.key
     binding = _bind_or_refuse(ChangeSet(requests, WriteMode.DELETE, (time_column,)), spec)
-    nullable_key = ", ".join(f"`{name}` {spec.schema[name].dataType.simpleString()}" for name in key)
     receipts = TableSpec(
         f"{table}_receipts",
-        f"{nullable_key}, requests BIGINT, first_requested TIMESTAMP, removed BOOLEAN",
+        f"{spec.key_schema.toDDL()}, requests BIGINT, first_requested TIMESTAMP, removed BOOLEAN",
         key,
     )
     database.ensure_table(receipts)
     (requested_at,) = binding.changes.order_slots
 
     def write(batch: DataFrame, job_id: str) -> None:
-        asked = batch.groupBy(*key).agg(F.count("*").alias("_new"), F.min(requested_at).alias("_at"))
+        asked = batch.groupBy(*key).agg(
+            F.count("*").alias("_new"), F.min(requested_at).alias("_at")
+        )
         present = database.read_before(table, job_id).select(*key, F.lit(True).alias("_present"))
-        found = join_by_key(asked, present, receipts, "left")
-        known = join_by_key(found, database.read_before(receipts.name, job_id), receipts, "left")
+        found = match_stored(asked, present, receipts, "left")
+        known = match_stored(found, database.read_before(receipts.name, job_id), receipts, "left")
         updated = known.select(
             *key,
             (F.zeroifnull("requests") + F.col("_new")).alias("requests"),

@@ -44,7 +44,7 @@ def random_versions(seed: int) -> list[Version]:
         key = 0 if draw.random() < 0.4 else draw.choice([None, *range(1, 50)])
         offset = timedelta(minutes=10 * draw.randint(-6, 78), microseconds=draw.randint(-1, 1))
         is_deleted, tag = draw.random() < 0.25, draw.choice([None, "app", "bad"])
-        values = draw.choice([None, 1, 2, 3]), draw.choice([None, Decimal("-0.000000001"), Decimal(5)])
+        values = draw.choice([None, 1, 2, 3]), draw.choice([None, Decimal("-1E-9"), Decimal(5)])
         values = (None, None) if is_deleted else values
         versions[key, offset] = Version(key, *values, START + offset, is_deleted, tag)
     rows = [*versions.values(), *draw.sample(list(versions.values()), 60)]

@@ -58,7 +58,8 @@ def test_generated_documents_whole_and_cut(spark, documents):
 
 
 def test_long_and_deep_documents(spark):
-    texts = [json.dumps(["x\n" * 200_000, *[{"n": 1}] * 20_000]), "[" * 1500 + "]" * 1500, "1" * 5000]
+    wide = json.dumps(["x\n" * 200_000, *[{"n": 1}] * 20_000])
+    texts = [wide, "[" * 1500 + "]" * 1500, "1" * 5000]
     rows = frame(spark, "whole STRING, torn STRING", [(text, text + ",") for text in texts])
     judged = rows.select(is_json(F.col("whole")), is_json(F.col("torn")))
     assert rows_of(judged) == bag(*[(True, False)] * 3)

@@ -39,7 +39,8 @@ def test_chains_through_cycles_gaps_and_a_hot_parent(spark):
     draw = random.Random(5)
     links = {0: None} | {node: node - 1 for node in range(1, 150)}
     links |= {node: node + 1 for node in range(200, 270)} | {270: 230, 300: 300, 301: 300}
-    links |= {node: draw.choice([75, 75, None, -1, draw.randrange(600)]) for node in range(400, 600)}
+    for node in range(400, 600):
+        links[node] = draw.choice([75, 75, None, -1, draw.randrange(600)])
     assert_chains_match_walks(spark, links)
 
 
@@ -54,7 +55,7 @@ def test_closure_has_the_fewest_hops(spark):
     draw = random.Random(6)
     links = {node: (node + 1, None) for node in range(100)} | {100: (60, 200), 10: (11, 40)}
     for node in range(200, 300):
-        links[node] = tuple(draw.choice([None, node, -1, *draw.sample(range(200, 300), 5)]) for _ in "ab")
+        links[node] = draw.choices([None, node, -1, *draw.sample(range(200, 300), 5)], k=2)
     links |= {200: (201, 202), 500: (0, None)}
     hops, frontier = {}, {0}
     for distance in range(len(links)):
@@ -113,7 +114,9 @@ def test_a_parent_that_is_already_stored_needs_no_wave(spark, make_table):
     nodes = make_table(NODES, [(1, None, "old")])
     rows = frame(spark, NODES.schema, [(1, None, "new"), (2, 1, None), (3, 2, None)])
     outcomes = copy_parents_first(rows, nodes, "up")
-    assert rows_of(outcomes) == bag((1, "ALREADY_EXISTS", None), (2, "APPLIED", 0), (3, "APPLIED", 1))
+    assert rows_of(outcomes) == bag(
+        (1, "ALREADY_EXISTS", None), (2, "APPLIED", 0), (3, "APPLIED", 1)
+    )
     assert rows_of(nodes.read()) == bag((1, None, "old"), (2, 1, None), (3, 2, None))
 
 

@@ -8,7 +8,14 @@ from collections import Counter
 
 import pytest
 
-from rowferry.plans import accounts, copies, expected_sql, monitoring, ready_made_jobs, reconciliation
+from rowferry.plans import (
+    accounts,
+    copies,
+    expected_sql,
+    monitoring,
+    ready_made_jobs,
+    reconciliation,
+)
 from tests.support import assert_matches_sql, data_folder, duckdb_over, records_of, rows_of
 
 JOBS = ready_made_jobs()
@@ -64,7 +71,8 @@ def test_checksum_compare(spark, folder):
 def test_partitioned_read(spark, folder):
     result = accounts.partitioned_read(spark, folder)
     assert_matches_sql(result.drop("range_no"), "SELECT * FROM source_entries", folder)
-    numbers = [row["range_no"] for row in records_of(result.orderBy("owner_id", "book", "entry_no"))]
+    in_key_order = result.orderBy("owner_id", "book", "entry_no")
+    numbers = [row["range_no"] for row in records_of(in_key_order)]
     assert numbers == sorted(numbers)
     assert set(numbers) == set(range(16))
     assert max(Counter(numbers).values()) <= 1.25 * len(numbers) / 16 + 1
@@ -86,7 +94,12 @@ def test_sampled_test_copy(spark, folder, ask):
 
 
 def test_sampled_copy_check(spark, folder, ask):
-    findings = {"inserted": "missing", "deleted": "extra", "updated": "changed", "unchanged": "same"}
+    findings = {
+        "inserted": "missing",
+        "deleted": "extra",
+        "updated": "changed",
+        "unchanged": "same",
+    }
     actions = ask(f"SELECT action, count(*) FROM ({expected_sql('mirror_sync')}) GROUP BY action")
     truth = Counter({findings[action]: count for action, count in actions})
     result = records_of(reconciliation.sampled_copy_check(spark, folder))

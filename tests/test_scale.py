@@ -23,7 +23,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.ranges import KeyRanges
 from rowferry.operators.sequences import running_max
 from rowferry.operators.skew import mark_first, measure_keys
-from rowferry.sources.buckets import in_buckets, write_buckets
+from rowferry.sources.buckets import write_buckets
 from rowferry.sources.query import SourceQuery
 from tests.support import frame, physical_plan, rows_of, settings
 
@@ -100,7 +100,7 @@ def test_no_change_shuffles_a_bucketed_table(spark, make_table, monkeypatch, mod
     shuffled = set()
 
     def watch(rows, spec, path):
-        shuffled.update(shuffled_columns(in_buckets(rows, spec)._jdf.queryExecution().executedPlan()))
+        shuffled.update(shuffled_columns(rows._jdf.queryExecution().executedPlan()))
         write_buckets(rows, spec, path)
 
     monkeypatch.setattr("rowferry.sources.parquet.write_buckets", watch)

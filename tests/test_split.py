@@ -57,7 +57,8 @@ def test_ranges_of_times_across_a_change_of_clocks(spark, kind, start):
 def test_any_text_names_a_shard_that_can_be_read_alone(database, make_table, tmp_path):
     zones = ["north", "North", "a/b", "", "..", "NULL", "z" * 500, None]
     make_table(TableSpec("owners", "id BIGINT NOT NULL, zone STRING", ("id",)), [*enumerate(zones)])
-    make_table(TableSpec("items", "n BIGINT, id BIGINT", ("n",)), [*enumerate([0, 0, 3, 7, 99, None])])
+    item_owners = [0, 0, 3, 7, 99, None]
+    make_table(TableSpec("items", "n BIGINT, id BIGINT", ("n",)), [*enumerate(item_owners)])
     shards = Shards(database, Family("owners", "id", ("items",)), "zone", str(tmp_path / "shards"))
     shards.write()
 
@@ -67,4 +68,5 @@ def test_any_text_names_a_shard_that_can_be_read_alone(database, make_table, tmp
     for number, zone in enumerate(zones):
         assert rows_of(shards.read(zone, "owners")) == bag((number, zone))
     assert rows_of(shards.read(None, "items")) == bag((3, 7), (4, 99), (5, None))
-    assert len({file.parent for file in Path(shards.root, "owners").rglob("*.parquet")}) == len(zones)
+    folders = {file.parent for file in Path(shards.root, "owners").rglob("*.parquet")}
+    assert len(folders) == len(zones)

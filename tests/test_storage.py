@@ -15,10 +15,13 @@ from rowferry import (
     TableSpec,
     UnknownTable,
     UnreadableTimestamp,
+    WriteMode,
     read_log,
 )
+from rowferry.errors import ConcurrentWrite, UnfinishedWrite
+from rowferry.operators.merge import NetChanges, merge
 from rowferry.scratch import materialize, scratch_root
-from rowferry.sources.files import OutputFolder, UnfinishedWrite
+from rowferry.sources.files import OutputFolder
 from rowferry.sources.logs import append_log
 from tests.support import bag, frame, rows_of
 
@@ -63,6 +66,18 @@ def test_a_snapshot_cannot_be_slipped_in_before_a_later_one(spark, days):
         days.write_snapshot("days", frame(spark, DAYS.ddl, [(0,)]), at="2022-01-01T12:00:00Z")
 
 
+def test_two_writers_at_once_do_not_go_unnoticed(spark, days, monkeypatch):
+    rows = frame(spark, DAYS.ddl, [(3,)])
+
+    def merge_while_another_job_writes(*arguments):
+        days.write_snapshot("days", rows, "other")
+        return merge(*arguments)
+
+    monkeypatch.setattr("rowferry.sources.parquet.merge", merge_while_another_job_writes)
+    with pytest.raises(ConcurrentWrite, match="other"):
+        days.apply("days", [NetChanges(rows, WriteMode.INSERT)], "ours")
+
+
 def test_a_log_holds_each_job_once_and_no_torn_attempt(spark, tmp_path):
     log, lines = str(tmp_path), frame(spark, "line STRING", [("a",), ("a",)])
     with suppress(UnfinishedWrite):

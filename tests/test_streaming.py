@@ -17,10 +17,19 @@ from rowferry import ChangeFeed, JobError, TableSpec, read_log
 from rowferry.functions.times import DAY, HOUR, MICROSECOND
 from rowferry.sources.files import OutputFolder
 from rowferry.streaming.audit import monitor_lag, read_journal, report_versions
-from rowferry.streaming.batches import Schedule
+from rowferry.streaming.batches import Inbox, Schedule
 from rowferry.streaming.replicate import maintain_totals, replicate
 from rowferry.streaming.requests import load_validated, purge
-from tests.feeds import END, ITEMS, START, VERSION_DDL, Version, newest_at, random_versions, state_at
+from tests.feeds import (
+    END,
+    ITEMS,
+    START,
+    VERSION_DDL,
+    Version,
+    newest_at,
+    random_versions,
+    state_at,
+)
 from tests.support import bag, frame, rows_of
 
 VERSIONS = random_versions(seed=3)
@@ -40,7 +49,7 @@ def deliver(spark, tmp_path, monkeypatch) -> Callable:
     def run(ddl: str, rows: list[tuple], start: Callable) -> None:
         for batch in range(3):
             frame(spark, ddl, rows[batch::3]).write.parquet(inbox, mode="append")
-            stream = spark.readStream.schema(ddl).parquet(inbox)
+            stream = Inbox(inbox).read(spark, ddl)
             if batch == 1:
                 with monkeypatch.context() as patch:
                     patch.setattr(OutputFolder, "write_once", die_after_one_write)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry import ParquetDatabase, TableSpec, read_log
-from rowferry.jobs.sync import merge_both_ways, mirror, move_rows, retry_failures
+from rowferry.jobs.sync import merge_three_way, mirror, move_rows, retry_failures
 from rowferry.operators.compare import (
     column_drift,
     compare_checksums,
@@ -73,10 +73,11 @@ def test_mirror_keeps_columns_that_only_the_destination_has(spark, make_table):
 
 def test_edits_merge_by_column(spark, make_table):
     base = [(1, "a", "b"), (2, "a", "b"), (3, None, "b")]
-    source = [(1, None, "b"), (2, "ours", "both"), (3, "ours", "b"), (4, "ours", "b"), (5, "a", "b")]
+    source = [(1, None, "b"), (2, "ours", "both"), (3, "ours", "b"), (4, "ours", "b")]
+    source += [(5, "a", "b")]
     dest = [(1, "a", "theirs"), (2, "theirs", "both"), (3, None, None), (4, None, "b")]
     copy = make_table(PAIRS, [*dest, (6, "a", "b")])
-    merged = merge_both_ways(frame(spark, PAIRS.ddl, base), frame(spark, PAIRS.ddl, source), copy)
+    merged = merge_three_way(frame(spark, PAIRS.ddl, base), frame(spark, PAIRS.ddl, source), copy)
     rows = [(1, None, "theirs"), (2, "theirs", "both"), (3, "ours", None), (4, None, "b")]
     assert rows_of(merged.select("k", "conflicts")) == bag((1, ""), (2, "a"), (3, ""), (4, "a"))
     assert rows_of(merged.drop("conflicts")) == bag(*rows)
@@ -115,7 +116,9 @@ def test_retry_copies_the_present_state_and_quarantines_the_rest(spark, make_tab
     assert rows_of(retry_failures(failures, source, copy, quarantine)) == bag(
         (1, 2, "updated"), (2, 1, "deleted"), (3, 1, "inserted"), (4, 1, "none")
     )
-    assert rows_of(copy.read()) == bag((1, "fresh", "note"), (3, "new", None), (9, "untouched", None))
+    assert rows_of(copy.read()) == bag(
+        (1, "fresh", "note"), (3, "new", None), (9, "untouched", None)
+    )
     assert rows_of(read_log(spark, quarantine)) == bag("n})")
 
 

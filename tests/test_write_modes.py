@@ -158,8 +158,9 @@ def test_unique_value_stays_with_its_holder_or_goes_to_the_lowest_key(spark, mak
 @pytest.mark.usefixtures("either_join")
 def test_orphan_fails_alone_and_claims_no_key(spark, make_table):
     make_table(TableSpec("parents", "id INT NOT NULL", ("id",)), [(1,)])
-    links = {"parent": "parents"}
-    children = make_table(TableSpec("kids", "id BIGINT, parent BIGINT", ("id",), foreign_keys=links))
+    children = make_table(
+        TableSpec("kids", "id BIGINT, parent BIGINT", ("id",), foreign_keys={"parent": "parents"})
+    )
     accepted = [(0, None), *[(number, 1) for number in range(1, 40)]]
     rows = frame(spark, children.spec.schema, [*accepted, (1, 0), (50, 2**40)])
     write_changes(children, ChangeSet(rows, "INSERT"))
