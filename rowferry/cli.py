@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rowferry.errors import JobError
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rowferry").setLevel(logging.INFO)
     try:
         options.command(options)
-    except JobError as error:
+    except (JobError, AnalysisException, json.JSONDecodeError) as error:
         print(f"rowferry: {error}", file=sys.stderr)
         return 1
     return 0

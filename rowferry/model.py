@@ -103,8 +103,11 @@ class TableSpec:
     def from_dict(cls, values: Mapping[str, Any]) -> TableSpec:
         """Builds a definition from its JSON form."""
         lists = {name: tuple(values.get(name, ())) for name in ("key", "json", "unique")}
-        history = History(**values["history"]) if values.get("history") else None
-        return cls(**{**values, **lists, "history": history})
+        try:
+            history = History(**values["history"]) if values.get("history") else None
+            return cls(**{**values, **lists, "history": history})
+        except TypeError as error:
+            raise JobError(f"Malformed table definition: {error}") from error
 
     def to_dict(self) -> dict[str, Any]:
         """The definition in a form that can be saved as JSON."""
@@ -155,6 +158,11 @@ class TableSpec:
         """The columns declared ``NOT NULL``."""
         return frozenset(declared.name for declared in self._declared if not declared.nullable)
 
+    @property
+    def has_rules_across_rows(self) -> bool:
+        """Whether a row can be refused for what other rows hold, apart from their keys."""
+        return bool(self.unique or self.foreign_keys)
+
     def ddl_of(self, *columns: str) -> str:
         """The declarations of some columns, for use in another table's definition."""
         return ", ".join(

@@ -32,9 +32,9 @@ class Binding:
     misfit: Outcome | None = None
 
     @property
-    def omits_required_column(self) -> bool:
-        """Whether a row made from a change alone would break a ``NOT NULL`` rule."""
-        return not self.spec.not_null <= self.slots.keys()
+    def omitted_required_columns(self) -> list[str]:
+        """The ``NOT NULL`` columns that a row made from a change alone would lack."""
+        return sorted(self.spec.not_null - self.slots.keys())
 
     @property
     def keys_are_distinct(self) -> bool:
@@ -65,6 +65,8 @@ class Binding:
             elif source != target:
                 # A delete stores nothing, so a key that breaks a rule simply matches no row.
                 faults.append((column, supplied.isNotNull() & value.isNull()))
+        if self.changes.mode in (WriteMode.INSERT, WriteMode.REPLACE) and not self.misfit:
+            faults += [(column, F.lit(True)) for column in self.omitted_required_columns]
         bad_column = first_label((name, fault) for name, fault in faults if fault is not None)
         return self.changes.slotted().select("*", *values, bad_column.alias(BAD_COLUMN))
 

@@ -56,7 +56,8 @@ def deleted_rows(feed: ChangeFeed, start: str | datetime, end: str | datetime) -
     deletions = feed.during(start, end).rows.where(DELETED)
     last = deletions.groupBy(*feed.key).agg(F.max(COMMIT).alias("deleted_at"))
     live = feed.rows.where(~F.col(DELETED)).select(COMMIT, *feed.columns)
-    earlier = lookup(live, last, feed.key, "inner").where(F.col(COMMIT) < F.col("deleted_at"))
+    deleted_later = lookup(live, last, feed.key, "inner", feed.spec.not_null)
+    earlier = deleted_later.where(F.col(COMMIT) < F.col("deleted_at"))
     images = pick_per_key(earlier, feed.key, [COMMIT, *feed.columns, "deleted_at"])
     return images.select(*feed.columns, "deleted_at")
 
@@ -74,7 +75,7 @@ def plan_undo(feed: ChangeFeed, is_faulty: Column, stored: DataFrame) -> DataFra
     commit, first = F.col(COMMIT), F.col("_first")
     row = F.when(~F.col(DELETED), F.struct(*feed.columns)).alias("row")
     histories = (
-        lookup(versions, faults, feed.key, "inner")
+        lookup(versions, faults, feed.key, "inner", feed.spec.not_null)
         .groupBy(*feed.key)
         .agg(
             F.max(F.when(commit < first, F.struct(commit, row)))["row"].alias("before"),
@@ -115,7 +116,7 @@ def staleness(copy: DataFrame, feed: ChangeFeed) -> DataFrame:
     is_copied = (commit == F.col("_copied")) & ~F.col(DELETED) & (values == F.col("_copy"))
     later = F.when(F.isnull("_copied") | (commit > F.col("_copied")), commit)
     compared = (
-        lookup(feed.select(*feed.values), copied, feed.key, "inner")
+        lookup(feed.select(*feed.values), copied, feed.key, "inner", feed.spec.not_null)
         .groupBy(*feed.key)
         .agg(
             F.bool_or(is_copied).alias("matches_version"),

@@ -25,8 +25,8 @@ def join_on(
 ) -> DataFrame:
     """Joins on columns of the same name and keeps one copy of them, where the left side has it.
 
-    Columns named in ``not_null`` are compared with plain equality, which lets Spark reuse the
-    partitioning of an earlier aggregation.
+    Columns that one side has ``not_null`` are compared with plain equality, which lets Spark reuse
+    buckets and the partitioning of an earlier aggregation.
     """
     theirs = {name: f"_right_{name}" for name in columns}
     condition = " AND ".join(
@@ -57,7 +57,7 @@ def narrow_to(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> Data
     """
     if fits_broadcast(table) or not fits_broadcast(keys := rows.select(*columns)):
         return table
-    return join_on(table, F.broadcast(keys), columns, "semi")
+    return join_on(table, F.broadcast(keys.distinct()), columns, "semi")
 
 
 def lookup(
@@ -65,6 +65,7 @@ def lookup(
     table: DataFrame,
     columns: Sequence[str],
     how: str = "left",
+    not_null: Collection[str] = (),
     load: KeyLoad | None = None,
 ) -> DataFrame:
     """Joins rows that may repeat a key heavily to a table that holds each key once.
@@ -79,13 +80,13 @@ def lookup(
         # Spark only guesses the size of a computed table, and guesses high.
         table = materialize(table)
     if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), columns, how)
+        return join_on(rows, F.broadcast(table), columns, how, not_null)
     load = load or measure_keys(rows, columns)
     if not load.hot_hashes:
-        return join_on(rows, table, columns, how)
+        return join_on(rows, table, columns, how, not_null)
 
     ways = shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn(_SALT, load.share(rows.columns, ways))
     last_salt = F.when(load.is_hot(), ways - 1).otherwise(0)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(dealt, copied, [*columns, _SALT], how, not_null=[_SALT]).drop(_SALT)
+    return join_on(dealt, copied, [*columns, _SALT], how, [*not_null, _SALT]).drop(_SALT)

@@ -44,8 +44,10 @@ def replay(
     changes = ChangeSet(backlog, WriteMode.INSERT_OR_UPDATE, order_by=(order_column, mode_column))
     binding = bind(changes, spec)
     starts_with_key = set(list(binding.slots)[: len(spec.key)]) == set(spec.key)
-    if not starts_with_key or binding.omits_required_column:
+    if not starts_with_key or binding.omitted_required_columns:
         raise JobError(f"A backlog holds the key of {spec.name}, then columns that make a row")
+    if spec.has_rules_across_rows:
+        raise JobError(f"A backlog cannot keep the unique columns and foreign keys of {spec.name}")
     position, mode = map(F.col, changes.order_slots)
 
     only_key_counts = (mode == WriteMode.DELETE) & ~F.col(BAD_COLUMN).isin(*spec.key)

@@ -106,6 +106,7 @@ class Screening:
         if self._mode is WriteMode.INSERT:
             rows = match_stored(rows, self._stored.select(*key), self._spec, "anti")
         elif self._outcome_if_absent is Outcome.INVALID_VALUE:
+            # An upsert that cannot make a whole row only ever updates.
             return NetChanges(rows.select(*self._columns), WriteMode.UPDATE)
         return NetChanges(rows.select(*self._columns), self._mode)
 
@@ -135,7 +136,7 @@ class Screening:
     def _outcome_if_absent(self) -> Outcome | None:
         if self._mode is WriteMode.UPDATE:
             return Outcome.NOT_FOUND
-        if self._mode is WriteMode.INSERT_OR_UPDATE and self._binding.omits_required_column:
+        if self._mode is WriteMode.INSERT_OR_UPDATE and self._binding.omitted_required_columns:
             return Outcome.INVALID_VALUE
         return None
 
@@ -152,7 +153,7 @@ class Screening:
         if self.refused_keys is None or self._binding.misfit:
             return self._decided
         refused = self.refused_keys.withColumn("_refused", F.lit(True))
-        rows = lookup(self._decided, refused, self._spec.key, load=self._load)
+        rows = self._look_up(self._decided, refused)
         return _decide(rows, F.isnotnull("_refused"), Outcome.REFUSED_BY_DATABASE)
 
     @cached_property
@@ -167,7 +168,7 @@ class Screening:
         else:
             return self._checked
         keys = self._stored.select(*self._spec.key, F.lit(True).alias("_present"))
-        return _decide(lookup(self._checked, keys, self._spec.key, load=self._load), fails, outcome)
+        return _decide(self._look_up(self._checked, keys), fails, outcome)
 
     @cached_property
     def _decided(self) -> DataFrame:
@@ -182,20 +183,17 @@ class Screening:
             rows = self._check_unique(rows, column)
         return rows
 
+    def _look_up(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys, self._spec.key, not_null=self._spec.not_null, load=self._load)
+
     def _check_values(self) -> DataFrame:
-        makes_whole_rows = self._mode in (WriteMode.INSERT, WriteMode.REPLACE)
-        if self._binding.misfit:
-            outcome = F.lit(self._binding.misfit)
-        elif makes_whole_rows and self._binding.omits_required_column:
-            outcome = F.lit(Outcome.INVALID_VALUE)
-        else:
-            outcome = F.when(F.isnotnull(BAD_COLUMN), Outcome.INVALID_VALUE)
-        return self._binding.converted().withColumn(OUTCOME, outcome)
+        invalid = F.when(F.isnotnull(BAD_COLUMN), Outcome.INVALID_VALUE)
+        misfit = self._binding.misfit
+        return self._binding.converted().withColumn(OUTCOME, F.lit(misfit) if misfit else invalid)
 
     def _measure_keys(self) -> KeyLoad:
-        if self._binding.misfit or self._mode is WriteMode.DELETE:
-            return NO_REPEATS
-        if self._binding.keys_are_distinct:
+        has_no_winners = self._binding.misfit or self._mode is WriteMode.DELETE
+        if has_no_winners or self._binding.keys_are_distinct:
             return NO_REPEATS
         return measure_keys(self._checked, self._spec.key)
 

@@ -40,7 +40,7 @@ def outline_query(spark: SparkSession, sql: str) -> QueryOutline:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether the rows only filter and project files, with nothing random or time-dependent.
+    """Whether the rows only filter and project a fixed list of files, without chance or clocks.
 
     Such rows come out the same every time, and reading them again costs no more than a copy would.
     """
@@ -54,7 +54,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
     analyzed = execution.analyzed()
     return (
         node.relation().getClass().getSimpleName() == "HadoopFsRelation"
-        and node.catalogTable().isEmpty()
+        and node.relation().location().getClass().getSimpleName() == "InMemoryFileIndex"
         and analyzed.deterministic()
         and not analyzed.containsPattern(patterns.CURRENT_LIKE())
     )

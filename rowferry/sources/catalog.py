@@ -19,7 +19,7 @@ from rowferry.sources.files import SharedPath
 class CatalogDatabase(Database):
     """The tables of one namespace. Any of them can be read, and the declared ones written.
 
-    Reads at a time use ``TIMESTAMP AS OF`` and writes use one ``MERGE INTO``, so both need a format
+    Reads at a time use ``TIMESTAMP AS OF`` and writes use ``MERGE INTO``, so both need a format
     that supports them. Such a format rewrites only the files that a change touches, which makes it
     the better destination for small changes to a very large table.
     """

@@ -29,6 +29,10 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same in any process and to any catalog."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._system.exists(self._path)

@@ -59,8 +59,8 @@ class ParquetDatabase(Database):
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = ()) -> None:
-        super().__init__(spark, root, tables)
-        self.root = root.rstrip("/")
+        self.root = SharedPath(spark, root).absolute().rstrip("/")
+        super().__init__(spark, self.root, tables)
         self._definitions: dict[str, _Definition] = {}
 
     def create_table(self, spec: TableSpec, initial_rows: str | None = None) -> None:
@@ -71,6 +71,7 @@ class ParquetDatabase(Database):
         file = self._definition_file(spec.name)
         if file.exists():
             raise JobError(f"Table {spec.name} already exists in {self.root}")
+        initial_rows = initial_rows and SharedPath(self.spark, initial_rows).absolute()
         definition = _Definition(spec.checked(), datetime.now(UTC), initial_rows)
         file.create_text(definition.to_json())
         self._definitions[spec.name] = definition

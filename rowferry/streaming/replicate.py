@@ -23,7 +23,8 @@ def replicate(
     """Applies each key's newest version to a table, unless the table's row is at least as new.
 
     Deletions are remembered in ``<table>_tombstones``, so that an older version cannot revive a
-    key however late it comes. There is no watermark and no state in Spark's memory.
+    key however late it comes. There is no watermark and no state in Spark's memory. The versions
+    are rows that the source has stored, so they are not checked against the table's rules again.
     """
     spec = database.spec(table)
     key = spec.key

@@ -34,6 +34,8 @@ def load_validated(
     """
     spec = database.spec(table)
     binding = _bind_or_refuse(ChangeSet(rows, WriteMode.INSERT_OR_UPDATE), spec)
+    if spec.has_rules_across_rows or set(binding.omitted_required_columns) - {count_column}:
+        raise JobError(f"The stream's rows alone cannot meet the rules of table {table}")
     values = [name for name in binding.slots if name not in (*spec.key, order_column)]
     ranked = F.struct(order_column, *values)
 

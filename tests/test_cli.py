@@ -30,6 +30,10 @@ def test_creates_a_table_and_copies_into_it(spark, database, tmp_path, capsys):
 
     assert main([*copy, "--table", "absent"]) == 1
     assert "No keyed table named absent" in capsys.readouterr().err
+    assert main([*copy, "--table", "people", "--sql", "SELEC 1"]) == 1
+    assert "PARSE_SYNTAX_ERROR" in capsys.readouterr().err
+    assert main(["create-table", database.root, json.dumps({**TABLE, "uniq": []})]) == 1
+    assert "uniq" in capsys.readouterr().err
 
 
 def test_refuses_missing_options():

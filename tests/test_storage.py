@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
@@ -109,6 +110,14 @@ def test_a_table_can_start_from_existing_files_and_add_columns(spark, database,
     assert not list(Path(database.root).rglob("*.parquet"))
 
 
+def test_a_bucketed_table_works_under_a_relative_path_with_odd_characters(spark, tmp_path):
+    database = ParquetDatabase(spark, os.path.relpath(tmp_path / "it's 100% here"))
+    database.create_table(TableSpec("days", "day INT NOT NULL", ("day",), buckets=2))
+    database.write_snapshot("days", frame(spark, DAYS.ddl, [(1,)]))
+    assert rows_of(database.read("days")) == bag(1)
+    assert list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_plain_file_is_readable_but_has_no_past_and_no_key(spark, database):
     frame(spark, DAYS.ddl, [(1,)]).write.parquet(database.plain_path("plain"))
     assert rows_of(database.read("plain")) == bag(1)
