@@ -1,12 +1,14 @@
 """The text form of a change, as it stands in reports and failure logs.
 
-A write reads ``insert(accounts{id=1,name=Ada})`` and a delete ``delete(accounts{[1]})``.
+A write reads ``insert(accounts{id=1,name=Ada})`` and a delete ``delete(accounts{[1]})``. Values are
+unquoted, with bytes in base64, times in UTC and null as ``NULL``. Line breaks become ``\\n`` and
+``\\r``, so that one change is one line; nothing else is escaped.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,50 +16,38 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    StringType,
     StructField,
     TimestampNTZType,
     TimestampType,
 )
 
-from rowferry.functions.times import format_utc, utc_wall_clock
+from rowferry.functions.times import format_timestamp, wall_clock_as_utc
 from rowferry.model import WriteMode
 
-Values = Sequence[tuple[StructField, Column]]
-
 _WRITES = "|".join(mode.lower() for mode in WriteMode if mode is not WriteMode.DELETE)
+_ESCAPES = {"\n": r"\n", "\r": r"\r"}
 
 
-def value_text(value: Column, data_type: DataType) -> Column:
-    """A value as text: unquoted, bytes in base64, times in UTC and null as ``NULL``."""
-    match data_type:
-        case ArrayType():
-            texts = F.transform(value, lambda element: value_text(element, data_type.elementType))
-            text = F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
-        case BinaryType():
-            text = F.replace(F.base64(value), F.lit("\r\n"))
-        case TimestampType():
-            text = format_utc(utc_wall_clock(value))
-        case TimestampNTZType():
-            text = format_utc(value)
-        case _:
-            # Unlike a plain cast, this never gives a decimal an exponent, whatever the ANSI mode.
-            text = value.try_cast("string")
-    return F.coalesce(text, F.lit("NULL"))
-
+def write_line(operation: Column, table: str, columns: Mapping[str, StructField]) -> Column:
+    """The line for a write. ``operation`` is the write mode in lower case.
 
-def write_line(operation: Column, table: str, values: Values) -> Column:
-    """The line for a write of named values. ``operation`` is the write mode in lower case."""
-    pairs = [
-        F.concat(F.lit(f"{field.name}="), value_text(value, field.dataType))
-        for field, value in values
-    ]
-    return _one_line(operation, F.lit(f"({table}{{"), F.concat_ws(",", *pairs), F.lit("})"))
+    Each of the ``columns`` is shown under the name, and as the type, of its field.
+    """
+    pieces, lead = [operation], f"({table}{{"
+    for column, field in columns.items():
+        pieces += [_constant(f"{lead}{field.name}="), _value_text(F.col(column), field.dataType)]
+        lead = ","
+    return F.concat(*pieces, F.lit("})"))
 
 
-def delete_line(table: str, key: Values) -> Column:
+def delete_line(table: str, key: Mapping[str, StructField]) -> Column:
     """The line for the delete of a key."""
-    parts = [value_text(value, field.dataType) for field, value in key]
-    return _one_line(F.lit(f"delete({table}{{["), F.concat_ws(",", *parts), F.lit("]})"))
+    pieces, lead = [], f"delete({table}{{["
+    for column, field in key.items():
+        pieces += [_constant(lead), _value_text(F.col(column), field.dataType)]
+        lead = ","
+    return F.concat(*pieces, F.lit("]})"))
 
 
 def is_whole_line(line: Column) -> Column:
@@ -74,7 +64,26 @@ def integer_key_of(line: Column, table: str, key_column: str) -> Column:
     return digits.try_cast("bigint")
 
 
-def _one_line(*pieces: Column) -> Column:
-    """Line breaks become ``\\n`` and ``\\r``; nothing else is escaped."""
-    text = F.replace(F.concat(*pieces), F.lit("\n"), F.lit(r"\n"))
-    return F.replace(text, F.lit("\r"), F.lit(r"\r"))
+def _constant(text: str) -> Column:
+    return F.lit(text.translate(str.maketrans(_ESCAPES)))
+
+
+def _value_text(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType():
+            text = value
+            for character, escape in _ESCAPES.items():
+                text = F.replace(text, F.lit(character), F.lit(escape))
+        case ArrayType():
+            texts = F.transform(value, lambda element: _value_text(element, data_type.elementType))
+            text = F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+        case BinaryType():
+            text = F.replace(F.base64(value), F.lit("\r\n"))
+        case TimestampType():
+            text = format_timestamp(value)
+        case TimestampNTZType():
+            text = format_timestamp(wall_clock_as_utc(value))
+        case _:
+            # Unlike a plain cast, this never gives a decimal an exponent, whatever the ANSI mode.
+            text = value.try_cast("string")
+    return F.coalesce(text, F.lit("NULL"))

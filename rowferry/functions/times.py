@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import JobError, UnreadableTimestamp
 
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -69,11 +71,15 @@ def utc_wall_clock(timestamp: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)
 
 
-def format_utc(wall_clock: Column) -> Column:
-    """A time in UTC as text with six fraction digits, like ``2021-05-06T07:08:09.000000Z``."""
-    text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction, F.lit("Z"))
+def format_timestamp(timestamp: Column) -> Column:
+    """A timestamp as UTC text with six fraction digits, like ``2021-05-06T07:08:09.000000Z``."""
+    micros = F.unix_micros(timestamp)
+    pieces = [F.date_from_unix_date(period_number(timestamp, DAY).cast("int")).cast("string")]
+    units = pairwise(unit // MICROSECOND for unit in (DAY, HOUR, MINUTE, SECOND, MICROSECOND))
+    for separator, (within, unit) in zip("T::.", units, strict=True):
+        digits = F.call_function("div", F.pmod(micros, within), F.lit(unit)).cast("string")
+        pieces += [F.lit(separator), F.lpad(digits, 6 if unit == 1 else 2, "0")]
+    return F.concat(*pieces, F.lit("Z"))
 
 
 def period_number(timestamp: Column, period: timedelta, origin: datetime = EPOCH) -> Column:

@@ -19,8 +19,9 @@ from rowferry.operators.joins import join_on, lookup
 from rowferry.operators.sequences import running_max
 from rowferry.scratch import materialize
 
-# A count is lowered by this many standard deviations before it is compared, so chance won't do.
+# Counts are lowered by this many standard deviations, so that chance alone earns no score.
 _CAUTION = 3.0
+# Stands in for the number of an hour where a count covers all hours.
 _WHOLE_FEED = -(2**62)
 
 
@@ -35,8 +36,9 @@ def score_commits(feed: ChangeFeed, writer_column: str) -> DataFrame:
     patterns = changes.select("commit_ts", "writer", "hour", F.posexplode("patterns"))
     patterns = patterns.toDF("commit_ts", "writer", "hour", "place", "pattern")
     contexts = patterns.withColumn("period", _periods())
+    excess = _excess(patterns, changes.count())
     flagged = (
-        lookup(contexts, _excess(patterns), ["writer", "period", "pattern"], "inner")
+        lookup(contexts, excess, ["writer", "period", "pattern"], "inner")
         .groupBy("commit_ts", "writer")
         .agg(F.max(F.struct("score", "pattern")).alias("worst"))
     )
@@ -95,7 +97,7 @@ def _factor(field: StructField) -> Column:
     return F.when((old != new) & (old != 0), F.format_string(f"{field.name} x%.3e", factor))
 
 
-def _excess(patterns: DataFrame) -> DataFrame:
+def _excess(patterns: DataFrame, all_changes: int) -> DataFrame:
     """The ``score`` of each pattern that a writer shows unusually often in a period."""
     counts = materialize(
         patterns.groupBy("writer", "hour", "pattern", (F.col("place") == 0).alias("is_summary"))
@@ -105,7 +107,6 @@ def _excess(patterns: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("seen"))
     )
     changes, overall = counts.where("is_summary"), F.col("period") == _WHOLE_FEED
-    all_changes = changes.where(overall).agg(F.zeroifnull(F.sum("seen"))).first()[0]
     sizes = changes.groupBy("writer", "period").agg(F.sum("seen").alias("size"))
     totals = counts.where(overall).groupBy("pattern").agg(F.sum("seen").alias("total"))
 

@@ -102,10 +102,9 @@ class ChangeSet:
 
     def line(self, table: str) -> Column:
         """The report line of a slotted row."""
-        values = [(field, F.col(slot)) for slot, field in self.supplied.items()]
         if self.mode is WriteMode.DELETE:
-            return delete_line(table, values).alias("line")
-        return write_line(F.lit(self.mode.lower()), table, values).alias("line")
+            return delete_line(table, self.supplied).alias("line")
+        return write_line(F.lit(self.mode.lower()), table, self.supplied).alias("line")
 
     def report(self, table: str) -> DataFrame:
         """One ``line`` per change, whatever will become of it."""

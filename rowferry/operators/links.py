@@ -102,7 +102,7 @@ def _hop(chains: DataFrame, hops: int) -> DataFrame:
     known = chains.toDF("end_id", "_end_id", "_distance", "_ending")
     for _ in range(hops):
         # A row at which chains stop leads to itself at no distance, so ended chains stay put.
-        chains = lookup(chains, known, ["end_id"]).selectExpr(
+        chains = lookup(chains, known, ["end_id"], not_null=["end_id"]).selectExpr(
             "_id",
             "coalesce(_end_id, end_id) AS end_id",
             "distance + coalesce(_distance, 0) AS distance",

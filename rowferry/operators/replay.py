@@ -38,8 +38,8 @@ def replay(
     """Replays a backlog over a table.
 
     ``order_column`` is an integer that no two changes share, and ``mode_column`` names each
-    change's write mode. All other columns are supplied values, the key first. A change with an
-    unknown mode or an invalid value fails alone.
+    change's write mode. All other columns are supplied values, the key first. A change without
+    a position, with an unknown mode or with an invalid value fails alone.
     """
     changes = ChangeSet(backlog, WriteMode.INSERT_OR_UPDATE, order_by=(order_column, mode_column))
     binding = bind(changes, spec)
@@ -51,20 +51,25 @@ def replay(
     position, mode = map(F.col, changes.order_slots)
 
     only_key_counts = (mode == WriteMode.DELETE) & ~F.col(BAD_COLUMN).isin(*spec.key)
-    is_valid = (mode.isin(*WriteMode) & (F.isnull(BAD_COLUMN) | only_key_counts)).eqNullSafe(True)
+    has_good_values = F.isnull(BAD_COLUMN) | only_key_counts
+    is_valid = (position.isNotNull() & mode.isin(*WriteMode) & has_good_values).eqNullSafe(True)
     rows = binding.converted()
-    valid = rows.where(is_valid)
+    tried = materialize(_with_failures(rows.where(is_valid), stored, binding))
+    failed = tried.where("_fails").drop("_fails").unionByName(rows.where(~is_valid))
+    return Replay(_net_effect(tried.where("NOT _fails"), binding), _lines(failed, binding))
 
-    leaves = F.when(mode != WriteMode.UPDATE, F.struct(position, mode.alias("mode")))
-    sequenced = running_max(valid, spec, position, leaves, "_previous")
+
+def _with_failures(valid: DataFrame, stored: DataFrame, binding: Binding) -> DataFrame:
+    """Adds ``_fails``: whether an insert finds its key present, or an update finds it absent."""
+    spec = binding.spec
+    position, mode = map(F.col, binding.changes.order_slots)
+    settles_key = F.when(mode != WriteMode.UPDATE, F.struct(position, mode.alias("mode")))
+    sequenced = running_max(valid, spec, position, settles_key, "_previous")
     stored_keys = stored.select(*spec.key, F.lit(True).alias("_stored"))
-    sequenced = lookup(sequenced, stored_keys, spec.key, load=measure_keys(valid, spec.key))
+    found = lookup(sequenced, stored_keys, spec.key, load=measure_keys(valid, spec.key))
     is_present = F.coalesce(F.col("_previous.mode") != WriteMode.DELETE, "_stored", F.lit(False))
     fails = F.when(is_present, mode == WriteMode.INSERT).otherwise(mode == WriteMode.UPDATE)
-    judged = materialize(sequenced.select(*rows.columns, fails.alias("_fails")))
-
-    failed = judged.where("_fails").drop("_fails").unionByName(rows.where(~is_valid))
-    return Replay(_net_effect(judged.where("NOT _fails"), binding), _lines(failed, binding))
+    return found.select(*valid.columns, fails.alias("_fails"))
 
 
 def _net_effect(succeeded: DataFrame, binding: Binding) -> list[NetChanges]:
@@ -79,9 +84,9 @@ def _net_effect(succeeded: DataFrame, binding: Binding) -> list[NetChanges]:
 
 
 def _lines(rows: DataFrame, binding: Binding) -> DataFrame:
-    spec, fields = binding.spec, binding.changes.fields
+    spec, supplied = binding.spec, binding.changes.supplied
     mode = F.col(binding.changes.order_slots[1])
-    values = {column: (fields[slot], F.col(slot)) for column, slot in binding.slots.items()}
-    deleted = delete_line(spec.name, [values[column] for column in spec.key])
-    written = write_line(F.coalesce(F.lower(mode), F.lit("NULL")), spec.name, [*values.values()])
+    key_slots = [binding.slots[column] for column in spec.key]
+    deleted = delete_line(spec.name, {slot: supplied[slot] for slot in key_slots})
+    written = write_line(F.coalesce(F.lower(mode), F.lit("NULL")), spec.name, supplied)
     return rows.select(F.when(mode == WriteMode.DELETE, deleted).otherwise(written).alias("line"))

@@ -30,7 +30,7 @@ def abort_unwritable_result(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
 
     def attempt(name: str, mode: str, column: str) -> DataFrame:
-        table, message = work.empty(TYPED_ROWS.renamed(f"{name}_rows")), None
+        table, message = work.empty(TYPED_ROWS.renamed(f"{name}_rows"), report=True), None
         try:
             work.run(f"SELECT typed_id, {column} FROM typed_rows", mode, table)
         except UnwritableResult as error:

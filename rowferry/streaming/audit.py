@@ -72,9 +72,9 @@ def report_versions(
     The text cannot tell equal lines apart, so each is also kept under ``journal`` with its key and
     commit time; see `read_journal`.
     """
-    values = {name: (feed.rows.schema[name], F.col(name)) for name in (*feed.key, *columns)}
-    deleted = delete_line(table, [values[name] for name in feed.key])
-    replaced = write_line(F.lit(WriteMode.REPLACE.lower()), table, [*values.values()])
+    fields = {name: feed.rows.schema[name] for name in (*feed.key, *columns)}
+    deleted = delete_line(table, {name: fields[name] for name in feed.key})
+    replaced = write_line(F.lit(WriteMode.REPLACE.lower()), table, fields)
     entries = feed.rows.dropDuplicates([*feed.key, COMMIT]).select(
         *feed.key,
         F.col(COMMIT).alias("commit_ts"),

@@ -59,17 +59,20 @@ def maintain_totals(
     database: ParquetDatabase,
     table: str,
     schedule: Schedule,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Maintains a table of ``live_rows`` and exact ``total_amount`` per value of a column.
 
     ``<table>_counted`` remembers what each key contributes. A newer version takes that back and
     adds its own, so a batch adds up only the keys it touches. A group without rows is dropped.
+    Give that table ``buckets`` if batches are too large to be broadcast.
     """
     key = feed.key
     counted = TableSpec(
         f"{table}_counted",
         f"{feed.spec.ddl_of(*key, group, amount)}, counted_at TIMESTAMP, is_live BOOLEAN",
         key,
+        buckets=buckets,
     )
     totals = TableSpec(
         table,
