@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from rowferry.operators.changes import ChangeSet
 from rowferry.operators.joins import join_by_key, lookup
 from rowferry.operators.links import CYCLE, MISSING, follow_chains
 from rowferry.operators.merge import NetChanges
-from rowferry.operators.screening import OUTCOME, Screening
+from rowferry.operators.rules import OUTCOME, Relatives
+from rowferry.operators.screening import Screening
 from rowferry.scratch import materialize
 from rowferry.session import run_together
 from rowferry.sources.files import new_label
@@ -40,7 +43,13 @@ def copy_parents_first(rows: DataFrame, target: Target, parent_column: str) -> D
     """
     spec, stored, job_id = target.spec, target.read(), new_label()
     (key,) = spec.key
-    screening = Screening(stored, ChangeSet(rows, WriteMode.INSERT, unique_by=spec.key), spec)
+    other_links = {name: to for name, to in spec.foreign_keys.items() if name != parent_column}
+    screening = Screening(
+        stored,
+        ChangeSet(rows, WriteMode.INSERT, unique_by=spec.key),
+        replace(spec, foreign_keys=other_links),
+        Relatives(target.database.parent_keys(spec.name, job_id)),
+    )
     valid = screening.net_changes.rows
     stored_parents = stored.select(F.col(key).alias(parent_column), F.lit(True).alias("_stored"))
     links = lookup(valid.select(key, parent_column), stored_parents, [parent_column])

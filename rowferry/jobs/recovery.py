@@ -16,7 +16,7 @@ from rowferry.model import WriteMode
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
 from rowferry.operators.history import deleted_rows, plan_undo, versions_at
-from rowferry.operators.screening import OUTCOME
+from rowferry.operators.rules import OUTCOME
 from rowferry.scratch import materialize
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
 from rowferry.errors import JobError
-from rowferry.model import TableSpec, element_type
+from rowferry.model import TableSpec, WriteMode, element_type
 from rowferry.operators.changes import ChangeSet
+from rowferry.operators.rules import Relatives
 from rowferry.operators.screening import Counts, Screening, count_outcomes
 from rowferry.plan_facts import is_plain_scan
 from rowferry.scratch import materialize
@@ -144,11 +145,12 @@ class WriteRun:
     def _screen(self) -> list[Screening]:
         database, spec = self.target.database, self._spec
         stored = database.read_before(spec.name, self.job_id)
-        parent_keys = {
-            column: database.read_before(parent, self.job_id).select(*database.spec(parent).key)
-            for column, parent in spec.foreign_keys.items()
-        }
-        return [Screening(stored, changes, spec, parent_keys) for changes in self._change_sets]
+        deletes = any(changes.mode is WriteMode.DELETE for changes in self._change_sets)
+        relatives = Relatives(
+            database.parent_keys(spec.name, self.job_id),
+            database.child_links(spec.name, self.job_id) if deletes else (),
+        )
+        return [Screening(stored, changes, spec, relatives) for changes in self._change_sets]
 
     def _fix(self, changes: ChangeSet, number: int, description: str) -> ChangeSet:
         if not self._is_restartable and is_plain_scan(changes.rows):

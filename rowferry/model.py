@@ -41,6 +41,7 @@ class Outcome(StrEnum):
     KEY_MISMATCH = "KEY_MISMATCH"
     INVALID_VALUE = "INVALID_VALUE"
     PARENT_MISSING = "PARENT_MISSING"
+    CHILD_EXISTS = "CHILD_EXISTS"
     ALREADY_EXISTS = "ALREADY_EXISTS"
     NOT_FOUND = "NOT_FOUND"
     DUPLICATE_KEY = "DUPLICATE_KEY"
@@ -80,6 +81,7 @@ class TableSpec:
         json: text columns, or arrays of text, that must hold valid JSON.
         unique: columns in which no two rows may hold the same non-null value.
         foreign_keys: for a column, the table whose one-column key its non-null values must match.
+            If that is another table, its row cannot be deleted while a value matches it.
         history: the retained versions, if past states are read from a change feed.
         buckets: into how many buckets of the key, which must be ``NOT NULL``, Parquet snapshots
             are divided. Writes then never shuffle the table, however many changes they bring.

@@ -6,22 +6,28 @@ computed here for a whole change set at once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.logic import all_of
 from rowferry.model import Outcome, TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, bind
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.joins import lookup, match_stored
 from rowferry.operators.merge import NetChanges, merge
-from rowferry.operators.skew import NO_REPEATS, KeyLoad, mark_first, measure_keys, pick_per_key
+from rowferry.operators.rules import (
+    OUTCOME,
+    Relatives,
+    check_children,
+    check_parent,
+    check_unique,
+    decide,
+    decide_all_but_first,
+)
+from rowferry.operators.skew import NO_REPEATS, KeyLoad, measure_keys, pick_per_key
 
-OUTCOME = "_outcome"
 _UNDECIDED = f"{OUTCOME} IS NULL"
 _REJECTED = f"{OUTCOME} != '{Outcome.SUPERSEDED}'"
 
@@ -50,7 +56,7 @@ class Screening:
         stored: the table's rows. Only `table` needs more than the key and the unique columns.
         changes: the changes to apply.
         spec: the table's definition.
-        parent_keys: for each foreign key column, a one-column frame of the keys it may hold.
+        relatives: the other ends of its foreign keys, if it has any.
 
     Attributes:
         refused_keys: set after the write to the keys that the database refused on its own.
@@ -61,7 +67,7 @@ class Screening:
         stored: DataFrame,
         changes: ChangeSet,
         spec: TableSpec,
-        parent_keys: Mapping[str, DataFrame] | None = None,
+        relatives: Relatives | None = None,
     ) -> None:
         self.refused_keys: DataFrame | None = None
         self._stored = stored
@@ -73,13 +79,12 @@ class Screening:
         self._unique_columns = [name for name in spec.unique if self._stores(name)]
         self._checked = self._check_values()
         self._load = self._measure_keys()
-        for column in filter(self._stores, spec.foreign_keys):
-            self._checked = _check_parent(self._checked, column, (parent_keys or {})[column])
+        self._checked = self._check_foreign_keys(relatives or Relatives())
 
     @property
     def can_change_table(self) -> bool:
         """False if there are no changes, or their columns do not fit the table."""
-        return not self._binding.misfit and not self._changes.rows.isEmpty()
+        return not self._binding.misfit and bool(self._changes.rows.select().take(1))
 
     @property
     def table(self) -> DataFrame:
@@ -113,7 +118,7 @@ class Screening:
     @property
     def outcomes(self) -> DataFrame:
         """Every change as it was supplied, with its `OUTCOME` and its `BAD_COLUMN`."""
-        return self._as_supplied(_decide(self._settled, F.lit(True), Outcome.APPLIED))
+        return self._as_supplied(decide(self._settled, F.lit(True), Outcome.APPLIED))
 
     @property
     def rejected(self) -> DataFrame:
@@ -154,7 +159,7 @@ class Screening:
             return self._decided
         refused = self.refused_keys.withColumn("_refused", F.lit(True))
         rows = self._look_up(self._decided, refused)
-        return _decide(rows, F.isnotnull("_refused"), Outcome.REFUSED_BY_DATABASE)
+        return decide(rows, F.isnotnull("_refused"), Outcome.REFUSED_BY_DATABASE)
 
     @cached_property
     def _looked_up(self) -> DataFrame:
@@ -168,7 +173,7 @@ class Screening:
         else:
             return self._checked
         keys = self._stored.select(*self._spec.key, F.lit(True).alias("_present"))
-        return _decide(self._look_up(self._checked, keys), fails, outcome)
+        return decide(self._look_up(self._checked, keys), fails, outcome)
 
     @cached_property
     def _decided(self) -> DataFrame:
@@ -178,9 +183,10 @@ class Screening:
             inserting = self._mode is WriteMode.INSERT
             order = [F.asc(name) if inserting else F.desc(name) for name in self._ranking]
             outcome = Outcome.DUPLICATE_KEY if inserting else Outcome.SUPERSEDED
-            rows = _decide_all_but_first(rows, self._load, order, outcome)
+            rows = decide_all_but_first(rows, self._load, order, outcome)
         for column in self._unique_columns:
-            rows = self._check_unique(rows, column)
+            load = measure_keys(self._checked.where(F.isnotnull(column)), [column])
+            rows = check_unique(rows, column, self._stored, self._spec.key, load)
         return rows
 
     def _look_up(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -197,18 +203,13 @@ class Screening:
             return NO_REPEATS
         return measure_keys(self._checked, self._spec.key)
 
-    def _check_unique(self, rows: DataFrame, column: str) -> DataFrame:
-        """A value stays with the stored row that has it, or else goes to the lowest key."""
-        key = self._spec.key
-        has_value = F.isnotnull(column)
-        load = measure_keys(self._checked.where(has_value), [column])
-        holders = self._stored.where(has_value).select(column, F.struct(*key).alias("_holder"))
-        is_holder = all_of(F.col(name).eqNullSafe(F.col(f"_holder.{name}")) for name in key)
-        claims = lookup(rows.where(has_value), holders, [column], load=load)
-        claims = _decide(claims, F.isnotnull("_holder") & ~is_holder, Outcome.DUPLICATE_VALUE)
-        order = [F.asc(name) for name in key]
-        claims = _decide_all_but_first(claims.drop("_holder"), load, order, Outcome.DUPLICATE_VALUE)
-        return claims.unionByName(rows.where(~has_value))
+    def _check_foreign_keys(self, relatives: Relatives) -> DataFrame:
+        rows = self._checked
+        for column in filter(self._stores, self._spec.foreign_keys):
+            rows = check_parent(rows, column, relatives.parent_keys[column])
+        if self._mode is WriteMode.DELETE and relatives.child_links and not self._binding.misfit:
+            rows = check_children(rows, *self._spec.key, relatives.child_links)
+        return rows
 
     def _as_supplied(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._changes.as_supplied(), OUTCOME, BAD_COLUMN)
@@ -220,21 +221,3 @@ def count_outcomes(outcomes: DataFrame) -> Counts:
     attempted = sum(found.values())
     applied, superseded = found.pop(Outcome.APPLIED, 0), found.pop(Outcome.SUPERSEDED, 0)
     return Counts(attempted, applied, superseded, rejected=sum(found.values()))
-
-
-def _decide(rows: DataFrame, condition: Column, outcome: Outcome) -> DataFrame:
-    return rows.withColumn(OUTCOME, F.coalesce(OUTCOME, F.when(condition, outcome)))
-
-
-def _decide_all_but_first(
-    rows: DataFrame, load: KeyLoad, order: list[Column], outcome: Outcome
-) -> DataFrame:
-    marked = mark_first(rows, load, [F.isnotnull(OUTCOME), *order], "_first")
-    return _decide(marked, ~F.col("_first"), outcome).drop("_first")
-
-
-def _check_parent(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    keys = parent_keys.toDF(column).withColumn("_has_parent", F.lit(True))
-    is_orphan = F.isnotnull(column) & F.isnull("_has_parent")
-    found = lookup(rows, keys, [column])
-    return _decide(found, is_orphan, Outcome.PARENT_MISSING).drop("_has_parent")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import UnwritableResult
 from rowferry.operators.joins import join_by_key
-from rowferry.operators.screening import OUTCOME
+from rowferry.operators.rules import OUTCOME
 from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, TYPED_ROWS
 from rowferry.plans.workspace import Workspace
 from rowferry.sources.logs import read_log

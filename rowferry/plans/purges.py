@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.jobs.sync import move_rows
-from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, SOURCE_ENTRIES
+from rowferry.jobs.write import Target
+from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, SOURCE_ENTRIES, TYPED_KEYS
 from rowferry.plans.workspace import Workspace
 
 EXPIRY = date(2021, 1, 1)
@@ -28,6 +29,15 @@ def delete_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.store(sql, "DELETE", work.clone(DEST_ENTRIES, report=True))
 
 
+def delete_keys_without_strings(work: Workspace, typed_keys: Target) -> DataFrame:
+    """Deletes from `TYPED_KEYS` the key of each typed row that lists no strings."""
+    sql = f"""
+        SELECT {", ".join(TYPED_KEYS.key)} FROM typed_rows
+        WHERE string_array IS NULL OR size(string_array) = 0
+    """
+    return work.store(sql, "DELETE", typed_keys)
+
+
 def query_semi_anti_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes the entries whose owner is gone or closed. Adaptive execution splits a hot owner."""
     sql = """

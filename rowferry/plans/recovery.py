@@ -16,6 +16,7 @@ from rowferry.operators.history import validity_intervals
 from rowferry.plans.tables import DEST_ROWS, RETAINED_FROM, RETAINED_UNTIL, SOURCE_ROWS
 from rowferry.plans.workspace import Workspace, open_source
 from rowferry.sources.buckets import buckets_for
+from rowferry.sources.database import Database
 
 # The last full hour before a repricing job damaged the amounts.
 LAST_GOOD_TIME = "2022-01-01T12:00:00Z"
@@ -26,6 +27,12 @@ def read_as_of(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME) ->
     return open_source(spark, data_dir).read("source_rows", at)
 
 
+def read_now_and_then(database: Database, table: str, at: str = LAST_GOOD_TIME) -> DataFrame:
+    """A table's ``latest`` rows and those ``as_of`` a past time, told apart by ``read_kind``."""
+    latest = database.read(table).select(F.lit("latest").alias("read_kind"), "*")
+    return latest.union(database.read(table, at).select(F.lit("as_of"), "*"))
+
+
 def point_in_time_recovery(
     spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from rowferry.model import Outcome, TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, bind
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.joins import lookup
-from rowferry.operators.screening import OUTCOME
+from rowferry.operators.rules import OUTCOME
 from rowferry.plans.tables import (
     DEST_ENTRIES,
     DEST_ROWS,
@@ -179,6 +179,14 @@ def reject_missing_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.fillna({"reason": Outcome.PARENT_MISSING})
 
 
+def reject_parent_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes the closed owners under a foreign key, and returns those that still have entries."""
+    work = Workspace(spark, data_dir)
+    work.clone(replace(SOURCE_ENTRIES, foreign_keys={"owner_id": "owners"}))
+    sql = "SELECT owner_id FROM owners WHERE closed_on IS NOT NULL"
+    return _reasons(work.run(sql, "DELETE", work.clone(OWNERS)))
+
+
 def reject_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies owners to a table of unique contacts, and returns who lost a contact to whom."""
     work = Workspace(spark, data_dir)

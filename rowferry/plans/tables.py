@@ -60,6 +60,25 @@ TYPED_ROWS = TableSpec(
     json=("json_col", "json_array"),
 )
 
+# A table whose key has one column of each type that a key may have.
+TYPED_KEYS = TableSpec(
+    "typed_keys",
+    """boolean_col BOOLEAN, int64_col BIGINT, numeric_col DECIMAL(38,9), float64_col DOUBLE,
+    string_col STRING, bytes_col BINARY, timestamp_col TIMESTAMP, date_col DATE, null_col BOOLEAN,
+    typed_id BIGINT""",
+    key=(
+        "boolean_col",
+        "int64_col",
+        "numeric_col",
+        "float64_col",
+        "string_col",
+        "bytes_col",
+        "timestamp_col",
+        "date_col",
+        "null_col",
+    ),
+)
+
 STAGED_ROWS = TableSpec(
     "staged_rows",
     """stage_id BIGINT NOT NULL, row_key BIGINT, row_value STRING, amount_text STRING,

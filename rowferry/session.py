@@ -20,6 +20,13 @@ _SETTINGS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Unlike Spark's default encoding this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams that remember every version keep them on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job runs many small plans; Spark's default of 100 classes would have it compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes plans for wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -92,16 +92,34 @@ class Database(ABC):
         return f"{scratch_root(self.spark)}/jobs/{database}/{table}/{check_label(job_id)}"
 
     def read_before(self, table: str, job_id: str) -> DataFrame:
-        """At least the key and unique columns of a table, as they were before the job wrote.
+        """At least the columns of a table that rules compare, as they were before the job wrote.
 
         A table that changes in place cannot be asked again later, so these columns are saved.
         """
         spec = self.spec(table)
-        rows = self.read(table).select(*dict.fromkeys([*spec.key, *spec.unique]))
+        compared = dict.fromkeys([*spec.key, *spec.unique, *spec.foreign_keys])
+        rows = self.read(table).select(*compared)
         folder = OutputFolder(self.spark, f"{self.job_folder(table, job_id)}/before")
         saved = folder.write_once(job_id, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(saved.path)
 
+    def parent_keys(self, table: str, job_id: str) -> dict[str, DataFrame]:
+        """For each foreign key column of a table, the keys that a job may store in it."""
+        return {
+            column: self.read_before(parent, job_id).select(*self.spec(parent).key)
+            for column, parent in self.spec(table).foreign_keys.items()
+        }
+
+    def child_links(self, table: str, job_id: str) -> list[DataFrame]:
+        """The foreign key columns, of all other tables, that hold keys of this one."""
+        specs = map(self.find_spec, sorted({*self._specs, *self._undeclared_tables()}))
+        return [
+            self.read_before(child.name, job_id).select(column)
+            for child in filter(None, specs)
+            for column, parent in child.foreign_keys.items()
+            if parent == table != child.name
+        ]
+
     @abstractmethod
     def apply(self, table: str, steps: Sequence[NetChanges], job_id: str) -> DataFrame | None:
         """Merges net changes into a table. Doing so again for the same job changes nothing.

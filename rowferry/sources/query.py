@@ -35,15 +35,16 @@ class SourceQuery:
         Spark works this out, through joins and aggregations, once it knows each table to be
         distinct by its key. The plan that tells it so is never run.
         """
-        selected = [name.lower() for name in self.rows.columns]
-        if any(selected.count(name.lower()) != 1 for name in columns):
+        wanted = sorted(name.lower() for name in columns)
+        selected = [name for name in self.rows.columns if name.lower() in wanted]
+        if sorted(name.lower() for name in selected) != wanted:
             return False
         specs = {name: self._source.find_spec(name) for name in self._tables}
         keyed = {
             name: rows.dropDuplicates(list(specs[name].key)) if specs[name] else rows
             for name, rows in self._tables.items()
         }
-        return is_distinct(self._run_over(keyed).select(*columns))
+        return is_distinct(self._run_over(keyed).select(*selected))
 
     def _run_over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         if not tables:

@@ -1,7 +1,7 @@
 """Watching a change feed: how late it runs, and an audit line for every version.
 
 A repeat may come arbitrarily late, so both streams remember the key and commit time of every
-version, and nothing else, in Spark's state store. On a cluster, use the RocksDB state store.
+version, and nothing else, in Spark's state store. `build_session` keeps that store in RocksDB.
 """
 
 from __future__ import annotations

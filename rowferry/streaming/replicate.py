@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,10 @@ from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
 from rowferry.operators.joins import match_stored
 from rowferry.operators.merge import NetChanges
 from rowferry.operators.skew import pick_per_key
+from rowferry.scratch import materialize
 from rowferry.session import run_together
 from rowferry.sources.parquet import ParquetDatabase
-from rowferry.streaming.batches import Schedule, cached
+from rowferry.streaming.batches import Schedule
 
 
 def replicate(
@@ -37,17 +38,17 @@ def replicate(
             database.read_before(tombstones.name, job_id)
         )
         newest = match_stored(ChangeFeed(batch, feed.spec).newest(), seen, spec, "left")
-        with cached(newest.where(F.isnull("_seen") | (F.col(COMMIT) > F.col("_seen")))) as fresh:
-            touched = NetChanges(fresh.select(*key), WriteMode.DELETE)
-            live = fresh.where(~F.col(DELETED)).select(*feed.columns)
-            dead = fresh.where(DELETED).select(*key, F.col(COMMIT).alias("deleted_at"))
+        fresh = materialize(newest.where(F.isnull("_seen") | (F.col(COMMIT) > F.col("_seen"))))
+        touched = NetChanges(fresh.select(*key), WriteMode.DELETE)
+        live = fresh.where(~F.col(DELETED)).select(*feed.columns)
+        dead = fresh.where(DELETED).select(*key, F.col(COMMIT).alias("deleted_at"))
 
-            def swap_in(name: str, rows: DataFrame) -> None:
-                database.apply(name, [touched, NetChanges(rows, WriteMode.INSERT)], job_id)
+        def swap_in(name: str, rows: DataFrame) -> None:
+            database.apply(name, [touched, NetChanges(rows, WriteMode.INSERT)], job_id)
 
-            run_together(
-                database.spark, lambda: swap_in(table, live), lambda: swap_in(tombstones.name, dead)
-            )
+        run_together(
+            database.spark, lambda: swap_in(table, live), lambda: swap_in(tombstones.name, dead)
+        )
 
     return schedule.start(feed.rows.select(COMMIT, DELETED, *feed.columns), write)
 
@@ -83,30 +84,21 @@ def maintain_totals(
     database.ensure_table(counted)
     database.ensure_table(totals)
 
-    def contribution(row: Column, sign: int) -> Column:
-        high, low = split_amount(F.zeroifnull(row[amount]))
-        return F.struct(
-            row[group].alias(group),
-            F.when(row["is_live"], sign).cast("bigint").alias("live_rows"),
-            (high * sign).alias("total_high"),
-            (low * sign).alias("total_low"),
-        )
-
     def write(batch: DataFrame, job_id: str) -> None:
         state = ["counted_at", "is_live", group, amount]
         before = database.read_before(counted.name, job_id)
         earlier = before.select(*key, F.struct(*state).alias("_old"))
         newest = match_stored(pick_per_key(batch, key, state), earlier, counted, "left")
-        with cached(newest.where("_old IS NULL OR counted_at > _old.counted_at")) as fresh:
-            both = F.array(contribution(F.struct(*state), 1), contribution(F.col("_old"), -1))
-            steps = fresh.select(F.inline(both)).where(F.isnotnull("live_rows"))
-            summary = _add_up(database.read_before(table, job_id), steps, group)
-            remembered = NetChanges(fresh.select(*counted.columns), WriteMode.REPLACE)
-            run_together(
-                database.spark,
-                lambda: database.write_snapshot(table, summary, job_id),
-                lambda: database.apply(counted.name, [remembered], job_id),
-            )
+        fresh = materialize(newest.where("_old IS NULL OR counted_at > _old.counted_at"))
+        added = _contributions(fresh, group, amount, sign=1)
+        taken_back = _contributions(fresh.select("_old.*"), group, amount, sign=-1)
+        summary = _add_up(database.read_before(table, job_id), added.union(taken_back), group)
+        remembered = NetChanges(fresh.select(*counted.columns), WriteMode.REPLACE)
+        run_together(
+            database.spark,
+            lambda: database.write_snapshot(table, summary, job_id),
+            lambda: database.apply(counted.name, [remembered], job_id),
+        )
 
     versions = feed.rows.select(
         *key, group, amount, F.col(COMMIT).alias("counted_at"), (~F.col(DELETED)).alias("is_live")
@@ -114,6 +106,16 @@ def maintain_totals(
     return schedule.start(versions, write)
 
 
+def _contributions(rows: DataFrame, group: str, amount: str, sign: int) -> DataFrame:
+    high, low = split_amount(F.zeroifnull(amount))
+    return rows.where("is_live").select(
+        group,
+        F.lit(sign).cast("bigint").alias("live_rows"),
+        (high * sign).alias("total_high"),
+        (low * sign).alias("total_low"),
+    )
+
+
 def _add_up(totals: DataFrame, steps: DataFrame, group: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("live_rows", "total_high", "total_low")]
     return (

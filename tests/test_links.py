@@ -13,7 +13,12 @@ from rowferry.jobs.hierarchy import copy_parents_first, repoint, with_descendant
 from rowferry.operators.links import follow_chains, reachable
 from tests.support import bag, frame, rows_of
 
-NODES = TableSpec("nodes", "id BIGINT NOT NULL, up BIGINT, label VARCHAR(4)", ("id",))
+NODES = TableSpec(
+    "nodes",
+    "id BIGINT NOT NULL, up BIGINT, label VARCHAR(4)",
+    key=("id",),
+    foreign_keys={"up": "nodes"},
+)
 LEAVES = TableSpec("leaves", "n BIGINT NOT NULL, id BIGINT", ("n",))
 FAMILY = Family("nodes", "id", ("leaves",))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -65,6 +66,23 @@ def test_looking_back_spreads_a_hot_key(skewed):
     assert looked.where("previous <=> if(k = 0 AND id > 0, id - 3, NULL)").count() == SIZE
 
 
+def test_hot_keys_are_dealt_out_alike_when_lost_tasks_run_again(spark, skewed):
+    stored = spark.range(1, 100).selectExpr("id AS k")
+    outcomes = Screening(stored, ChangeSet(skewed.select("k"), "INSERT"), WIDE).outcomes
+    unharmed = Counter(outcomes.collect())
+
+    # What an executor's loss does: every shuffle forgets the output of one of its tasks.
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if len(outputs := shuffle.mapStatuses()) and outputs[0]:
+            shuffle.removeMapOutput(0, outputs[0].location())
+
+    assert Counter(outcomes.collect()) == unharmed
+    assert (unharmed.total(), unharmed[0, "APPLIED", None]) == (SIZE, 1)
+
+
 def test_copying_a_keyed_table_shuffles_nothing(database, make_table):
     make_table(WIDE, [(1, "a", "b")])
     copy = make_table(WIDE.renamed("copy"))

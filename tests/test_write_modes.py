@@ -170,6 +170,19 @@ def test_orphan_fails_alone_and_claims_no_key(spark, make_table):
     )
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_parent_with_a_child_cannot_be_deleted(spark, make_table):
+    parents = make_table(TableSpec("parents", "id INT", ("id",)), [(1,), (2,), (None,)])
+    make_table(
+        TableSpec("kids", "id BIGINT, parent BIGINT", ("id",), foreign_keys={"parent": "parents"}),
+        [(1, 1), (2, 1), (3, None)],
+    )
+    keys = frame(spark, "id INT", [(1,), (1,), (2,), (3,), (None,)])
+    run = write_changes(parents, ChangeSet(keys, "DELETE"))
+    assert rows_of(parents.read()) == bag(1)
+    assert rows_of(run.rejected.select("id", "_outcome")) == bag(*[(1, "CHILD_EXISTS")] * 2)
+
+
 def test_untyped_nulls_fit_any_column(spark, make_table):
     spec = TableSpec("typed", "k BIGINT, n BIGINT, tags ARRAY<BIGINT>, more ARRAY<DATE>", ("k",))
     table = make_table(spec, [(0, 1, [1], [])])
