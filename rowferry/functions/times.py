@@ -140,5 +140,5 @@ class Ticks:
         return F.greatest(self.floor(just_before(commit)) + 1, F.lit(0))
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        """One row per tick, in the column ``tick``."""
-        return spark.range(0, self.count, numPartitions=1).toDF("tick")
+        """One row per tick, in the column ``_tick``."""
+        return spark.range(0, self.count, numPartitions=1).toDF("_tick")

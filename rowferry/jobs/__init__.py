@@ -1 +1,5 @@
-"""Jobs: operators put to work on databases, with their reports and failure logs."""
+"""Jobs: operators put to work on databases, with their reports and failure logs.
+
+Where a job returns a table's values with columns of its own, the names of those start with an
+underscore, which no table's column does.
+"""

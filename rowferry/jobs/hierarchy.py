@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.errors import JobError
 from rowferry.jobs.write import Target, write_changes
 from rowferry.model import Outcome, WriteMode
 from rowferry.operators.changes import ChangeSet
@@ -79,6 +80,8 @@ def repoint(target: Target, accounts: DataFrame, id_column: str, merged_column:
     or circular.
     """
     key = target.spec.key
+    if id_column in key:
+        raise JobError(f"An update cannot change {id_column}, which is part of the key")
     ending = F.when(F.isnull(merged_column), _TOP)
     chains = follow_chains(accounts, id_column, merged_column, ending)
     merges = chains.where("NOT distance <=> 0").select(id_column, "end_id", "ending")

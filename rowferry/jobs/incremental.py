@@ -33,19 +33,19 @@ def catch_up(
     record that the run has finished, so a restart can neither skip nor repeat a run. Only the
     versions after the last finished cutoff are read, once for all open runs.
 
-    Returns the changes that these runs applied, each with its ``cutoff`` and ``write_mode``.
+    Returns the changes that these runs applied, each with its ``_cutoff`` and ``_write_mode``.
     """
     spec = destination.spec(table)
     if done := last_cutoff(destination, table):
         feed = feed.where(F.col(COMMIT) > instant(done))
-    changes = materialize(net_changes_by_tick(feed, cutoffs, destination.read(table)), "tick")
+    changes = materialize(net_changes_by_tick(feed, cutoffs, destination.read(table)), "_tick")
     is_delete = F.col(DELETED)
 
     for tick in range(cutoffs.count):
         cutoff = cutoffs.at(tick)
         if done and cutoff <= done:
             continue
-        due = changes.where(F.col("tick") == tick)
+        due = changes.where(F.col("_tick") == tick)
         steps = [
             NetChanges(due.where(is_delete).select(*spec.key), WriteMode.DELETE),
             NetChanges(due.where(~is_delete).select(*feed.columns), WriteMode.INSERT_OR_UPDATE),
@@ -55,8 +55,8 @@ def catch_up(
     mode = F.when(is_delete, WriteMode.DELETE).otherwise(WriteMode.INSERT_OR_UPDATE)
     values = [name for name in feed.columns if name not in spec.key]
     return changes.select(
-        cutoffs.time_of(F.col("tick")).alias("cutoff"),
+        cutoffs.time_of(F.col("_tick")).alias("_cutoff"),
         *spec.key,
-        mode.alias("write_mode"),
+        mode.alias("_write_mode"),
         *[F.when(~is_delete, F.col(name)).alias(name) for name in values],
     )

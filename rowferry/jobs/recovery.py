@@ -26,12 +26,12 @@ def undelete(
     """Inserts the rows deleted from ``start`` until before ``end`` again, as they last were.
 
     A key that has come back since keeps its present row. Returns every image with its
-    ``deleted_at`` and the ``outcome`` of its insert.
+    ``_deleted_at`` and the ``_outcome`` of its insert.
     """
     images = deleted_rows(feed, start, end)
-    changes = ChangeSet(images, WriteMode.INSERT, order_by=("deleted_at",), unique_by=feed.key)
+    changes = ChangeSet(images, WriteMode.INSERT, order_by=("_deleted_at",), unique_by=feed.key)
     outcomes = write_changes(target, changes).outcomes
-    return outcomes.select(*images.columns, F.col(OUTCOME).alias("outcome"))
+    return outcomes.select(*images.columns, OUTCOME)
 
 
 def undo_writes(feed: ChangeFeed, target: Target, is_faulty: Column) -> DataFrame:
@@ -40,7 +40,7 @@ def undo_writes(feed: ChangeFeed, target: Target, is_faulty: Column) -> DataFram
     Returns the plan that was carried out; see `plan_undo`.
     """
     plan = materialize(plan_undo(feed, is_faulty, target.read()))
-    images = plan.where("outcome = 'reverted'").select("before.*")
+    images = plan.where("_outcome = 'reverted'").select("_before.*")
     write_changes(target, ChangeSet(images, WriteMode.UPDATE, unique_by=feed.key))
     return plan
 
@@ -51,7 +51,7 @@ def serve_restores(
     """Answers requests that each ask for one key at their own time, given as RFC 3339 text.
 
     ``requests`` holds the target's key, which identifies a request, and the feed's key. Each gets
-    an ``outcome``: ``malformed``, ``outside_window``, ``not_found``, ``deleted`` or ``restored``.
+    an ``_outcome``: ``malformed``, ``outside_window``, ``not_found``, ``deleted`` or ``restored``.
     Restored rows are inserted into the target. All are returned, in the target's columns.
     """
     history, spec = feed.spec.history, target.spec
@@ -68,14 +68,14 @@ def serve_restores(
     outcome = (
         F.when(F.col("_malformed"), "malformed")
         .when(F.isnull("_read_at"), "outside_window")
-        .when(F.isnull("version"), "not_found")
-        .when(F.col("version")[DELETED], "deleted")
+        .when(F.isnull("_version"), "not_found")
+        .when(F.col("_version")[DELETED], "deleted")
         .otherwise("restored")
     )
-    row = F.when(~F.col("version")[DELETED], F.col("version"))
+    row = F.when(~F.col("_version")[DELETED], F.col("_version"))
     values = {name: row[name] for name in feed.values} | {history.commit_column: row[COMMIT]}
-    found = versions_at(feed, parsed, "_read_at").withColumns({"outcome": outcome, **values})
-    answers = materialize(found.select(*spec.columns, "outcome"))
-    restored = answers.where("outcome = 'restored'").drop("outcome")
+    found = versions_at(feed, parsed, "_read_at").withColumns({OUTCOME: outcome, **values})
+    answers = materialize(found.select(*spec.columns, OUTCOME))
+    restored = answers.where("_outcome = 'restored'").drop(OUTCOME)
     write_changes(target, ChangeSet(restored, WriteMode.INSERT, unique_by=spec.key))
     return answers

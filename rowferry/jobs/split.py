@@ -21,9 +21,9 @@ _SHARD = "_shard"
 
 
 def extract_ranges(rows: DataFrame, ranges: KeyRanges, folder: str) -> DataFrame:
-    """Writes every range to its own ``range_no=N`` folder in one scan, and reads them back."""
-    labelled = rows.withColumn("range_no", ranges.number())
-    writer = labelled.hint("rebalance", "range_no").write.partitionBy("range_no")
+    """Writes every range to its own ``_range_no=N`` folder in one scan, and reads them back."""
+    labelled = rows.withColumn("_range_no", ranges.number())
+    writer = labelled.hint("rebalance", "_range_no").write.partitionBy("_range_no")
     written = OutputFolder(rows.sparkSession, folder).write_once(new_label(), writer.parquet)
     return rows.sparkSession.read.schema(labelled.schema).parquet(written.path)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.errors import JobError
 from rowferry.functions.lines import integer_key_of
 from rowferry.jobs.write import Target, write_changes
 from rowferry.model import TableSpec, WriteMode
@@ -25,7 +26,7 @@ def mirror(
     """Makes a table equal to the wanted rows, which hold each key once, in a single write.
 
     Rows that are missing or differ are written in ``mode``, extra keys are deleted, and equal rows
-    cause no change. Returns each changed key with its wanted values and its ``action``:
+    cause no change. Returns each changed key with its wanted values and its ``_action``:
     ``inserted``, ``updated`` or ``deleted``.
     """
     spec, stored = target.spec, target.read()
@@ -49,13 +50,13 @@ def retry_failures(
     longer has is deleted. Lines that name no key are added to the log at ``quarantine``.
     ``logged_table`` and ``logged_key`` are the names used in the lines, if not the target's.
 
-    Returns each key with its number of ``failure_lines`` and its ``action``: ``inserted``,
+    Returns each key with its number of ``_failure_lines`` and its ``_action``: ``inserted``,
     ``updated``, ``deleted`` or ``none``.
     """
     spec, stored = target.spec, target.read()
     (key,) = spec.key
     named = integer_key_of(F.col("line"), logged_table or spec.name, logged_key or key)
-    keys = failure_lines.groupBy(named.alias(key)).agg(F.count("*").alias("failure_lines"))
+    keys = failure_lines.groupBy(named.alias(key)).agg(F.count("*").alias("_failure_lines"))
 
     values = shared_values(source, stored, spec)
     sources = source.select(key, F.struct(*values).alias("_source"))
@@ -63,21 +64,21 @@ def retry_failures(
     pairs = join_by_key(pairs, stored.select(key, F.lit(True).alias("_dest")), spec, "left")
     actions, _ = run_together(
         source.sparkSession,
-        lambda: materialize(_actions(pairs, spec, values, "failure_lines")),
+        lambda: materialize(_actions(pairs, spec, values, "_failure_lines")),
         lambda: append_log(failure_lines.where(named.isNull()), quarantine, new_label()),
     )
-    _take_actions(actions.drop("failure_lines"), target, WriteMode.INSERT_OR_UPDATE)
-    return actions.select(key, "failure_lines", "action")
+    _take_actions(actions.drop("_failure_lines"), target, WriteMode.INSERT_OR_UPDATE)
+    return actions.select(key, "_failure_lines", "_action")
 
 
 def merge_three_way(base: DataFrame, source: DataFrame, target: Target) -> DataFrame:
     """Updates a table with the source's edits since ``base``, keeping the table's own edits.
 
-    Returns the merged values of every key on both sides, with the columns in ``conflicts``.
+    Returns the merged values of every key on both sides, with the columns in ``_conflicts``.
     """
     spec = target.spec
     merged = materialize(merge_edits(base, source, target.read(), spec))
-    edits = merged.where("_changes_dest").drop("_changes_dest", "conflicts")
+    edits = merged.where("_changes_dest").drop("_changes_dest", "_conflicts")
     write_changes(target, ChangeSet(edits, WriteMode.UPDATE, unique_by=spec.key))
     return merged.drop("_changes_dest")
 
@@ -89,6 +90,8 @@ def move_rows(source: Target, archive: Target, condition: Column, job_id: str) -
     values, so a stop at any point loses nothing. Run the job again with the same id to finish it.
     """
     spec = source.spec
+    if lacking := set(spec.columns) - set(archive.spec.columns):
+        raise JobError(f"The archive has no column {', '.join(sorted(lacking))}")
     selected = source.read().where(condition)
     copies = ChangeSet(selected, WriteMode.INSERT, unique_by=spec.key)
     write_changes(archive, copies, job_id=f"{job_id}.archive")
@@ -101,15 +104,15 @@ def move_rows(source: Target, archive: Target, condition: Column, job_id: str) -
 def _actions(pairs: DataFrame, spec: TableSpec, values: Sequence[str], *kept: str) -> DataFrame:
     in_source, in_dest = F.isnotnull("_source"), F.isnotnull("_dest")
     action = F.when(in_source & in_dest, "updated").when(in_source, "inserted")
-    action = action.when(in_dest, "deleted").otherwise("none").alias("action")
+    action = action.when(in_dest, "deleted").otherwise("none").alias("_action")
     return pairs.select(*spec.key, *[f"_source.{name}" for name in values], action, *kept)
 
 
 def _take_actions(actions: DataFrame, target: Target, mode: WriteMode) -> None:
     key = target.spec.key
-    is_written = F.col("action").isin("inserted", "updated")
+    is_written = F.col("_action").isin("inserted", "updated")
     write_changes(
         target,
         ChangeSet(actions.where(~is_written).select(*key), WriteMode.DELETE, unique_by=key),
-        ChangeSet(actions.where(is_written).drop("action"), mode, unique_by=key),
+        ChangeSet(actions.where(is_written).drop("_action"), mode, unique_by=key),
     )

@@ -27,23 +27,23 @@ def state_timeline(feed: ChangeFeed, ticks: Ticks, amount: str) -> DataFrame:
     One pass over the feed gives every tick: each key adds what it changed since its previous
     tick, and the ticks keep a running total.
     """
-    tick = ticks.first_to_see(F.col(COMMIT)).alias("tick")
+    tick = ticks.first_to_see(F.col(COMMIT)).alias("_tick")
     versions = feed.until(ticks.at(ticks.count - 1)).rows.select("*", tick)
-    states = pick_per_key(versions, [*feed.key, "tick"], [COMMIT, DELETED, amount])
+    states = pick_per_key(versions, [*feed.key, "_tick"], [COMMIT, DELETED, amount])
 
     is_live = ~F.col(DELETED)
     high, low = split_amount(F.coalesce(F.when(is_live, F.col(amount)), F.lit(0)))
     figures = {"_rows": is_live.cast("bigint"), "_high": high, "_low": low}
-    by_key = Window.partitionBy(*feed.key).orderBy("tick")
+    by_key = Window.partitionBy(*feed.key).orderBy("_tick")
     steps = (
         states.withColumns(figures)
         .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(by_key) for name in figures})
-        .groupBy("tick")
+        .groupBy("_tick")
         .agg(*[F.sum(name).alias(name) for name in figures])
     )
-    total = {name: F.zeroifnull(F.sum(name).over(Window.orderBy("tick"))) for name in figures}
+    total = {name: F.zeroifnull(F.sum(name).over(Window.orderBy("_tick"))) for name in figures}
     return _on_every_tick(steps, ticks).select(
-        ticks.time_of(F.col("tick")).alias("read_ts"),
+        ticks.time_of(F.col("_tick")).alias("read_ts"),
         total["_rows"].alias("live_rows"),
         join_amount(total["_high"], total["_low"]).alias("total_amount"),
     )
@@ -55,20 +55,21 @@ def write_bursts(feed: ChangeFeed, periods: Ticks, factor: int = 10) -> DataFram
     ``read_ts`` is the last time at which a read sees nothing of the burst.
     """
     watched = feed.during(periods.first, periods.at(periods.count))
-    versions = watched.select().distinct().withColumn("tick", periods.floor(F.col(COMMIT)))
+    versions = watched.select().distinct().withColumn("_tick", periods.floor(F.col(COMMIT)))
     heavy = (
-        versions.groupBy("tick")
+        versions.groupBy("_tick")
         .count()
         .withColumn("_total", F.sum("count").over(Window.partitionBy()))
         .where(F.col("count") * periods.count > F.col("_total") * factor)
-        .select("tick", (F.col("tick") - F.row_number().over(Window.orderBy("tick"))).alias("_run"))
+        .withColumn("_run", F.col("_tick") - F.row_number().over(Window.orderBy("_tick")))
+        .select("_tick", "_run")
     )
     return (
-        versions.join(F.broadcast(heavy), "tick")
+        versions.join(F.broadcast(heavy), "_tick")
         .groupBy("_run")
         .agg(
-            periods.time_of(F.min("tick")).alias("burst_start"),
-            periods.time_of(F.max("tick") + 1).alias("burst_end"),
+            periods.time_of(F.min("_tick")).alias("burst_start"),
+            periods.time_of(F.max("_tick") + 1).alias("burst_end"),
             F.count("*").alias("versions"),
             F.count_if(DELETED).alias("deletes"),
             F.count_distinct(F.struct(*feed.key)).alias("keys_touched"),
@@ -93,11 +94,11 @@ def changed_since(feed: ChangeFeed, ticks: Ticks, **columns: str) -> DataFrame:
         ]
     )
     estimates = (
-        sketches.withColumn("tick", F.explode(F.sequence(F.lit(0), "_period")))
-        .groupBy("tick")
+        sketches.withColumn("_tick", F.explode(F.sequence(F.lit(0), "_period")))
+        .groupBy("_tick")
         .agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns])
     )
-    read_ts = ticks.time_of(F.col("tick")).alias("read_ts")
+    read_ts = ticks.time_of(F.col("_tick")).alias("read_ts")
     return _on_every_tick(estimates, ticks).fillna(0).select(read_ts, *columns)
 
 
@@ -110,15 +111,15 @@ def forecast_load(feed: ChangeFeed, day: str | datetime, training_days: int) ->
     days = training_days + 1
     hours = Ticks(as_instant(day) - training_days * DAY, HOUR, days * _HOURS_PER_DAY)
     versions = feed.during(hours.first, hours.at(hours.count)).select().distinct()
-    loads = versions.groupBy(hours.floor(F.col(COMMIT)).alias("tick")).count()
-    is_training = F.col("tick") < training_days * _HOURS_PER_DAY
+    loads = versions.groupBy(hours.floor(F.col(COMMIT)).alias("_tick")).count()
+    is_training = F.col("_tick") < training_days * _HOURS_PER_DAY
     return (
         _on_every_tick(loads, hours)
         .fillna(0)
-        .groupBy((F.col("tick") % _HOURS_PER_DAY).alias("_hour"))
+        .groupBy((F.col("_tick") % _HOURS_PER_DAY).alias("_hour"))
         .agg(
-            hours.time_of(F.max("tick")).alias("hour_start"),
-            F.max_by("count", "tick").alias("actual_load"),
+            hours.time_of(F.max("_tick")).alias("hour_start"),
+            F.max_by("count", "_tick").alias("actual_load"),
             F.median(F.when(is_training, F.col("count"))).alias("predicted_load"),
         )
         .drop("_hour")
@@ -126,4 +127,4 @@ def forecast_load(feed: ChangeFeed, day: str | datetime, training_days: int) ->
 
 
 def _on_every_tick(per_tick: DataFrame, ticks: Ticks) -> DataFrame:
-    return ticks.frame(per_tick.sparkSession).join(F.broadcast(per_tick), "tick", "left")
+    return ticks.frame(per_tick.sparkSession).join(F.broadcast(per_tick), "_tick", "left")

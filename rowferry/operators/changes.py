@@ -112,7 +112,9 @@ class ChangeSet:
 
 
 def _check_column(field: StructField, position: int) -> None:
-    if not field.name or "__autoGeneratedAlias" in field.metadata:
+    # Spark names an expression after its text and marks it so; the mark can outlive a renaming.
+    is_made_up = "__autoGeneratedAlias" in field.metadata and not field.name.isidentifier()
+    if is_made_up or not field.name:
         raise UnwritableResult(f"Anonymous column at position: {position}")
     if isinstance(field.dataType, ArrayType):
         _require_scalar(field.dataType.elementType, "array column value", position)

@@ -124,7 +124,7 @@ def merge_edits(base: DataFrame, source: DataFrame, dest: DataFrame, spec: Table
     """Merges, column by column, what both sides have changed since a common base.
 
     The result has one row per key on both sides. A column that both changed differently, or that
-    differs without a base row, keeps the destination's value and is listed in ``conflicts``.
+    differs without a base row, keeps the destination's value and is listed in ``_conflicts``.
     ``_changes_dest`` says whether the merged row differs from the destination's.
     """
     columns = shared_values(source, dest, spec)
@@ -140,7 +140,7 @@ def merge_edits(base: DataFrame, source: DataFrame, dest: DataFrame, spec: Table
     return join_by_key(pair_rows(source, dest, spec, "inner"), bases, spec, "left").select(
         *spec.key,
         *merged,
-        true_labels(conflicts).alias("conflicts"),
+        true_labels(conflicts).alias("_conflicts"),
         (F.struct(*merged) != F.col("_dest")).alias("_changes_dest"),
     )
 

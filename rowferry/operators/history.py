@@ -27,9 +27,9 @@ def validity_intervals(feed: ChangeFeed) -> DataFrame:
 
 
 def versions_at(feed: ChangeFeed, requests: DataFrame, time_column: str) -> DataFrame:
-    """Adds to each request the ``version`` of its key that was current at its own time.
+    """Adds to each request the ``_version`` of its key that was current at its own time.
 
-    ``version`` is a struct of `COMMIT`, `DELETED` and the feed's values. It is null if the key had
+    ``_version`` is a struct of `COMMIT`, `DELETED` and the feed's values. It is null if the key had
     no version by then, or the time is null. Requests and versions are merged into one sequence, so
     the work grows with their sum even where one key has many of both.
     """
@@ -44,26 +44,26 @@ def versions_at(feed: ChangeFeed, requests: DataFrame, time_column: str) -> Data
         feed.spec,
         position=2 * F.unix_micros(COMMIT) + is_question.cast("int"),
         value=F.when(~is_question, F.struct(COMMIT, DELETED, *feed.values)),
-        name="version",
+        name="_version",
     )
     asked_at = F.col(COMMIT).alias(time_column)
-    answers = merged.where(is_question).select(*feed.key, asked_at, "version")
+    answers = merged.where(is_question).select(*feed.key, asked_at, "_version")
     return lookup(requests, answers, [*feed.key, time_column])
 
 
 def deleted_rows(feed: ChangeFeed, start: str | datetime, end: str | datetime) -> DataFrame:
-    """The rows deleted in a period, each as it was before its last deletion, ``deleted_at``."""
+    """The rows deleted in a period, each as it was before its last deletion, ``_deleted_at``."""
     deletions = feed.during(start, end).rows.where(DELETED)
-    last = deletions.groupBy(*feed.key).agg(F.max(COMMIT).alias("deleted_at"))
+    last = deletions.groupBy(*feed.key).agg(F.max(COMMIT).alias("_deleted_at"))
     live = feed.rows.where(~F.col(DELETED)).select(COMMIT, *feed.columns)
     deleted_later = lookup(live, last, feed.key, "inner", feed.spec.not_null)
-    earlier = deleted_later.where(F.col(COMMIT) < F.col("deleted_at"))
-    images = pick_per_key(earlier, feed.key, [COMMIT, *feed.columns, "deleted_at"])
-    return images.select(*feed.columns, "deleted_at")
+    earlier = deleted_later.where(F.col(COMMIT) < F.col("_deleted_at"))
+    images = pick_per_key(earlier, feed.key, [COMMIT, *feed.columns, "_deleted_at"])
+    return images.select(*feed.columns, "_deleted_at")
 
 
 def plan_undo(feed: ChangeFeed, is_faulty: Column, stored: DataFrame) -> DataFrame:
-    """For each key with a faulty version: the row ``before`` the first one, and an ``outcome``.
+    """For each key with a faulty version: the row ``_before`` the first one, and an ``_outcome``.
 
     The outcome is ``no_image`` if there was no such row, ``conflict`` if anyone else has written
     the key since, in the feed or in the stored table, and otherwise ``reverted``.
@@ -78,34 +78,34 @@ def plan_undo(feed: ChangeFeed, is_faulty: Column, stored: DataFrame) -> DataFra
         lookup(versions, faults, feed.key, "inner", feed.spec.not_null)
         .groupBy(*feed.key)
         .agg(
-            F.max(F.when(commit < first, F.struct(commit, row)))["row"].alias("before"),
+            F.max(F.when(commit < first, F.struct(commit, row)))["row"].alias("_before"),
             F.bool_or((commit > first) & ~F.col("_faulty")).alias("_overwritten"),
             F.max(commit).alias("_last"),
         )
     )
     present = stored.select(*feed.key, feed.commit_of(stored).alias("_stored_commit"))
     moved_on = F.col("_overwritten") | ~F.col("_last").eqNullSafe(F.col("_stored_commit"))
-    outcome = F.when(F.isnull("before"), "no_image").when(moved_on, "conflict")
+    outcome = F.when(F.isnull("_before"), "no_image").when(moved_on, "conflict")
     return join_by_key(histories, present, feed.spec, "left").select(
-        *feed.key, "before", outcome.otherwise("reverted").alias("outcome")
+        *feed.key, "_before", outcome.otherwise("reverted").alias("_outcome")
     )
 
 
 def net_changes_by_tick(feed: ChangeFeed, ticks: Ticks, stored: DataFrame) -> DataFrame:
     """What takes a copy from one tick's state to the next, starting from the ``stored`` rows.
 
-    The result has at most one version per key and ``tick``. A deletion only appears if the copy
+    The result has at most one version per key and ``_tick``. A deletion only appears if the copy
     has the key by then. The feed should hold just the versions that ``stored`` has not seen.
     """
-    newest = feed.until(ticks.at(ticks.count - 1)).newest(tick=ticks.first_to_see(F.col(COMMIT)))
-    start = stored.select(*feed.key, F.lit(-1).alias("tick"), F.lit(False).alias(DELETED))
+    newest = feed.until(ticks.at(ticks.count - 1)).newest(_tick=ticks.first_to_see(F.col(COMMIT)))
+    start = stored.select(*feed.key, F.lit(-1).alias("_tick"), F.lit(False).alias(DELETED))
     # The window sees one row per tick, however many versions the key has.
-    was_absent = F.lag(DELETED, default=True).over(Window.partitionBy(*feed.key).orderBy("tick"))
+    was_absent = F.lag(DELETED, default=True).over(Window.partitionBy(*feed.key).orderBy("_tick"))
     return (
         newest.unionByName(start, allowMissingColumns=True)
         .withColumn("_no_effect", F.col(DELETED) & was_absent)
-        .where("tick >= 0 AND NOT _no_effect")
-        .select("tick", DELETED, *feed.columns)
+        .where("_tick >= 0 AND NOT _no_effect")
+        .select("_tick", DELETED, *feed.columns)
     )
 
 

@@ -18,25 +18,18 @@ class QueryOutline:
 
     Attributes:
         tables: the tables it reads, in lower case.
-        unnamed_constants: the names Spark will make up for constants selected without an alias.
+        unnamed_constants: the positions of the constants it selects without an alias, which Spark
+            names after their values. Those that follow a ``*`` are counted from the end.
     """
 
     tables: frozenset[str]
-    unnamed_constants: frozenset[str]
+    unnamed_constants: tuple[int, ...]
 
 
 def outline_query(spark: SparkSession, sql: str) -> QueryOutline:
     """Outlines a query with Spark's own parser, which refuses any other kind of statement."""
     plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-    return QueryOutline(
-        tables=frozenset(_tables(plan, defined=frozenset())),
-        unnamed_constants=frozenset(
-            name
-            for item in _select_list(plan)
-            if item.nodeName() == "UnresolvedAlias" and item.child().nodeName() == "Literal"
-            for name in (item.child().toString(), item.child().sql())
-        ),
-    )
+    return QueryOutline(frozenset(_tables(plan, frozenset())), tuple(_unnamed_constants(plan)))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -93,6 +86,17 @@ def _tables(plan: Any, defined: frozenset[str]) -> Iterator[str]:
         yield from _tables(child, defined)
 
 
+def _unnamed_constants(plan: Any) -> Iterator[int]:
+    items = _select_list(plan)
+    stars = [position for position, item in enumerate(items) if "Star" in item.nodeName()]
+    for position, item in enumerate(items):
+        if item.nodeName() == "UnresolvedAlias" and item.child().nodeName() == "Literal":
+            if not stars or position < stars[0]:
+                yield position
+            elif position > stars[-1]:
+                yield position - len(items)
+
+
 def _select_list(plan: Any) -> list[Any]:
     """The items of the outermost ``SELECT``; of the first one, in a set operation."""
     while plan.nodeName() not in ("Project", "Aggregate"):

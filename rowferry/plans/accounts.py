@@ -14,7 +14,7 @@ from rowferry.jobs.split import Shards, extract_ranges
 from rowferry.operators.links import reachable
 from rowferry.operators.ranges import KeyRanges
 from rowferry.plans.tables import OWNERS, SOURCE_ENTRIES, SOURCE_ROWS
-from rowferry.plans.workspace import Workspace
+from rowferry.plans.workspace import Workspace, plain_names
 
 ACCOUNTS = Family("owners", "owner_id", children=("source_rows", "source_entries"))
 _COPIED = {"source_rows": "rows_copied", "source_entries": "entries_copied"}
@@ -80,4 +80,4 @@ def partitioned_read(spark: SparkSession, data_dir: str, count: int = 16) -> Dat
     work = Workspace(spark, data_dir)
     entries = work.source.read("source_entries")
     ranges = KeyRanges.balance(entries, SOURCE_ENTRIES.key, count)
-    return extract_ranges(entries, ranges, f"{work.folder}/ranges")
+    return plain_names(extract_ranges(entries, ranges, f"{work.folder}/ranges"))

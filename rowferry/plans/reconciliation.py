@@ -16,7 +16,7 @@ from rowferry.operators.compare import (
 from rowferry.operators.history import staleness
 from rowferry.operators.run_logs import reconcile_logs
 from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS
-from rowferry.plans.workspace import Workspace, open_source
+from rowferry.plans.workspace import Workspace, open_source, plain_names
 from rowferry.sources.database import Database
 
 
@@ -59,7 +59,7 @@ def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes the copy match the source, and returns every key's action and stored row."""
     work = Workspace(spark, data_dir)
     copy = work.clone(DEST_ROWS, report=True)
-    actions = mirror(work.source.read("source_rows"), copy).select("row_key", "action")
+    actions = plain_names(mirror(work.source.read("source_rows"), copy)).select("row_key", "action")
     return actions.join(copy.read(), "row_key", "full").fillna({"action": "unchanged"})
 
 
@@ -82,7 +82,7 @@ def three_way_merge(
     work = Workspace(spark, data_dir)
     base = work.source.read("source_rows", copied_at)
     edited = work.source.read("source_rows").drop("commit_ts")
-    return merge_three_way(base, edited, work.clone(DEST_ROWS))
+    return plain_names(merge_three_way(base, edited, work.clone(DEST_ROWS)))
 
 
 def reconcile_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def retry_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
         logged_table="dest",
         logged_key="key",
     )
-    return retried.join(copy.read().select("row_key", "row_value"), "row_key", "left")
+    return plain_names(retried).join(copy.read().select("row_key", "row_value"), "row_key", "left")
 
 
 def _log(source: Database, kind: str) -> DataFrame:

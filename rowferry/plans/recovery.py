@@ -14,7 +14,7 @@ from rowferry.jobs.sync import mirror
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.history import validity_intervals
 from rowferry.plans.tables import DEST_ROWS, RETAINED_FROM, RETAINED_UNTIL, SOURCE_ROWS
-from rowferry.plans.workspace import Workspace, open_source
+from rowferry.plans.workspace import Workspace, open_source, plain_names
 from rowferry.sources.buckets import buckets_for
 from rowferry.sources.database import Database
 
@@ -82,7 +82,7 @@ def rollback_table(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME)
     work = Workspace(spark, data_dir)
     rows = work.clone(SOURCE_ROWS, report=True)
     changes = mirror(work.source.read("source_rows", at), rows, WriteMode.REPLACE)
-    mode = F.when(F.col("action") == "deleted", WriteMode.DELETE).otherwise(WriteMode.REPLACE)
+    mode = F.when(F.col("_action") == "deleted", WriteMode.DELETE).otherwise(WriteMode.REPLACE)
     return changes.select("row_key", mode.alias("write_mode"), *SOURCE_ROWS.value_columns)
 
 
@@ -94,7 +94,8 @@ def undelete_rows(
 ) -> DataFrame:
     """Brings back the rows lost in a mass delete, and returns each with its outcome."""
     work = Workspace(spark, data_dir)
-    return undelete(work.source.feed("source_rows"), work.clone(SOURCE_ROWS), start, end)
+    feed = work.source.feed("source_rows")
+    return plain_names(undelete(feed, work.clone(SOURCE_ROWS), start, end))
 
 
 def undo_tagged_job(spark: SparkSession, data_dir: str, tag: str = "reprice_job") -> DataFrame:
@@ -102,7 +103,7 @@ def undo_tagged_job(spark: SparkSession, data_dir: str, tag: str = "reprice_job"
     work = Workspace(spark, data_dir)
     rows = work.clone(SOURCE_ROWS, report=True)
     plan = undo_writes(work.source.feed("source_rows"), rows, F.col("txn_tag") == tag)
-    return plan.join(rows.read(), "row_key", "left").selectExpr(
+    return plain_names(plan).join(rows.read(), "row_key", "left").selectExpr(
         "row_key", "outcome", "before.amount AS amount_before", "amount AS amount_now"
     )
 
@@ -117,7 +118,7 @@ def restore_requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     work = Workspace(spark, data_dir)
     feed, requests = work.source.feed("source_rows"), work.source.read("restore_requests")
-    answers = serve_restores(feed, requests, "read_timestamp", work.empty(restored))
+    answers = plain_names(serve_restores(feed, requests, "read_timestamp", work.empty(restored)))
     return answers.select("request_id", "row_key", "outcome", "row_value", "amount", "commit_ts")
 
 
@@ -127,7 +128,7 @@ def incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = work.source.feed("source_rows")
     copy = work.empty(replace(SOURCE_ROWS.renamed("row_copy"), buckets=buckets_for(feed.rows)))
     midnights = Ticks.spanning(RETAINED_FROM, RETAINED_UNTIL, DAY)
-    return catch_up(feed, work.destination, copy.table, midnights)
+    return plain_names(catch_up(feed, work.destination, copy.table, midnights))
 
 
 def export_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

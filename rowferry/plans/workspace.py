@@ -19,6 +19,11 @@ def open_source(spark: SparkSession, data_dir: str) -> ParquetDatabase:
     return ParquetDatabase(spark, data_dir, KEYED_TABLES)
 
 
+def plain_names(rows: DataFrame) -> DataFrame:
+    """A job's result without the underscores that set its own columns apart from a table's."""
+    return rows.toDF(*[name.removeprefix("_") for name in rows.columns])
+
+
 class Workspace:
     """The source, and a destination database with its logs.
 

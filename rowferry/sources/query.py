@@ -26,8 +26,11 @@ class SourceQuery:
         outline = outline_query(source.spark, self._sql)
         self._tables = source.read_together(map(source.resolve, sorted(outline.tables)), at)
         self.rows = self._run_over(self._tables)
-        if unnamed := outline.unnamed_constants:
-            self.rows = self.rows.toDF(*["" if n in unnamed else n for n in self.rows.columns])
+        if outline.unnamed_constants:
+            names = self.rows.columns
+            for position in outline.unnamed_constants:
+                names[position] = ""
+            self.rows = self.rows.toDF(*names)
 
     def is_unique_by(self, columns: Sequence[str]) -> bool:
         """Whether the source's keys prove that no two result rows agree in these columns.

@@ -106,7 +106,7 @@ def test_undo_never_overwrites_a_later_write(feed, make_table):
 
     plan = undo_writes(feed, items, F.col("tag") == "bad")
     assert set(outcomes.values()) == {"no_image", "conflict", "reverted"}
-    assert rows_of(plan.select("k", "outcome")) == bag(*outcomes.items())
+    assert rows_of(plan.select("k", "_outcome")) == bag(*outcomes.items())
     assert rows_of(items.read()) == bag(*table.values())
 
 

@@ -27,8 +27,8 @@ def test_ranges_are_ordered_whole_and_balanced_despite_a_hot_owner(spark, tmp_pa
     ranges = KeyRanges.balance(rows, KEY, 8)
     extracted = extract_ranges(rows, ranges, str(tmp_path))
 
-    assert rows_of(extracted.drop("range_no")) == rows_of(rows)
-    numbers = [row["range_no"] for row in records_of(extracted.orderBy(*KEY))]
+    assert rows_of(extracted.drop("_range_no")) == rows_of(rows)
+    numbers = [row["_range_no"] for row in records_of(extracted.orderBy(*KEY))]
     assert numbers == sorted(numbers)
     assert set(numbers) <= set(range(8))
     assert max(Counter(numbers).values(), default=0) <= 1.25 * size / 8 + 1

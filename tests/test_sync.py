@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry import ParquetDatabase, TableSpec, read_log
+from rowferry import JobError, ParquetDatabase, TableSpec, read_log
 from rowferry.jobs.sync import merge_three_way, mirror, move_rows, retry_failures
 from rowferry.operators.compare import (
     column_drift,
@@ -61,7 +61,7 @@ def test_checksums_see_swaps_but_not_order(spark):
 def test_mirror_keeps_columns_that_only_the_destination_has(spark, make_table):
     copy = make_table(PAIRS, [(1, "same", "note"), (2, "old", "note"), (3, "extra", "note")])
     wanted = frame(spark, "k BIGINT, a STRING", [(1, "same"), (2, None), (4, "new")])
-    actions = mirror(wanted, copy).select("k", "action")
+    actions = mirror(wanted, copy).select("k", "_action")
     assert rows_of(actions) == bag((2, "updated"), (3, "deleted"), (4, "inserted"))
     assert rows_of(copy.read()) == bag((1, "same", "note"), (2, None, "note"), (4, "new", None))
     assert rows_of(read_log(spark, copy.report)) == bag(
@@ -79,8 +79,8 @@ def test_edits_merge_by_column(spark, make_table):
     copy = make_table(PAIRS, [*dest, (6, "a", "b")])
     merged = merge_three_way(frame(spark, PAIRS.ddl, base), frame(spark, PAIRS.ddl, source), copy)
     rows = [(1, None, "theirs"), (2, "theirs", "both"), (3, "ours", None), (4, None, "b")]
-    assert rows_of(merged.select("k", "conflicts")) == bag((1, ""), (2, "a"), (3, ""), (4, "a"))
-    assert rows_of(merged.drop("conflicts")) == bag(*rows)
+    assert rows_of(merged.select("k", "_conflicts")) == bag((1, ""), (2, "a"), (3, ""), (4, "a"))
+    assert rows_of(merged.drop("_conflicts")) == bag(*rows)
     assert rows_of(copy.read()) == bag(*rows, (6, "a", "b"))
 
 
@@ -106,6 +106,13 @@ def test_move_that_stops_between_its_writes_loses_nothing(spark, make_table, mon
     assert read_log(spark, archive.failure_log).count() == 2
 
 
+def test_rows_are_not_moved_to_an_archive_that_lacks_a_column(make_table):
+    source = make_table(PAIRS, [(1, "a", "only here")])
+    archive = make_table(TableSpec("archive", "k BIGINT, a STRING", ("k",)), [(1, "a")])
+    with pytest.raises(JobError, match="no column b"):
+        move_rows(source, archive, F.lit(True), "move")
+
+
 def test_retry_copies_the_present_state_and_quarantines_the_rest(spark, make_table, tmp_path):
     copy = make_table(PAIRS, [(1, "stale", "note"), (2, "gone", None), (9, "untouched", None)])
     source = frame(spark, "k BIGINT, a STRING", [(1, "fresh"), (3, "new"), (9, "not named")])
