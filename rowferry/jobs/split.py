@@ -23,7 +23,7 @@ _SHARD = "_shard"
 def extract_ranges(rows: DataFrame, ranges: KeyRanges, folder: str) -> DataFrame:
     """Writes every range to its own ``_range_no=N`` folder in one scan, and reads them back."""
     labelled = rows.withColumn("_range_no", ranges.number())
-    writer = labelled.hint("rebalance", "_range_no").write.partitionBy("_range_no")
+    writer = labelled.write.partitionBy("_range_no")
     written = OutputFolder(rows.sparkSession, folder).write_once(new_label(), writer.parquet)
     return rows.sparkSession.read.schema(labelled.schema).parquet(written.path)
 
@@ -65,8 +65,8 @@ class Shards:
             rows = tables[table]
             is_parent = table == self.family.parent
             placed = homes if is_parent else lookup(rows, homes.select(link, _SHARD), [link])
-            # Rebalancing gathers small shards into few files and still splits a large one.
-            writer = placed.hint("rebalance", _SHARD).write.partitionBy(_SHARD)
+            # Rows are not shuffled by shard: every task writes its own part of a large one.
+            writer = placed.write.partitionBy(_SHARD)
             self._folder(table).write_once(new_label(), writer.parquet)
             expected, stored = run_together(rows.sparkSession, rows.count, self._all(table).count)
             if stored != expected:

@@ -11,7 +11,6 @@ from rowferry.model import TableSpec
 from rowferry.operators.skew import KeyLoad, measure_keys
 from rowferry.plan_facts import fits_broadcast, is_plain_scan
 from rowferry.scratch import materialize
-from rowferry.session import shuffle_partitions
 
 _SALT = "_salt"
 
@@ -71,8 +70,8 @@ def lookup(
     """Joins rows that may repeat a key heavily to a table that holds each key once.
 
     A table within the session's broadcast limit is broadcast. Beyond the limit both sides are
-    shuffled: the rows of each hot key are dealt out over all partitions, and the table's row for
-    that key is copied to each. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``load``
+    shuffled: the rows of each hot key are dealt into many shares, and the table's row for that
+    key is copied to each. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``load``
     if the rows' keys have been measured already.
     """
     table = narrow_to(table, rows, columns)
@@ -84,9 +83,6 @@ def lookup(
     load = load or measure_keys(rows, columns)
     if not load.hot_hashes:
         return join_on(rows, table, columns, how, not_null)
-
-    ways = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(_SALT, load.share(rows.columns, ways))
-    last_salt = F.when(load.is_hot(), ways - 1).otherwise(0)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    dealt = rows.withColumn(_SALT, load.share(rows.columns))
+    copied = table.withColumn(_SALT, load.every_share())
     return join_on(dealt, copied, [*columns, _SALT], how, [*not_null, _SALT]).drop(_SALT)

@@ -14,6 +14,8 @@ from rowferry.session import shuffle_partitions
 # How many keys are spread by hand. Any other holds under 1/256 of the rows and is handled whole,
 # or split by adaptive execution.
 _MOST_HOT_KEYS = 256
+# With more shares than partitions, the shares that hash to one partition even out.
+_SHARES_PER_PARTITION = 4
 # The share in which the first rows of all other shares meet.
 _LEADERS = -1
 
@@ -26,28 +28,34 @@ class KeyLoad:
         key: the columns that were measured.
         repeats: whether any key comes more than once.
         hot_hashes: hashes of the keys that would fill over half of an average shuffle partition.
+        shares: into how many shares the rows of a hot key are dealt.
     """
 
     key: tuple[StructField, ...]
     repeats: bool
     hot_hashes: tuple[int, ...]
+    shares: int
 
     def is_hot(self) -> Column:
         """Whether a row, of any table that has the key's columns, holds a hot key."""
         values = [F.col(field.name).try_cast(field.dataType) for field in self.key]
         return F.xxhash64(*values).isin(*self.hot_hashes)
 
-    def share(self, columns: Sequence[str], ways: int) -> Column:
+    def share(self, columns: Sequence[str]) -> Column:
         """Deals the rows of hot keys into shares numbered from 0; all other rows get share 0.
 
         The share follows from a row's values and its input partition, which splits exact copies
         too and comes out the same when a lost task is run again.
         """
-        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), ways).cast("int")
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), self.shares).cast("int")
         return F.when(self.is_hot(), dealt).otherwise(0)
 
+    def every_share(self) -> Column:
+        """Repeats a row once for each share that rows with its key can be dealt into."""
+        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(), self.shares - 1).otherwise(0)))
 
-NO_REPEATS = KeyLoad(key=(), repeats=False, hot_hashes=())
+
+NO_REPEATS = KeyLoad(key=(), repeats=False, hot_hashes=(), shares=1)
 
 
 def measure_keys(rows: DataFrame, key: Sequence[str]) -> KeyLoad:
@@ -65,9 +73,14 @@ def measure_keys(rows: DataFrame, key: Sequence[str]) -> KeyLoad:
     if len(heaviest) < 2:
         return NO_REPEATS
     total, *repeated = heaviest
-    threshold = total["_rows"] / shuffle_partitions(rows.sparkSession) / 2
-    hot = tuple(row["_hash"] for row in repeated if row["_rows"] > threshold)
-    return KeyLoad(tuple(rows.schema[name] for name in key), repeats=True, hot_hashes=hot)
+    partitions = shuffle_partitions(rows.sparkSession)
+    threshold = total["_rows"] / partitions / 2
+    return KeyLoad(
+        key=tuple(rows.schema[name] for name in key),
+        repeats=True,
+        hot_hashes=tuple(row["_hash"] for row in repeated if row["_rows"] > threshold),
+        shares=_SHARES_PER_PARTITION * partitions,
+    )
 
 
 def pick_per_key(
@@ -99,10 +112,9 @@ def mark_first(rows: DataFrame, load: KeyLoad, order: Sequence[Column], mark: st
 
     if not load.hot_hashes:
         return rows.withColumn(mark, leads(*key))
-    share = load.share(rows.columns, shuffle_partitions(rows.sparkSession))
     hot = (
         rows.where(load.is_hot())
-        .withColumn("_share", share)
+        .withColumn("_share", load.share(rows.columns))
         .withColumn("_share", F.when(leads(*key, "_share"), _LEADERS).otherwise(F.col("_share")))
         .withColumn(mark, leads(*key, "_share") & (F.col("_share") == _LEADERS))
     )

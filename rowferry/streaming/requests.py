@@ -98,10 +98,11 @@ def purge(
             F.coalesce("_present", "removed", F.lit(False)).alias("removed"),
         )
         deletes = NetChanges(asked.select(*key), WriteMode.DELETE)
+        new_receipts = NetChanges(updated, WriteMode.INSERT)
         run_together(
             database.spark,
             lambda: database.apply(table, [deletes], job_id),
-            lambda: database.apply(receipts.name, [NetChanges(updated, WriteMode.REPLACE)], job_id),
+            lambda: database.apply(receipts.name, [deletes, new_receipts], job_id),
         )
 
     valid = binding.converted().where(F.isnull(BAD_COLUMN))
