@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -34,6 +36,19 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Makes a new folder in the shared folder for large intermediate data, and removes it after."""
+    folder = scratch_path(spark)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Computes the rows once and returns a scan of the written result.
 

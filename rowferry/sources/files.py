@@ -49,9 +49,13 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        """Writes a small text file that must not exist yet."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Writes a small file that must not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
 
 @dataclass(frozen=True, order=True)
