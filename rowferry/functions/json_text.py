@@ -10,29 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowferry.errors import JobError
+from rowferry.functions.arrays import let, running_sums
+
 # The tokens of RFC 8259. Possessive quantifiers keep long texts off the regex engine's stack.
-_STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+'
+_PLAIN = r'[^"\\\x00-\x1F]'
+_ESCAPE = r'\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4}'
+_STRING_BODY = f"(?:{_PLAIN}++|{_ESCAPE})*+"
 _SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
 _SPACE = r"[ \t\n\r]++"
 _ONLY_TOKENS = rf'\A(?:{_SPACE}|"{_STRING_BODY}"|{_SCALAR}|[\[\]{{}},:])*+\z'
 
 # In an outline, "s" stands for a string and "v" for any other complete value.
 _FLAT_CONTAINER = r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}"
+# Most documents are no deeper than this, and folding them level by level is quickest.
+_FOLDED_LEVELS = 3
+
+_NO_PARSER_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# The parser's limit on names cannot be lifted, so names too long to be asked for are cut to this.
+_NAME_LIMIT = 10_000
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one RFC 8259 value, nested to any depth. False for null."""
+    """Whether the text is exactly one RFC 8259 value, nested to any depth. False for null.
+
+    A text of n tokens takes time n log n at most, however they nest.
+    """
     outline = F.regexp_replace(text, f'"{_STRING_BODY}"', "s")
     outline = F.regexp_replace(F.regexp_replace(outline, _SCALAR, "v"), _SPACE, "")
+    for _ in range(_FOLDED_LEVELS):
+        outline = F.regexp_replace(outline, _FLAT_CONTAINER, "v")
 
-    def fold_innermost(rest: Column, _: Column) -> Column:
-        """Replaces the innermost containers by values; null once the outline is stuck."""
-        folded = F.regexp_replace(rest, _FLAT_CONTAINER, "v")
-        return F.when(rest.isin("s", "v"), rest).when(rest.rlike(_FLAT_CONTAINER), folded)
+    def is_one_value(rest: Column) -> Column:
+        well_formed = rf"\A[sv](?:{_FLAT_CONTAINER})*+\z"
+        return rest.isin("s", "v") | _level_by_level(rest).rlike(well_formed)
 
-    levels = F.array_repeat(F.lit(True), F.regexp_count(text, F.lit(r"[\[{]")))
-    is_one_value = F.aggregate(levels, outline, fold_innermost).isin("s", "v")
-    return F.coalesce(text.rlike(_ONLY_TOKENS) & is_one_value, F.lit(False))
+    return F.coalesce(text.rlike(_ONLY_TOKENS) & let(outline, is_one_value), F.lit(False))
 
 
 def json_document(text: Column) -> Column:
@@ -40,7 +53,9 @@ def json_document(text: Column) -> Column:
 
     Every string in it gets a leading ``s``, which still tells it from a number after parsing.
     """
-    return F.when(is_json(text), F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'))
+    value = f'"({_STRING_BODY})"(?!(?:{_SPACE})?:)'
+    name = f'"((?:{_PLAIN}|{_ESCAPE}){{0,{_NAME_LIMIT}}}+){_STRING_BODY}"'
+    return F.when(is_json(text), F.regexp_replace(text, f"{value}|{name}", '"s$1$2"'))
 
 
 def string_member(document: Column, *path: str) -> Column:
@@ -54,7 +69,40 @@ def integer_member(document: Column, *path: str) -> Column:
 
 
 def _member(document: Column, path: tuple[str, ...]) -> Column:
+    if max(map(len, path)) >= _NAME_LIMIT // 2:
+        raise JobError(f"A member's name must have under {_NAME_LIMIT // 2} characters")
+    wanted = StringType()
+    for name in reversed(path):
+        wanted = StructType([StructField(f"s{name}", wanted)])
+    found = F.from_json(document, wanted, _NO_PARSER_LIMITS)
     for name in path:
-        wanted = StructType([StructField(f"s{name}", StringType())])
-        document = F.from_json(document, wanted).getField(f"s{name}")
-    return document
+        found = found.getField(f"s{name}")
+    return found
+
+
+def _level_by_level(outline: Column) -> Column:
+    """An outline sorted by depth, in which each container leaves a ``v`` where it stood.
+
+    It is well formed just if this is one value, followed by containers that are all flat.
+    """
+
+    def is_opening(token: Column) -> Column:
+        return token.isin("[", "{")
+
+    def closes(token: Column) -> Column:
+        return token.isin("]", "}").cast("int")
+
+    def rearrange(tokens: Column) -> Column:
+        def places(depth: Column, at: Column) -> Column:
+            def place(level: Column, token: Column) -> Column:
+                return F.struct(level.alias("level"), at.alias("at"), token.alias("token"))
+
+            own = place(depth + closes(tokens[at]), tokens[at])
+            stand_in = place(depth - 1, F.lit("v"))
+            return F.when(is_opening(tokens[at]), F.array(own, stand_in)).otherwise(F.array(own))
+
+        steps = F.transform(tokens, lambda token: is_opening(token).cast("int") - closes(token))
+        placed = F.flatten(F.transform(running_sums(steps), places))
+        return F.array_join(F.sort_array(placed)["token"], "")
+
+    return let(F.split(outline, ""), rearrange)

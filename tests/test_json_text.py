@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,3 +88,32 @@ def test_members_are_only_read_as_their_own_type(spark):
         string_member(document, "place", "zone"),
     )
     assert rows_of(members) == bag(*cases)
+
+
+def test_members_are_found_beside_anything_that_is_valid(spark):
+    extremes = ['"x":' + "[" * 1500 + "]" * 1500, '"x":' + "1" * 5000, f'"{"n" * 60_000}" :1']
+    texts = [f'{{{odd},"kind":"a","size":7,"place":{{{odd},"zone":"z"}}}}' for odd in extremes]
+    texts.append(f'{{"size":{"1" * 1100},"kind":"a","place":{{"zone":"z"}}}}')
+    document = json_document(F.col("text"))
+    members = frame(spark, "text STRING", zip(texts)).select(
+        string_member(document, "kind"),
+        integer_member(document, "size"),
+        string_member(document, "place", "zone"),
+    )
+    assert rows_of(members) == bag(*[("a", 7, "z")] * 3, ("a", None, "z"))
+
+
+def test_deep_documents_with_one_fault(spark):
+    # Broken on purpose, at every place in turn.
+    whole = '[{"a":' * 4 + "[1,[]]" + "},2]" * 4
+    edits = ["", *"[]{},:1"]
+    texts = {whole[:at] + edit + whole[at + 1 :] for at in range(len(whole) + 1) for edit in edits}
+    assert_judged_like_python(spark, sorted(texts))
+
+
+def test_the_time_does_not_grow_with_the_square_of_the_depth(spark):
+    deep = "[" * 50_000 + "]" * 50_000
+    started = time.monotonic()
+    texts = frame(spark, "text STRING", zip([deep, deep[:-1] + "}"]))
+    assert rows_of(texts.select(is_json(F.col("text")))) == bag(True, False)
+    assert time.monotonic() - started < 60
