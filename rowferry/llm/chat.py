@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.columns import running_sums
+from rowferry.functions.arrays import running_sums
 from rowferry.llm.totals import with_total_before
 from rowferry.scratch import materialize
 

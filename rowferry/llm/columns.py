@@ -2,38 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluates a value once, however often the body uses it.
-
-    Spark shares common subexpressions, but not inside the functions of array expressions.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running_sums(numbers: Column) -> Column:
-    """For each element of an array, its sum with all before it.
-
-    Every step doubles the stretch that is summed, so n elements take n log n additions, where
-    appending to an array would copy n squared.
-    """
-
-    def double_reach(sums: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - reach)))
-
-    def summed(values: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        return F.aggregate(steps, values, double_reach)
-
-    return let(numbers, summed)
-
-
 def matches_with_gaps(text: Column, pattern: str) -> Column:
     """A struct of a pattern's ``matches``, and of the ``gaps`` before each and after the last."""
     return F.struct(

@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowferry.errors import JobError
-from rowferry.llm.columns import let, unused_name
+from rowferry.functions.arrays import let
+from rowferry.llm.columns import unused_name
 from rowferry.llm.keys import document_key, join_documents
 from rowferry.llm.totals import with_total_before
 from rowferry.operators.joins import join_on

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowferry.errors import JobError
-from rowferry.llm.columns import let
+from rowferry.functions.arrays import let
 
 _ROUNDS = 10
 

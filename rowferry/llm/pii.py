@@ -29,7 +29,8 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.columns import let, matches_with_gaps, running_sums, with_fields
+from rowferry.functions.arrays import let, running_sums
+from rowferry.llm.columns import matches_with_gaps, with_fields
 from rowferry.llm.feistel import Feistel
 
 # A character of a mail address is replaced by another of its alphabet.

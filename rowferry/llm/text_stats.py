@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from rowferry.llm.blocks import NOT_SPACE, Runs, TextBlock, byte_classes, byte_lengths, mix_bits
 
