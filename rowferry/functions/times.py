@@ -19,8 +19,6 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_MOST_TICKS = 600_000
-
 # The parts of an RFC 3339 timestamp. Offsets end at 18 hours, the most that Spark can hold.
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
@@ -102,15 +100,15 @@ def just_before(timestamp: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ticks:
-    """Evenly spaced times, numbered from 0, and few enough for one row each to be broadcast."""
+    """Evenly spaced times, numbered from 0."""
 
     first: datetime
     step: timedelta
     count: int
 
     def __post_init__(self) -> None:
-        if not 0 < self.count <= _MOST_TICKS:
-            raise JobError(f"A time series has 1 to {_MOST_TICKS} steps, not {self.count}")
+        if self.count < 1:
+            raise JobError(f"A time series has at least one step, not {self.count}")
 
     @classmethod
     def spanning(cls, first: str | datetime, last: str | datetime, step: timedelta) -> Ticks:
@@ -141,4 +139,4 @@ class Ticks:
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per tick, in the column ``_tick``."""
-        return spark.range(0, self.count, numPartitions=1).toDF("_tick")
+        return spark.range(self.count).toDF("_tick")

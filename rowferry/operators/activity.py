@@ -65,7 +65,7 @@ def write_bursts(feed: ChangeFeed, periods: Ticks, factor: int = 10) -> DataFram
         .select("_tick", "_run")
     )
     return (
-        versions.join(F.broadcast(heavy), "_tick")
+        versions.join(heavy, "_tick")
         .groupBy("_run")
         .agg(
             periods.time_of(F.min("_tick")).alias("burst_start"),
@@ -127,4 +127,4 @@ def forecast_load(feed: ChangeFeed, day: str | datetime, training_days: int) ->
 
 
 def _on_every_tick(per_tick: DataFrame, ticks: Ticks) -> DataFrame:
-    return ticks.frame(per_tick.sparkSession).join(F.broadcast(per_tick), "_tick", "left")
+    return ticks.frame(per_tick.sparkSession).join(per_tick, "_tick", "left")

@@ -15,7 +15,6 @@ from rowferry.operators.skew import measure_keys
 from rowferry.session import run_together, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
-_MOST_SLICES = 4096
 
 
 def running_max(
@@ -54,7 +53,7 @@ def running_max(
 
 def _equal_slices(rows: DataFrame) -> Bucketizer:
     """Cuts the positions at their quantiles, so that no slice holds many of the rows."""
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fractions = [number / slices for number in range(1, slices)]
     cuts = sorted(set(rows.approxQuantile("_position", fractions, 0.5 / slices))) or [0.0]
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_slice")

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructField
 
 from rowferry.session import shuffle_partitions
 
-# How many keys are spread by hand. Any other holds under 1/256 of the rows and is handled whole,
-# or split by adaptive execution.
-_MOST_HOT_KEYS = 256
 # With more shares than partitions, the shares that hash to one partition even out.
 _SHARES_PER_PARTITION = 4
 # The share in which the first rows of all other shares meet.
@@ -60,20 +57,21 @@ NO_REPEATS = KeyLoad(key=(), repeats=False, hot_hashes=(), shares=1)
 
 def measure_keys(rows: DataFrame, key: Sequence[str]) -> KeyLoad:
     """Counts rows per key in one pass that reads and shuffles nothing but the key."""
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupingSets([key, []], *key).agg(
         F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
     )
+    # A hot key fills over half a partition, so there are fewer of them than twice the partitions.
     heaviest = (
         counts.where("_rows > 1")
         .select("_is_total", "_rows", F.xxhash64(*key).alias("_hash"))
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .limit(1 + _MOST_HOT_KEYS)
+        .limit(1 + 2 * partitions)
         .collect()
     )
     if len(heaviest) < 2:
         return NO_REPEATS
     total, *repeated = heaviest
-    partitions = shuffle_partitions(rows.sparkSession)
     threshold = total["_rows"] / partitions / 2
     return KeyLoad(
         key=tuple(rows.schema[name] for name in key),
