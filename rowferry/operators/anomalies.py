@@ -5,11 +5,13 @@ described by its patterns, such as ``delete``, ``amount nulled`` or ``amount x1.
 model learns from the feed itself how common each pattern is. A change is suspicious if its writer
 shows one of its patterns far more often than the rest of the feed does, either within that hour,
 as in a burst, or over the whole feed, as in a slow leak that no count of writes would reveal.
+Whoever the writer is, a change is also suspicious if it multiplies a number by a factor that recurs
+far more often than the factors next to it, and the more so the further that factor is from 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -23,14 +25,17 @@ from rowferry.scratch import materialize
 _CAUTION = 3.0
 # Stands in for the number of an hour where a count covers all hours.
 _WHOLE_FEED = -(2**62)
+# Factors that agree in their first two of four digits are neighbours.
+_NEIGHBOURING_FACTORS = 99
 
 
 def score_commits(feed: ChangeFeed, writer_column: str) -> DataFrame:
     """One row per commit that overwrote or deleted rows, the most suspicious first.
 
     A commit is one writer's versions at one ``commit_ts``. Its ``score`` is the natural logarithm
-    of how many times more often than expected its most unusual ``pattern`` occurs, and 0 if none
-    stands out. ``read_ts`` is the time to read at in order to recover its ``changes``.
+    of how many times more often than expected its most unusual ``pattern`` occurs, plus for a
+    recurring factor that of its size, and 0 if none stands out. ``read_ts`` is the time to read at
+    in order to recover its ``changes``.
     """
     changes = materialize(_describe_changes(feed, writer_column))
     patterns = changes.select("commit_ts", "writer", "hour", F.posexplode("patterns"))
@@ -98,7 +103,7 @@ def _factor(field: StructField) -> Column:
 
 
 def _excess(patterns: DataFrame, all_changes: int) -> DataFrame:
-    """The ``score`` of each pattern that a writer shows unusually often in a period."""
+    """The ``score`` of each pattern that a writer shows in a period, if that is unusual."""
     counts = materialize(
         patterns.groupBy("writer", "hour", "pattern", (F.col("place") == 0).alias("is_summary"))
         .count()
@@ -114,9 +119,24 @@ def _excess(patterns: DataFrame, all_changes: int) -> DataFrame:
     at_least = seen - _CAUTION * F.sqrt(seen)
     share_elsewhere = (F.col("total") - seen + 1) / (all_changes - size + 1)
     candidates = lookup(counts.where(at_least > 1), sizes, ["writer", "period"])
+    columns = ["writer", "period", "pattern"]
+    by_writer = lookup(candidates, totals, ["pattern"]).select(
+        *columns, F.ln(at_least / (size * share_elsewhere + 1)).alias("score")
+    )
+    by_factor = lookup(counts.where(overall), _recurring_factors(totals), ["pattern"], "inner")
+    scores = by_writer.union(by_factor.select(*columns, "score")).where("score > 0")
+    return scores.groupBy(*columns).agg(F.max("score").alias("score"))
+
+
+def _recurring_factors(totals: DataFrame) -> DataFrame:
+    """The ``score`` of each factor other than zero that stands out from its neighbours."""
+    factor = F.regexp_extract("pattern", r" x-?(\d\.\d{3}e[+-]\d+)$", 1).try_cast("double")
+    neighbourhood = Window.partitionBy(F.regexp_replace("pattern", r"\d\d(e[+-]\d+)$", "$1"))
+    total = F.col("total")
+    expected = (F.sum(total).over(neighbourhood) - total) / _NEIGHBOURING_FACTORS
     return (
-        lookup(candidates, totals, ["pattern"])
-        .withColumn("score", F.ln(at_least / (size * share_elsewhere + 1)))
-        .where("score > 0")
-        .select("writer", "period", "pattern", "score")
+        totals.where(factor > 0)
+        .withColumn("excess", (total - _CAUTION * F.sqrt(total)) / (expected + 1))
+        .where("excess > 1")
+        .select("pattern", (F.ln("excess") + F.abs(F.ln(factor))).alias("score"))
     )

@@ -6,6 +6,8 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from rowferry.functions.times import DAY, HOUR, MICROSECOND, MINUTE, Ticks
 from rowferry.operators.activity import changed_since, forecast_load, state_timeline, write_bursts
 from rowferry.operators.anomalies import score_commits
@@ -113,3 +115,19 @@ def test_ranking_finds_a_burst_and_a_slow_leak_under_ordinary_tags(spark):
     assert sum(commit["commit_ts"] in damaging for commit in top) >= 0.95 * len(damaging)
     assert "amount x9.900e-01" in {commit["pattern"] for commit in top}
     assert all(commit["read_ts"] == commit["commit_ts"] - MICROSECOND for commit in ranked)
+
+
+@pytest.mark.parametrize("tags", [["web", "mobile", "billing"], [None]])
+def test_a_slow_leak_ranks_first_without_a_telling_tag(spark, tags):
+    draw, amounts = random.Random(5), dict.fromkeys(range(500), Decimal(100))
+    versions, damaging = [Version(key, 1, Decimal(100), START) for key in amounts], set()
+    for step in range(1, 4000):
+        key, moment = draw.randrange(500), START + timedelta(minutes=2 * step)
+        factor = Decimal(draw.randint(9000, 11_000)) / 10_000
+        if step % 100 == 0:
+            factor = Decimal(100)
+            damaging.add(moment)
+        amounts[key] = round(amounts[key] * factor, 2)
+        versions.append(Version(key, 1, amounts[key], moment, tag=draw.choice(tags)))
+    ranked = records_of(score_commits(feed_of(spark, versions), "tag"))
+    assert {commit["commit_ts"] for commit in ranked[: len(damaging)]} == damaging
