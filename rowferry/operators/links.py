@@ -1,8 +1,8 @@
 """Following the links between a table's own rows, to any depth and through cycles.
 
-Both operators lengthen their stride with every pass, so a chain of n links takes about log n
-passes. Each pass is written to the shared scratch folder, which keeps plans short and means that
-a lost executor costs one pass at most.
+Both operators lengthen their stride, so a chain of n links of one kind takes about log n passes.
+Each pass is written to the shared scratch folder, which keeps plans short and means that a lost
+executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.joins import lookup
-from rowferry.plan_facts import broadcast_limit, fits_broadcast
+from rowferry.plan_facts import fits_broadcast
 from rowferry.scratch import materialize, materialize_and_measure
 from rowferry.session import run_together
 
@@ -26,7 +26,8 @@ CYCLE = "cycle"
 _HOPS_WHEN_BROADCAST = 7
 # Shortcuts stop growing at 2^40 links, which keeps their length within 64 bits around a cycle.
 _MOST_DOUBLINGS = 40
-_BYTES_PER_FRONTIER_ROW = 32
+# A search that ends within so many passes learns no shortcuts at all.
+_PLAIN_PASSES = 3
 
 
 def follow_chains(rows: DataFrame, id_column: str, link_column: str, ending: Column) -> DataFrame:
@@ -68,8 +69,9 @@ def reachable(
 ) -> DataFrame:
     """The ids of the start rows and of all rows their links lead to, with the fewest ``hops``.
 
-    This is a breadth-first search that also learns, for each kind of link, where 2, 4, 8, ...
-    links of that kind lead. The shortcuts only save passes; they never change a distance.
+    This is a breadth-first search. If it turns out to be deep, it also learns, for each kind of
+    link, where 2, 4, 8, ... links of that kind lead. These shortcuts save passes, except along a
+    chain that keeps changing kind, and never change a distance.
     """
     ids = rows.select(F.col(id_column).alias("_id"), is_start.alias("_is_start"))
     links = [F.struct(F.lit(name).alias("kind"), F.col(name).alias("to")) for name in link_columns]
@@ -81,10 +83,10 @@ def reachable(
     reached = frontier = ids.where("_is_start").selectExpr("_id", "0L AS hops")
 
     spark = rows.sparkSession
-    for doublings in count():
+    for doublings in count(-_PLAIN_PASSES):
         advanced = _advance(reached, frontier, routes)
         advance = partial(materialize_and_measure, advanced, F.count_if("improved"))
-        if doublings < _MOST_DOUBLINGS:
+        if 0 <= doublings < _MOST_DOUBLINGS:
             lengthen = partial(_doubled, longest)
             (reached, improved), longest = run_together(spark, advance, lengthen)
             routes = routes.unionByName(longest)
@@ -93,8 +95,9 @@ def reachable(
         if not improved:
             return reached.join(ids, "_id", "semi").select(F.col("_id").alias(id_column), "hops")
         frontier = reached.where("improved")
-        if improved * _BYTES_PER_FRONTIER_ROW <= broadcast_limit(spark):
-            frontier = F.broadcast(frontier)
+        if not fits_broadcast(frontier):
+            # Saved on its own it has a true size, by which Spark may broadcast it after all.
+            frontier = materialize(frontier)
 
 
 def _hop(chains: DataFrame, hops: int) -> DataFrame:
