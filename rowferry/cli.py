@@ -12,8 +12,8 @@ A TABLE is {"name": NAME, "ddl": COLUMNS, "key": [COLUMN, ...]}, with any furthe
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
-import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -37,8 +37,6 @@ from rowferry.sources.parquet import ParquetDatabase
 def main(arguments: Sequence[str] | None = None) -> int:
     """Runs one command and returns the exit status. Rejected rows do not make a job fail."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("rowferry").setLevel(logging.INFO)
     try:
         options.command(options)
     except (JobError, AnalysisException, json.JSONDecodeError) as error:
@@ -91,7 +89,10 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     if (job := ready_made_jobs().get(options.job)) is None:
         raise JobError(f"No ready-made job named {options.job}")
-    result = job(_session(), options.data)
+    destination = {"folder": options.destination} if options.destination else {}
+    if destination and "folder" not in inspect.signature(job).parameters:
+        raise JobError(f"The job {options.job} only reads, and has no destination")
+    result = job(_session(), options.data, **destination)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -135,5 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job")
     run.add_argument("--data", required=True, metavar="FOLDER", help="the job's Parquet tables")
+    run.add_argument("--destination", metavar="FOLDER", help="keeps the tables and logs it writes")
     run.add_argument("--output", metavar="PATH", help="a new path for the result")
     return parser

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 
 from rowferry.jobs.write import Target
 from rowferry.operators.replay import replay
-from rowferry.session import run_together
 from rowferry.sources.files import new_label
 
 
 def apply_backlog(backlog: DataFrame, target: Target, order_column: str, mode_column: str) -> None:
-    """Stores the state that the changes give when applied one by one, and logs those that fail."""
+    """Stores the state that the changes give when applied one by one, and logs those that fail.
+
+    If the database refuses a key's final row, the key stays as it was and all its changes fail.
+    """
+    database, table, job_id = target.database, target.table, new_label()
+    version = database.version(table)
     result = replay(target.read(), backlog, target.spec, order_column, mode_column)
-    job_id = new_label()
-    run_together(
-        backlog.sparkSession,
-        lambda: target.database.apply(target.table, result.steps, job_id),
-        lambda: target.log_failures(result.failure_lines, job_id),
-    )
+    refused = database.apply(table, result.steps, job_id, version=version)
+    lines = result.failure_lines
+    target.log_failures(lines if refused is None else lines.union(result.lines_of(refused)), job_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from rowferry.operators.changes import ChangeSet
 from rowferry.sources.database import Database
 from rowferry.sources.files import check_label, new_label
 from rowferry.sources.logs import append_log
-from rowferry.sources.query import SourceQuery
+from rowferry.sources.query import SourceQuery, tables_in, trimmed
 
 _REQUIRED = ("source", "sql", "destination", "table", "mode")
 
@@ -39,6 +40,8 @@ class CopyJob:
         dry_run: only write the report. The destination is neither read nor changed.
         order_by: result columns that order the changes to one key and are not written.
         job_id: makes the job safe to run again after a stop; its changes are applied once.
+        in_source: the query is in the dialect of the source, a SQL database, which evaluates it
+            itself. Only its result is read.
     """
 
     source: Database
@@ -52,6 +55,7 @@ class CopyJob:
     dry_run: bool = False
     order_by: tuple[str, ...] = ()
     job_id: str | None = None
+    in_source: bool = False
 
     def __post_init__(self) -> None:
         if missing := [option for option in _REQUIRED if not getattr(self, option)]:
@@ -61,14 +65,17 @@ class CopyJob:
         object.__setattr__(self, "read_timestamp", moment)
         if self.job_id is not None:
             check_label(self.job_id)
+        if self.in_source and moment:
+            raise JobError("A query that the source evaluates must state its own read timestamp")
 
     def run(self) -> WriteRun | None:
         """Runs the job to its end and returns the finished write; ``None`` for a dry run."""
         if not self.dry_run:
             return self.start().finish()
-        lines = self.preview()
-        if self.report:
-            append_log(lines, self.report, new_label())
+        with self._one_state():
+            lines = self.preview()
+            if self.report:
+                append_log(lines, self.report, f"{self.job_id or new_label()}.dry-run")
         return None
 
     def preview(self) -> DataFrame:
@@ -77,18 +84,42 @@ class CopyJob:
 
     def changes(self) -> ChangeSet:
         """The changes that the query gives, checked but not yet computed."""
-        return self._changes_of(SourceQuery(self.source, self.sql, self.read_timestamp))
+        if self.in_source:
+            spec = self.destination.find_spec(self.table)
+            rows = self.source.evaluate(trimmed(self.sql), spec.key if spec else ())
+            return self._changes_of(rows)
+        return self._changes_of(SourceQuery(self.source, self.sql, self.read_timestamp).rows)
 
     def start(self) -> WriteRun:
         """Fixes the job's changes and returns the write with all of its steps still open."""
         if self.dry_run:
             raise JobError("A dry run has no write to start")
         target = Target(self.destination, self.table, self.report, self.failure_log)
-        query = SourceQuery(self.source, self.sql, self.read_timestamp)
-        changes, key = self._changes_of(query), target.spec.key
-        if query.is_unique_by(key):
-            changes = replace(changes, unique_by=key)
-        return WriteRun(target, [changes], self.job_id, f"{self.sql} {self.read_timestamp}")
+        identity = f"{self.source.address} {self.sql} {self.read_timestamp}"
+        with self._one_state():
+            return WriteRun(target, [self._changes_for(target)], self.job_id, identity)
+
+    def _one_state(self) -> AbstractContextManager:
+        return self.source.frozen(None if self.in_source else tables_in(self.source, self.sql))
 
-    def _changes_of(self, query: SourceQuery) -> ChangeSet:
-        return ChangeSet(query.rows, self.mode, tuple(self.order_by))
+    def _changes_for(self, target: Target) -> ChangeSet:
+        if self.in_source:
+            return self.changes()
+        query = SourceQuery(self.source, self.sql, self.read_timestamp)
+        changes, key = self._changes_of(query.rows), target.spec.key
+        if self.read_timestamp and self.mode is WriteMode.REPLACE:
+            self._refuse_to_clear_unrecorded(target, query.rows)
+        return replace(changes, unique_by=key) if query.is_unique_by(key) else changes
+
+    def _refuse_to_clear_unrecorded(self, target: Target, rows: DataFrame) -> None:
+        supplied = {name.lower() for name in rows.columns}
+        cleared = {name for name in target.spec.columns if name.lower() not in supplied}
+        for table in tables_in(self.source, self.sql):
+            if lost := cleared & self.source.unrecorded_columns(table):
+                raise JobError(
+                    f"The history of {table} does not keep {', '.join(sorted(lost))}, which REPLACE"
+                    " would clear. Use INSERT_OR_UPDATE, or select values for them."
+                )
+
+    def _changes_of(self, rows: DataFrame) -> ChangeSet:
+        return ChangeSet(rows, self.mode, tuple(self.order_by))

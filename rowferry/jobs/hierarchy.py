@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from rowferry.operators.merge import NetChanges
 from rowferry.operators.rules import OUTCOME, Relatives
 from rowferry.operators.screening import Screening
 from rowferry.scratch import materialize
-from rowferry.session import run_together
 from rowferry.sources.files import new_label
 
 _TOP = "top"
@@ -40,9 +40,11 @@ def copy_parents_first(rows: DataFrame, target: Target, parent_column: str) -> D
     Returns each row's key and ``outcome``. A row that is ``APPLIED`` has a ``wave``: 0 if it has no
     parent or that parent is stored already, else one more than its parent's. ``PARENT_MISSING``
     means that an ancestor is unknown or was refused, and ``CYCLE`` that there is no top. All waves
-    are stored in one write, so no reader finds a row before its parent.
+    are stored in one write, unless the database may refuse rows itself; then one follows another.
     """
-    spec, stored, job_id = target.spec, target.read(), new_label()
+    version = target.database.version(target.table)
+    spec, job_id = target.spec, new_label()
+    stored = target.database.read_before(target.table, job_id)
     (key,) = spec.key
     other_links = {name: to for name, to in spec.foreign_keys.items() if name != parent_column}
     screening = Screening(
@@ -57,21 +59,44 @@ def copy_parents_first(rows: DataFrame, target: Target, parent_column: str) -> D
     is_top = F.isnull(parent_column) | F.isnotnull("_stored")
     chains = follow_chains(links, key, parent_column, F.when(is_top, _TOP))
 
-    rooted = chains.where(F.col("ending") == _TOP).select(key)
-    storable = NetChanges(valid.join(rooted, key, "semi"), WriteMode.INSERT)
-    stranded = ChangeSet(join_by_key(valid, rooted, spec, "anti"), WriteMode.INSERT)
-    failures = screening.failure_lines.union(stranded.report(spec.name))
-    run_together(
-        rows.sparkSession,
-        lambda: target.database.apply(target.table, [storable], job_id),
-        lambda: target.log_failures(failures, job_id),
-    )
     outcomes = {_TOP: Outcome.APPLIED, MISSING: Outcome.PARENT_MISSING, CYCLE: "CYCLE"}
     placed = chains.replace(outcomes, subset=["ending"]).select(key, "ending", "distance")
+    is_applied = F.col("ending") == Outcome.APPLIED
+    waves = valid.join(placed.where(is_applied).select(key, F.col("distance").alias("_wave")), key)
+    if target.database.enforces_rules:
+        lost = _store_in_waves(materialize(waves), target, parent_column, job_id)
+        placed = placed.join(lost, key, "left").select(
+            key,
+            F.coalesce(OUTCOME, "ending").alias("ending"),
+            F.when(F.isnull(OUTCOME), F.col("distance")).alias("distance"),
+        )
+    else:
+        storable = NetChanges(waves.drop("_wave"), WriteMode.INSERT)
+        target.database.apply(target.table, [storable], job_id, version=version)
+
+    stranded = join_by_key(valid, placed.where(is_applied).select(key), spec, "anti")
+    failures = ChangeSet(stranded, WriteMode.INSERT).report(spec.name)
+    target.log_failures(screening.failure_lines.union(failures), job_id)
     refused = screening.rejected.select(key, OUTCOME, F.lit(None))
     return placed.union(refused).toDF(key, "outcome", "wave")
 
 
+def _store_in_waves(waves: DataFrame, target: Target, parent_column: str, job_id: str) -> DataFrame:
+    """Returns the key and outcome of the rows that the database refused, and of all below them."""
+    (key,) = target.spec.key
+    lost = [waves.select(key, F.lit("").alias(OUTCOME)).limit(0)]
+    for wave in range(waves.agg(F.count_distinct("_wave")).first()[0]):
+        due = waves.where(F.col("_wave") == wave).drop("_wave")
+        lost_parents = lost[-1].select(F.col(key).alias(parent_column))
+        step = NetChanges(lookup(due, lost_parents, [parent_column], "anti"), WriteMode.INSERT)
+        refused = target.database.apply(target.table, [step], f"{job_id}.{wave}")
+        orphans = lookup(due, lost_parents, [parent_column], "semi").select(key)
+        refused = refused.withColumn(OUTCOME, F.lit(Outcome.REFUSED_BY_DATABASE))
+        orphans = orphans.withColumn(OUTCOME, F.lit(Outcome.PARENT_MISSING))
+        lost.append(materialize(refused.union(orphans)))
+    return reduce(DataFrame.union, lost)
+
+
 def repoint(target: Target, accounts: DataFrame, id_column: str, merged_column: str) -> DataFrame:
     """Points each row that names a merged account at the survivor of its chain of merges.
 

@@ -2,61 +2,86 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.times import Ticks, instant
+from rowferry.functions.times import Ticks
+from rowferry.jobs.write import Target
 from rowferry.model import WriteMode
-from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
+from rowferry.operators.feed import DELETED, ChangeFeed
 from rowferry.operators.history import net_changes_by_tick
 from rowferry.operators.merge import NetChanges
 from rowferry.scratch import materialize
-from rowferry.sources.parquet import ParquetDatabase
+from rowferry.sources.database import Database
+from rowferry.sources.files import SharedPath
 
-_LABEL = "cutoff-"
 
-
-def last_cutoff(destination: ParquetDatabase, table: str) -> datetime | None:
-    """The cutoff of the last run that finished."""
-    runs = destination.snapshots(table).finished(lambda run: run.label.startswith(_LABEL))
-    return next((run.at for run in runs), None)
+def last_cutoff(destination: Database, table: str) -> datetime | None:
+    """The cutoff of the last run that is on record as finished."""
+    stamps = SharedPath(destination.spark, _records(destination, table)).names()
+    return max(map(datetime.fromisoformat, stamps), default=None)
 
 
 def catch_up(
-    feed: ChangeFeed, destination: ParquetDatabase, table: str, cutoffs: Ticks
+    feed: ChangeFeed,
+    destination: Database,
+    table: str,
+    cutoffs: Ticks,
+    failure_log: str | None = None,
 ) -> DataFrame:
     """Makes one run for every cutoff that the table has not reached yet.
 
-    Each run stores a snapshot dated at its cutoff. That one write is both the new state and the
-    record that the run has finished, so a restart can neither skip nor repeat a run. Only the
-    versions after the last finished cutoff are read, once for all open runs.
+    After a run the table equals the feed's state at its cutoff, versions that arrived late
+    included. The feed is read once for all open runs. A run sends only its own changes, under a
+    job id made from its cutoff, so a restart can neither skip nor repeat it. Changes that the
+    database refuses go to ``failure_log``.
 
-    Returns the changes that these runs applied, each with its ``_cutoff`` and ``_write_mode``.
+    Returns the changes that these runs sent, each with its ``_cutoff`` and ``_write_mode``.
     """
-    spec = destination.spec(table)
-    if done := last_cutoff(destination, table):
-        feed = feed.where(F.col(COMMIT) > instant(done))
-    changes = materialize(net_changes_by_tick(feed, cutoffs, destination.read(table)), "_tick")
-    is_delete = F.col(DELETED)
-
-    for tick in range(cutoffs.count):
-        cutoff = cutoffs.at(tick)
-        if done and cutoff <= done:
-            continue
-        due = changes.where(F.col("_tick") == tick)
+    target = Target(destination, table, failure_log=failure_log)
+    key, is_delete = target.spec.key, F.col(DELETED)
+    done = last_cutoff(destination, table)
+    first = max((done - cutoffs.first) // cutoffs.step + 1, 0) if done else 0
+    if destination.has_applied(table, _job_id(cutoffs.at(first))):
+        _record(target, cutoffs.at(first))
+        first += 1
+
+    open_runs = cutoffs.count - first
+    ticks = Ticks(cutoffs.at(first), cutoffs.step, max(open_runs, 1))
+    changes = net_changes_by_tick(feed, ticks, target.read())
+    changes = materialize(changes, "_tick") if open_runs > 0 else changes.limit(0)
+    for tick in range(open_runs):
+        due, cutoff = changes.where(F.col("_tick") == tick), ticks.at(tick)
         steps = [
-            NetChanges(due.where(is_delete).select(*spec.key), WriteMode.DELETE),
+            NetChanges(due.where(is_delete).select(*key), WriteMode.DELETE),
             NetChanges(due.where(~is_delete).select(*feed.columns), WriteMode.INSERT_OR_UPDATE),
         ]
-        destination.apply(table, steps, f"{_LABEL}{cutoff:%Y%m%dT%H%M%S.%f}", cutoff)
+        target.send(steps, _job_id(cutoff), cutoff)
+        _record(target, cutoff)
 
     mode = F.when(is_delete, WriteMode.DELETE).otherwise(WriteMode.INSERT_OR_UPDATE)
-    values = [name for name in feed.columns if name not in spec.key]
     return changes.select(
-        cutoffs.time_of(F.col("_tick")).alias("_cutoff"),
-        *spec.key,
+        ticks.time_of(F.col("_tick")).alias("_cutoff"),
+        *key,
         mode.alias("_write_mode"),
-        *[F.when(~is_delete, F.col(name)).alias(name) for name in values],
+        *[F.when(~is_delete, F.col(name)).alias(name) for name in feed.columns if name not in key],
     )
+
+
+def _stamp(cutoff: datetime) -> str:
+    return f"{cutoff.astimezone(UTC):%Y%m%dT%H%M%S.%f}Z"
+
+
+def _job_id(cutoff: datetime) -> str:
+    return f"cutoff-{_stamp(cutoff)}"
+
+
+def _records(destination: Database, table: str) -> str:
+    return destination.job_folder(table, "cutoffs")
+
+
+def _record(target: Target, cutoff: datetime) -> None:
+    folder = _records(target.database, target.table)
+    SharedPath(target.database.spark, f"{folder}/{_stamp(cutoff)}").create_text("")

@@ -5,12 +5,14 @@ To write a whole past state back, give a `CopyJob` a read timestamp, or `mirror`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import instant, parse_timestamp
+from rowferry.jobs.sync import mirror
 from rowferry.jobs.write import Target, write_changes
 from rowferry.model import WriteMode
 from rowferry.operators.changes import ChangeSet
@@ -18,6 +20,19 @@ from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
 from rowferry.operators.history import deleted_rows, plan_undo, versions_at
 from rowferry.operators.rules import OUTCOME
 from rowferry.scratch import materialize
+from rowferry.sources.database import Database
+
+
+def restore_tables(source: Database, targets: Sequence[Target], at: str | datetime) -> None:
+    """Returns tables, in order, to what the source's tables of their names held at one time.
+
+    The time is checked for all of them before any is written. Columns that a history does not keep
+    stay as they are, and are null in a row that comes back. Only differences are written, so a run
+    after a stop finishes the rest, and one after that changes nothing.
+    """
+    states = source.read_together([target.table for target in targets], at)
+    for target in targets:
+        mirror(states[target.table], target)
 
 
 def undelete(

@@ -13,7 +13,7 @@ from rowferry.jobs.write import Target, write_changes
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.changes import ChangeSet
 from rowferry.operators.compare import merge_edits, pair_rows, shared_values
-from rowferry.operators.joins import join_by_key
+from rowferry.operators.joins import join_by_key, match_stored
 from rowferry.scratch import materialize
 from rowferry.session import run_together
 from rowferry.sources.files import new_label
@@ -36,6 +36,19 @@ def mirror(
     return actions
 
 
+def keep_newest(rows: DataFrame, target: Target, time_column: str) -> None:
+    """Upserts the rows, given once per key, that the table lacks or holds with an earlier time.
+
+    A stored null is earlier than any time. On a tie the stored row stays.
+    """
+    spec, time = target.spec, F.col(time_column)
+    stored = target.read().select(*spec.key, F.struct(time).alias("_stored"))
+    compared = match_stored(rows, stored, spec, "left")
+    newer = compared.where(F.isnull("_stored") | (F.struct(time) > F.col("_stored")))
+    changes = ChangeSet(newer.drop("_stored"), WriteMode.INSERT_OR_UPDATE, unique_by=spec.key)
+    write_changes(target, changes)
+
+
 def retry_failures(
     failure_lines: DataFrame,
     source: DataFrame,
@@ -92,13 +105,14 @@ def move_rows(source: Target, archive: Target, condition: Column, job_id: str) -
     spec = source.spec
     if lacking := set(spec.columns) - set(archive.spec.columns):
         raise JobError(f"The archive has no column {', '.join(sorted(lacking))}")
+    identity = f"{source.database.address} {source.table} {condition}"
     selected = source.read().where(condition)
     copies = ChangeSet(selected, WriteMode.INSERT, unique_by=spec.key)
-    write_changes(archive, copies, job_id=f"{job_id}.archive")
+    write_changes(archive, copies, job_id=f"{job_id}.archive", description=identity)
 
     safe = pair_rows(selected, archive.read(), spec, "inner").where("_finding = 'same'")
     deletes = ChangeSet(safe.select(*spec.key), WriteMode.DELETE, unique_by=spec.key)
-    write_changes(source, deletes, job_id=f"{job_id}.purge")
+    write_changes(source, deletes, job_id=f"{job_id}.purge", description=identity)
 
 
 def _actions(pairs: DataFrame, spec: TableSpec, values: Sequence[str], *kept: str) -> DataFrame:

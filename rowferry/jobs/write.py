@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 import hashlib
-import logging
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
 
 from rowferry.errors import JobError
-from rowferry.model import TableSpec, WriteMode, element_type
-from rowferry.operators.changes import ChangeSet
+from rowferry.model import TableSpec, WriteMode
+from rowferry.operators.changes import ChangeSet, with_typed_nulls
+from rowferry.operators.joins import join_by_key
+from rowferry.operators.merge import NetChanges
 from rowferry.operators.rules import Relatives
-from rowferry.operators.screening import Counts, Screening, count_outcomes
+from rowferry.operators.screening import Counts, Screening, count_outcomes, needs_stored_rows
 from rowferry.plan_facts import is_plain_scan
 from rowferry.scratch import materialize
 from rowferry.session import run_together
 from rowferry.sources.database import Database
-from rowferry.sources.files import OutputFolder, new_label
+from rowferry.sources.files import OutputFolder, SharedPath, new_label
 from rowferry.sources.logs import append_log
 
-_LOG = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Target:
@@ -57,6 +56,25 @@ class Target:
         if self.failure_log:
             append_log(lines, self.failure_log, job_id)
 
+    def send(
+        self, steps: Sequence[NetChanges], job_id: str, at: datetime | None = None
+    ) -> DataFrame | None:
+        """Applies changes that need no screening, and leaves the table alone if there are none.
+
+        Those that the database refuses are logged, and their keys returned, as by its `apply`.
+        """
+        if _union([step.rows.select() for step in steps]).isEmpty():
+            return None
+        refused = self.database.apply(self.table, steps, job_id, at)
+        if refused is not None:
+            failed = [
+                ChangeSet(join_by_key(step.rows, refused, self.spec, "semi"), step.mode)
+                for step in steps
+            ]
+            lines = _union([changes.report(self.table) for changes in failed])
+            self.log_failures(lines, f"{job_id}.refused")
+        return refused
+
 
 class WriteRun:
     """One write of change sets, which must not share a key, to a table.
@@ -88,6 +106,7 @@ class WriteRun:
         self._change_sets = [
             self._fix(changes, number, description) for number, changes in enumerate(change_sets)
         ]
+        self._version = target.database.version(target.table)
         self._screenings = self._screen()
 
     def finish(self) -> WriteRun:
@@ -106,7 +125,8 @@ class WriteRun:
         if not any(screening.can_change_table for screening in self._screenings):
             return
         steps = [screening.net_changes for screening in self._screenings]
-        refused_keys = self.target.database.apply(self.target.table, steps, self.job_id)
+        database, table = self.target.database, self.target.table
+        refused_keys = database.apply(table, steps, self.job_id, version=self._version)
         for screening in self._screenings:
             screening.refused_keys = refused_keys
 
@@ -136,26 +156,33 @@ class WriteRun:
         """Counts the attempted, applied, superseded and rejected changes, in one more pass."""
         return count_outcomes(self.outcomes)
 
-    def log_counts(self) -> Counts:
-        """Takes the `counts` and states them in the application's log."""
-        counts = self.counts()
-        _LOG.info("Job %s on table %s: %s", self.job_id, self.target.table, counts)
-        return counts
+    def write_counts(self, folder: str) -> None:
+        """Stores the `counts` in a folder as ``<job id>.json``, unless they are there already."""
+        file = SharedPath(self._spark, f"{folder}/{self.job_id}.json")
+        if not file.exists():
+            file.create_text(json.dumps(asdict(self.counts())))
 
     def _screen(self) -> list[Screening]:
         database, spec = self.target.database, self._spec
-        stored = database.read_before(spec.name, self.job_id)
+        if any(needs_stored_rows(changes, spec) for changes in self._change_sets):
+            stored = database.read_before(spec.name, self.job_id)
+        else:
+            stored = database.no_rows(spec.name)
         deletes = any(changes.mode is WriteMode.DELETE for changes in self._change_sets)
         relatives = Relatives(
             database.parent_keys(spec.name, self.job_id),
             database.child_links(spec.name, self.job_id) if deletes else (),
         )
-        return [Screening(stored, changes, spec, relatives) for changes in self._change_sets]
+        screenings = [Screening(stored, changes, spec, relatives) for changes in self._change_sets]
+        if self.target.failure_log:
+            for screening in screenings:
+                screening.save_costly_decisions()
+        return screenings
 
     def _fix(self, changes: ChangeSet, number: int, description: str) -> ChangeSet:
         if not self._is_restartable and is_plain_scan(changes.rows):
             return changes
-        rows = _with_typed_nulls(changes.slotted())
+        rows = with_typed_nulls(changes.slotted())
         if self._is_restartable:
             identity = [description, changes.mode, changes.order_by, changes.rows.dtypes]
             saved = self._save_for_restart(rows, f"changes-{number}", repr(identity))
@@ -173,20 +200,12 @@ class WriteRun:
         return self._spark.read.schema(rows.schema).parquet(saved.path)
 
 
-def write_changes(target: Target, *change_sets: ChangeSet, job_id: str | None = None) -> WriteRun:
+def write_changes(
+    target: Target, *change_sets: ChangeSet, job_id: str | None = None, description: str = ""
+) -> WriteRun:
     """Applies change sets to a table in one write, and writes the target's logs."""
-    return WriteRun(target, change_sets, job_id).finish()
+    return WriteRun(target, change_sets, job_id, description).finish()
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _with_typed_nulls(rows: DataFrame) -> DataFrame:
-    """Gives untyped nulls a type that files can hold. A null of any type fits any column."""
-    typed = {
-        field.name: F.col(field.name).cast(field.dataType.simpleString().replace("void", "string"))
-        for field in rows.schema
-        if isinstance(element_type(field.dataType), NullType)
-    }
-    return rows.withColumns(typed)

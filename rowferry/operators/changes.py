@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from rowferry.errors import JobError, UnwritableResult
 from rowferry.functions.lines import delete_line, write_line
-from rowferry.model import JSON_MARK, WriteMode
+from rowferry.model import JSON_MARK, WriteMode, element_type
 
 _SCALARS = (
     BooleanType,
@@ -111,6 +111,16 @@ class ChangeSet:
         return self.slotted().select(self.line(table))
 
 
+def with_typed_nulls(rows: DataFrame) -> DataFrame:
+    """Gives untyped nulls a type that files can hold. A null of any type fits any column."""
+    typed = {
+        field.name: F.col(field.name).cast(field.dataType.simpleString().replace("void", "string"))
+        for field in rows.schema
+        if isinstance(element_type(field.dataType), NullType)
+    }
+    return rows.withColumns(typed)
+
+
 def _check_column(field: StructField, position: int) -> None:
     # Spark names an expression after its text and marks it so; the mark can outlive a renaming.
     is_made_up = "__autoGeneratedAlias" in field.metadata and not field.name.isidentifier()

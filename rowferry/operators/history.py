@@ -95,15 +95,22 @@ def net_changes_by_tick(feed: ChangeFeed, ticks: Ticks, stored: DataFrame) -> Da
     """What takes a copy from one tick's state to the next, starting from the ``stored`` rows.
 
     The result has at most one version per key and ``_tick``. A deletion only appears if the copy
-    has the key by then. The feed should hold just the versions that ``stored`` has not seen.
+    has the key by then. The whole state at the first tick is held against the stored commit times,
+    so it also brings in versions that arrived too late for the runs that stored those rows.
     """
     newest = feed.until(ticks.at(ticks.count - 1)).newest(_tick=ticks.first_to_see(F.col(COMMIT)))
-    start = stored.select(*feed.key, F.lit(-1).alias("_tick"), F.lit(False).alias(DELETED))
+    start = {"_tick": F.lit(-1), DELETED: F.lit(False)}
+    if feed.spec.history.commit_column in stored.columns:
+        start[COMMIT] = feed.commit_of(stored)
     # The window sees one row per tick, however many versions the key has.
-    was_absent = F.lag(DELETED, default=True).over(Window.partitionBy(*feed.key).orderBy("_tick"))
+    by_tick = Window.partitionBy(*feed.key).orderBy("_tick")
+    stays_absent = F.col(DELETED) & F.lag(DELETED, default=True).over(by_tick)
+    is_stored = ~F.col(DELETED) & F.lag(COMMIT).over(by_tick).eqNullSafe(F.col(COMMIT))
     return (
-        newest.unionByName(start, allowMissingColumns=True)
-        .withColumn("_no_effect", F.col(DELETED) & was_absent)
+        newest.unionByName(
+            stored.withColumns(start).select(*feed.key, *start), allowMissingColumns=True
+        )
+        .withColumn("_no_effect", stays_absent | is_stored)
         .where("_tick >= 0 AND NOT _no_effect")
         .select("_tick", DELETED, *feed.columns)
     )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import JobError
 from rowferry.functions.lines import delete_line, write_line
+from rowferry.functions.logic import all_of
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, Binding, bind
 from rowferry.operators.changes import ChangeSet
@@ -26,10 +27,21 @@ from rowferry.scratch import materialize
 
 @dataclass(frozen=True)
 class Replay:
-    """The net effect of a backlog, and the ``line`` of each change that failed on the way."""
+    """The net effect of a backlog, and what became of its changes.
+
+    Attributes:
+        steps: what to merge into the table. No key is in two steps.
+        failure_lines: the ``line`` of each change that failed on the way.
+        accepted: the key and ``_line`` of each other change.
+    """
 
     steps: list[NetChanges]
     failure_lines: DataFrame
+    accepted: DataFrame
+
+    def lines_of(self, keys: DataFrame) -> DataFrame:
+        """The ``line`` of every accepted change to these keys."""
+        return lookup(self.accepted, keys, keys.columns, "semi").select("_line").toDF("line")
 
 
 def replay(
@@ -39,7 +51,8 @@ def replay(
 
     ``order_column`` is an integer that no two changes share, and ``mode_column`` names each
     change's write mode. All other columns are supplied values, the key first. A change without
-    a position, with an unknown mode or with an invalid value fails alone.
+    a position, with an unknown mode or with an invalid value fails alone. A delete of a key that
+    no row can have, such as null, finds nothing and does not fail.
     """
     changes = ChangeSet(backlog, WriteMode.INSERT_OR_UPDATE, order_by=(order_column, mode_column))
     binding = bind(changes, spec)
@@ -50,13 +63,18 @@ def replay(
         raise JobError(f"A backlog cannot keep the unique columns and foreign keys of {spec.name}")
     position, mode = map(F.col, changes.order_slots)
 
-    only_key_counts = (mode == WriteMode.DELETE) & ~F.col(BAD_COLUMN).isin(*spec.key)
-    has_good_values = F.isnull(BAD_COLUMN) | only_key_counts
+    key_converts = all_of(F.isnull(binding.slots[name]) | F.isnotnull(name) for name in spec.key)
+    has_good_values = F.when(mode == WriteMode.DELETE, key_converts).otherwise(F.isnull(BAD_COLUMN))
     is_valid = (position.isNotNull() & mode.isin(*WriteMode) & has_good_values).eqNullSafe(True)
     rows = binding.converted()
     tried = materialize(_with_failures(rows.where(is_valid), stored, binding))
     failed = tried.where("_fails").drop("_fails").unionByName(rows.where(~is_valid))
-    return Replay(_net_effect(tried.where("NOT _fails"), binding), _lines(failed, binding))
+    succeeded, line = tried.where("NOT _fails"), _line(binding)
+    return Replay(
+        _net_effect(succeeded, binding),
+        failed.select(line.alias("line")),
+        succeeded.select(*spec.key, line.alias("_line")),
+    )
 
 
 def _with_failures(valid: DataFrame, stored: DataFrame, binding: Binding) -> DataFrame:
@@ -76,17 +94,21 @@ def _net_effect(succeeded: DataFrame, binding: Binding) -> list[NetChanges]:
     """A delete or replace wipes the stored row; after that only a key's last change matters."""
     key = binding.spec.key
     position, mode = map(F.col, binding.changes.order_slots)
-    wiped = succeeded.where(mode.isin(WriteMode.DELETE, WriteMode.REPLACE)).select(*key).distinct()
-    row = F.when(mode != WriteMode.DELETE, F.struct(*binding.slots))
-    last = succeeded.groupBy(*key).agg(F.max_by(row, position).alias("_row"))
-    written = last.where(F.isnotnull("_row")).select("_row.*")
-    return [NetChanges(wiped, WriteMode.DELETE), NetChanges(written, WriteMode.INSERT_OR_UPDATE)]
-
-
-def _lines(rows: DataFrame, binding: Binding) -> DataFrame:
+    wiped = F.bool_or(mode.isin(WriteMode.DELETE, WriteMode.REPLACE)).alias("_wiped")
+    row = F.max_by(F.when(mode != WriteMode.DELETE, F.struct(*binding.slots)), position)
+    last = materialize(succeeded.groupBy(*key).agg(row.alias("_row"), wiped))
+    written = last.where(F.isnotnull("_row"))
+    return [
+        NetChanges(last.where(F.isnull("_row")).select(*key), WriteMode.DELETE),
+        NetChanges(written.where("_wiped").select("_row.*"), WriteMode.REPLACE),
+        NetChanges(written.where("NOT _wiped").select("_row.*"), WriteMode.INSERT_OR_UPDATE),
+    ]
+
+
+def _line(binding: Binding) -> Column:
     spec, supplied = binding.spec, binding.changes.supplied
     mode = F.col(binding.changes.order_slots[1])
     key_slots = [binding.slots[column] for column in spec.key]
     deleted = delete_line(spec.name, {slot: supplied[slot] for slot in key_slots})
     written = write_line(F.coalesce(F.lower(mode), F.lit("NULL")), spec.name, supplied)
-    return rows.select(F.when(mode == WriteMode.DELETE, deleted).otherwise(written).alias("line"))
+    return F.when(mode == WriteMode.DELETE, deleted).otherwise(written)

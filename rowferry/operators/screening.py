@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowferry.model import Outcome, TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, bind
-from rowferry.operators.changes import ChangeSet
+from rowferry.operators.changes import ChangeSet, with_typed_nulls
 from rowferry.operators.joins import lookup, match_stored
 from rowferry.operators.merge import NetChanges, merge
 from rowferry.operators.rules import (
@@ -27,6 +27,7 @@ from rowferry.operators.rules import (
     decide_all_but_first,
 )
 from rowferry.operators.skew import NO_REPEATS, KeyLoad, measure_keys, pick_per_key
+from rowferry.scratch import materialize
 
 _UNDECIDED = f"{OUTCOME} IS NULL"
 _REJECTED = f"{OUTCOME} != '{Outcome.SUPERSEDED}'"
@@ -80,6 +81,14 @@ class Screening:
         self._checked = self._check_values()
         self._load = self._measure_keys()
         self._checked = self._check_foreign_keys(relatives or Relatives())
+        self._is_saved = False
+
+    def save_costly_decisions(self) -> None:
+        """Decides every change now, if that ranks them or checks JSON, for all outputs to share."""
+        ranks = self._unique_columns or (self._mode is WriteMode.INSERT and self._load.repeats)
+        if ranks or any(map(self._stores, self._spec.json)):
+            self._decided = materialize(with_typed_nulls(self._decided))
+            self._is_saved = True
 
     @property
     def can_change_table(self) -> bool:
@@ -100,7 +109,7 @@ class Screening:
         key = self._spec.key
         if self._binding.misfit:
             return NetChanges(self._stored.select(*key).limit(0), WriteMode.DELETE)
-        if self._unique_columns:
+        if self._unique_columns or self._is_saved:
             return NetChanges(self._decided.where(_UNDECIDED).select(*self._columns), self._mode)
 
         rows = self._checked.where(_UNDECIDED)
@@ -148,7 +157,7 @@ class Screening:
     @property
     def _rejected(self) -> DataFrame:
         needs_ranking = self._mode is WriteMode.INSERT or self._unique_columns
-        if needs_ranking or self.refused_keys is not None:
+        if needs_ranking or self._is_saved or self.refused_keys is not None:
             return self._settled.where(_REJECTED)
         return self._looked_up.where(_REJECTED)
 
@@ -215,6 +224,15 @@ class Screening:
         return rows.select(*self._changes.as_supplied(), OUTCOME, BAD_COLUMN)
 
 
+def needs_stored_rows(changes: ChangeSet, spec: TableSpec) -> bool:
+    """Whether the outcome of any of the changes can depend on what the table holds."""
+    if changes.mode is WriteMode.INSERT_OR_UPDATE:
+        return bool(spec.unique or bind(changes, spec).omitted_required_columns)
+    if changes.mode is WriteMode.REPLACE:
+        return bool(spec.unique)
+    return changes.mode is not WriteMode.DELETE
+
+
 def count_outcomes(outcomes: DataFrame) -> Counts:
     """Counts changes by their `OUTCOME`."""
     found = dict(outcomes.groupBy(OUTCOME).count().collect())

@@ -20,16 +20,20 @@ class QueryOutline:
         tables: the tables it reads, in lower case.
         unnamed_constants: the positions of the constants it selects without an alias, which Spark
             names after their values. Those that follow a ``*`` are counted from the end.
+        starred_constants: the names, in lower case, of such constants in subqueries that a ``*``
+            brings into the result.
     """
 
     tables: frozenset[str]
     unnamed_constants: tuple[int, ...]
+    starred_constants: frozenset[str]
 
 
 def outline_query(spark: SparkSession, sql: str) -> QueryOutline:
     """Outlines a query with Spark's own parser, which refuses any other kind of statement."""
     plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-    return QueryOutline(frozenset(_tables(plan, frozenset())), tuple(_unnamed_constants(plan)))
+    tables, starred = _tables(plan, frozenset()), _constant_names(plan, {}, is_outermost=True)
+    return QueryOutline(frozenset(tables), tuple(_unnamed_constants(plan)), frozenset(starred))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -90,13 +94,49 @@ def _unnamed_constants(plan: Any) -> Iterator[int]:
     items = _select_list(plan)
     stars = [position for position, item in enumerate(items) if "Star" in item.nodeName()]
     for position, item in enumerate(items):
-        if item.nodeName() == "UnresolvedAlias" and item.child().nodeName() == "Literal":
+        if _is_unnamed_constant(item):
             if not stars or position < stars[0]:
                 yield position
             elif position > stars[-1]:
                 yield position - len(items)
 
 
+def _is_unnamed_constant(item: Any) -> bool:
+    return item.nodeName() == "UnresolvedAlias" and item.child().nodeName() == "Literal"
+
+
+def _constant_names(
+    plan: Any, defined: dict[str, set[str]], only: str | None = None, is_outermost: bool = False
+) -> set[str]:
+    """The names that Spark makes up for constants in a plan's result, or ``only`` in one table."""
+    kind, children = plan.nodeName(), _as_list(plan.children())
+    if kind == "UnresolvedRelation":
+        name = plan.tableName().lower()
+        return defined.get(name, set()) if only in (None, name) else set()
+    if kind == "SubqueryAlias":
+        is_wanted = only in (None, plan.alias().lower())
+        return _constant_names(children[0], defined) if is_wanted else set()
+    if kind in ("Project", "Aggregate"):
+        names, chosen = set(), set()
+        for item in _select_list(plan):
+            if "Star" in item.nodeName():
+                table = item.target().get().last().lower() if item.target().isDefined() else None
+                names |= _constant_names(children[0], defined, table)
+            elif item.nodeName() == "Alias":
+                chosen.add(item.name().lower())
+            elif _is_unnamed_constant(item) and not is_outermost:
+                names |= {item.child().toString().lower(), item.child().sql().lower()}
+        return names - chosen
+    if kind == "UnresolvedWith":
+        for query in _as_list(plan.innerChildren()):
+            defined = defined | {query.alias().lower(): _constant_names(query, defined)}
+    elif kind == "UnresolvedSubqueryColumnAliases":
+        children = []
+    elif kind in ("Union", "Except", "Intersect"):
+        children = children[:1]
+    return set().union(*(_constant_names(child, defined, only, is_outermost) for child in children))
+
+
 def _select_list(plan: Any) -> list[Any]:
     """The items of the outermost ``SELECT``; of the first one, in a set operation."""
     while plan.nodeName() not in ("Project", "Aggregate"):

@@ -2,8 +2,9 @@
 
 Every job is a function of a session and a folder of Parquet tables, laid out as in
 `rowferry.plans.tables`, and returns its result as a DataFrame. The folder is only read: a job that
-writes does so in a `Workspace` of its own. Where a result can be stated exactly, ``sql/<job>.sql``
-states it independently in DuckDB's SQL, and the tests hold the job to it.
+writes does so in the `Workspace` at its argument ``folder``, where it finds what earlier jobs have
+stored, or else in a new one. Where a result can be stated exactly, ``sql/<job>.sql`` states it
+independently in DuckDB's SQL, and the tests hold the job to it.
 """
 
 import inspect

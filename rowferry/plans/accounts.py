@@ -20,9 +20,9 @@ ACCOUNTS = Family("owners", "owner_id", children=("source_rows", "source_entries
 _COPIED = {"source_rows": "rows_copied", "source_entries": "entries_copied"}
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deletes closed owners, their descendants and all that these own, and counts it per owner."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     for spec in (OWNERS, SOURCE_ROWS, SOURCE_ENTRIES):
         work.clone(spec)
     owners = work.destination.read("owners")
@@ -33,24 +33,28 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parent_first_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def parent_first_copy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies the owners whose parents can all be stored, and returns outcomes and waves."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     copy = work.empty(OWNERS.renamed("owners"))
     return copy_parents_first(work.source.read("owners"), copy, "parent_id")
 
 
-def repoint_merged_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def repoint_merged_owners(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Hands each row of a merged owner to the owner that survived, and returns every outcome."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(SOURCE_ROWS, report=True)
     outcomes = repoint(rows, work.source.read("owners"), "owner_id", "merged_into")
     return outcomes.withColumnsRenamed({"old_id": "old_owner_id", "new_id": "owner_id"})
 
 
-def copy_closed_subset(spark: SparkSession, data_dir: str, zone: str = "kelmoor") -> DataFrame:
+def copy_closed_subset(
+    spark: SparkSession, data_dir: str, zone: str = "kelmoor", folder: str | None = None
+) -> DataFrame:
     """Copies one zone's owners, every owner they link to and all their rows, so no link breaks."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     owners, links = work.source.read("owners"), ("parent_id", "merged_into")
     members = reachable(owners, "owner_id", links, F.col("home_zone") == zone)
     family = replace(ACCOUNTS, children=("source_rows",))
@@ -58,26 +62,34 @@ def copy_closed_subset(spark: SparkSession, data_dir: str, zone: str = "kelmoor"
 
 
 def sampled_test_copy(
-    spark: SparkSession, data_dir: str, chance: float = 0.1, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    chance: float = 0.1,
+    seed: int = 1,
+    folder: str | None = None,
 ) -> DataFrame:
     """Fills a test database with a repeatable sample of owners, each with all that it owns."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     owners = work.source.read("owners").select("owner_id")
     picked = owners.where(is_sampled(OWNERS.key, chance, seed))
     return copy_members(ACCOUNTS, picked, work.source, work.destination).withColumnsRenamed(_COPIED)
 
 
-def split_database_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_database_by_zone(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Splits the accounts into one database per zone, and returns what each one stores."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     shards = Shards(work.source, ACCOUNTS, "home_zone", f"{work.folder}/zones")
     shards.write()
     return shards.counts().withColumnRenamed("parent_count", "owner_count")
 
 
-def partitioned_read(spark: SparkSession, data_dir: str, count: int = 16) -> DataFrame:
+def partitioned_read(
+    spark: SparkSession, data_dir: str, count: int = 16, folder: str | None = None
+) -> DataFrame:
     """Extracts the entries in key ranges of about equal size, however many one owner has."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     entries = work.source.read("source_entries")
     ranges = KeyRanges.balance(entries, SOURCE_ENTRIES.key, count)
     return plain_names(extract_ranges(entries, ranges, f"{work.folder}/ranges"))

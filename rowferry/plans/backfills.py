@@ -12,7 +12,7 @@ from rowferry.functions.json_text import integer_member, json_document, string_m
 from rowferry.jobs.write import Target, write_changes
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.changes import ChangeSet
-from rowferry.plans.tables import DEST_ROWS, SOURCE_ENTRIES, SOURCE_ROWS, TYPED_ROWS
+from rowferry.plans.tables import DEST_ROWS, OWNERS, SOURCE_ENTRIES, SOURCE_ROWS, TYPED_ROWS
 from rowferry.plans.workspace import Workspace
 
 OWNER_SUMMARY = TableSpec(
@@ -23,44 +23,48 @@ OWNER_SUMMARY = TableSpec(
 )
 
 
-def transform_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_in_place(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Multiplies the amounts of open rows by 100 in the table that they are read from.
 
     The job has an id, so running it again after a stop multiplies nothing twice. It divides by
     0.01 because Spark would round the product to six decimals, while the quotient is exact.
     """
     sql = "SELECT row_key, amount / 0.01 AS amount FROM source_rows WHERE row_state = 'open'"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(SOURCE_ROWS, report=True)
     return work.store(sql, "INSERT_OR_UPDATE", rows, source=rows.database, job_id="to-cents")
 
 
-def bulk_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Overwrites two columns of the destination's rows. Keys that it lacks fail alone."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     sql = "SELECT row_key, amount, row_state FROM source_rows"
     return work.store(sql, "UPDATE", work.clone(DEST_ROWS, report=True))
 
 
-def write_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_nulls(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Erases three columns in the rows of closed accounts, and leaves the other columns alone."""
     sql = """
         SELECT row_key, NULL AS row_value, NULL AS amount, NULL AS dest_note
         FROM dest_rows
         WHERE owner_id IN (SELECT owner_id FROM owners WHERE closed_on IS NOT NULL)
     """
-    work = Workspace(spark, data_dir)
-    return work.store(sql, "UPDATE", work.clone(DEST_ROWS, report=True))
+    work = Workspace(spark, data_dir, folder)
+    work.clone(OWNERS)
+    rows = work.clone(DEST_ROWS, report=True)
+    return work.store(sql, "UPDATE", rows, source=rows.database)
 
 
-def query_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_join_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fills a new column with each row's owner's zone. Adaptive execution splits a hot owner."""
     sql = "SELECT row_key, home_zone FROM source_rows JOIN owners USING (owner_id)"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "UPDATE", work.clone(SOURCE_ROWS.with_columns("home_zone STRING")))
 
 
-def query_scalar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_scalar_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Fills five new columns from each row's text, time and amount, and returns them by key.
 
     The UTC date is counted from the epoch, because a cast would use the session's time zone.
@@ -87,13 +91,13 @@ def query_scalar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         """state_code STRING, value_head STRING, commit_month DATE, expires_on DATE,
         amount_rounded DECIMAL(38,2)"""
     )
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return _added_columns(work.store(sql, "UPDATE", work.clone(widened)), SOURCE_ROWS)
 
 
-def promote_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_json_fields(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fills three typed columns from members of a JSON column, and returns them by key."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     added = "json_kind STRING, json_size BIGINT, json_zone STRING"
     target = work.clone(TYPED_ROWS.with_columns(added))
     documents = target.read().select("typed_id", json_document(F.col("json_col")).alias("document"))
@@ -107,14 +111,16 @@ def promote_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _added_columns(target.read(), TYPED_ROWS)
 
 
-def query_array_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_array_json_flatten(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Turns an array of JSON documents into a child table with one row per element."""
     spec = TableSpec(
         "json_elements",
         "typed_id BIGINT NOT NULL, element_no BIGINT NOT NULL, element_text STRING, kind STRING",
         key=("typed_id", "element_no"),
     )
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     target = work.empty(spec)
     elements = (
         work.source.read("typed_rows")
@@ -137,7 +143,7 @@ def refresh_owner_summary(rows: DataFrame, summary: Target) -> None:
     write_changes(summary, ChangeSet(figures, WriteMode.INSERT_OR_UPDATE, unique_by=("owner_id",)))
 
 
-def query_top_k_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_top_k_copy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies the hundred rows with the largest amounts into a table of their own."""
     sql = """
         SELECT * FROM source_rows
@@ -145,11 +151,11 @@ def query_top_k_copy(spark: SparkSession, data_dir: str) -> DataFrame:
         ORDER BY amount DESC, row_key
         LIMIT 100
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(SOURCE_ROWS.renamed("largest_rows")))
 
 
-def query_set_ops_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_set_ops_copy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stores the intersection and both differences of two tables, each row marked with its side.
 
     Grouping their union gives all three from one scan and one shuffle.
@@ -168,7 +174,7 @@ def query_set_ops_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = f"side STRING NOT NULL, {SOURCE_ENTRIES.ddl}"
     spec = TableSpec("reconciled_entries", columns, ("side", *SOURCE_ENTRIES.key))
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(spec))
 
 

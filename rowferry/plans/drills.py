@@ -25,9 +25,11 @@ _SECOND_COLUMNS = {
 }
 
 
-def abort_unwritable_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def abort_unwritable_result(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Runs six jobs with an unwritable column and one without, and counts what each stored."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
 
     def attempt(name: str, mode: str, column: str) -> DataFrame:
         table, message = work.empty(TYPED_ROWS.renamed(f"{name}_rows"), report=True), None
@@ -44,17 +46,19 @@ def abort_unwritable_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [attempt(name, *job) for name, job in _SECOND_COLUMNS.items()])
 
 
-def copy_with_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_with_unknown_columns(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Runs a query whose names fit no column, and returns the two logs that list every row."""
     sql = "SELECT try_multiply(row_key, 15) AS notkey, 'hello' AS notvalue FROM source_rows"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(DEST_ROWS, report=True)
     work.run(sql, "INSERT", rows)
     reported = read_log(spark, rows.report).select(F.lit("report").alias("log_kind"), "line")
     return reported.union(read_log(spark, rows.failure_log).select(F.lit("failure"), "line"))
 
 
-def reject_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_key_mismatch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Returns the rejects of three jobs that supply more or less than the key.
 
     Part of a key never stands for a range of rows, so each job leaves the table as it is.
@@ -64,7 +68,7 @@ def reject_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         "long_delete": ("DELETE", "holder_id, ledger, seq_no, request_id"),
         "short_update": ("UPDATE", "holder_id AS owner_id, ledger AS book, 0 AS quantity"),
     }
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     entries = work.clone(DEST_ENTRIES)
 
     def rejects(name: str, mode: str, columns: str) -> DataFrame:
@@ -75,9 +79,9 @@ def reject_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, results).toDF("job_name", "holder_id", "ledger", "reason")
 
 
-def restart_stopped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_stopped_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Abandons an insert once its table is stored and before its logs are, then runs it again."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     entries = work.clone(DEST_ENTRIES, report=True)
     job = work.job("SELECT * FROM source_entries", "INSERT", entries, job_id="load-entries")
     job.start().store()

@@ -20,7 +20,7 @@ def source_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return SourceQuery(open_source(spark, data_dir), sql).rows
 
 
-def project_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_transform(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies the orders into a ticket table under a computed text key and renamed columns."""
     sql = """
         SELECT 'order-' || o_orderkey AS ticket, o_custkey AS customer,
@@ -28,18 +28,18 @@ def project_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM orders
     """
     columns = "ticket STRING NOT NULL, customer BIGINT, priority STRING, origin STRING"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(TableSpec("tickets", columns, ("ticket",))))
 
 
-def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies only the open, urgent orders. The condition is pushed down to the files."""
     sql = "SELECT * FROM orders WHERE o_orderstatus = 'O' AND o_orderpriority = '1-URGENT'"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(ORDERS.renamed("urgent_orders")))
 
 
-def write_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_insert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Loads order lines, many of which repeat a key, into a table that holds each key once."""
     spec = TableSpec(
         "order_lines",
@@ -48,37 +48,36 @@ def write_insert(spark: SparkSession, data_dir: str) -> DataFrame:
         key=("l_orderkey", "l_linenumber"),
     )
     sql = "SELECT l_orderkey, l_linenumber, l_partkey, l_quantity FROM lineitem"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(spec))
 
 
-def write_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Makes every pending order urgent."""
     sql = "SELECT o_orderkey, '1-URGENT' AS o_orderpriority FROM orders WHERE o_orderstatus = 'P'"
-    return _in_place(spark, data_dir, sql, "UPDATE")
+    return _in_place(Workspace(spark, data_dir, folder), sql, "UPDATE")
 
 
-def write_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Restates the prices of open orders in cents, and keeps their other columns."""
     sql = """
         SELECT o_orderkey, o_totalprice * 100 AS o_totalprice FROM orders WHERE o_orderstatus = 'O'
     """
-    return _in_place(spark, data_dir, sql, "INSERT_OR_UPDATE")
+    return _in_place(Workspace(spark, data_dir, folder), sql, "INSERT_OR_UPDATE")
 
 
-def write_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_replace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reduces finished orders to their status and price, which clears the customer and the rest."""
     sql = "SELECT o_orderkey, o_orderstatus, o_totalprice FROM orders WHERE o_orderstatus = 'F'"
-    return _in_place(spark, data_dir, sql, "REPLACE")
+    return _in_place(Workspace(spark, data_dir, folder), sql, "REPLACE")
 
 
-def write_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_delete(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deletes the finished orders."""
     sql = "SELECT o_orderkey FROM orders WHERE o_orderstatus = 'F'"
-    return _in_place(spark, data_dir, sql, "DELETE")
+    return _in_place(Workspace(spark, data_dir, folder), sql, "DELETE")
 
 
-def _in_place(spark: SparkSession, data_dir: str, sql: str, mode: str) -> DataFrame:
-    work = Workspace(spark, data_dir)
+def _in_place(work: Workspace, sql: str, mode: str) -> DataFrame:
     orders = work.clone(ORDERS)
     return work.store(sql, mode, orders, source=orders.database)

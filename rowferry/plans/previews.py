@@ -15,47 +15,47 @@ from rowferry.sources.logs import read_log
 _REQUESTED_KEYS = "SELECT holder_id, ledger, seq_no FROM purge_requests"
 
 
-def dry_run_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_run_copy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The written report of a copy that neither reads nor changes its destination."""
     sql = "SELECT row_key, row_value FROM source_rows"
-    return _dry_run(spark, data_dir, sql, "INSERT", "dest_rows")
+    return _dry_run(Workspace(spark, data_dir, folder), sql, "INSERT", "dest_rows")
 
 
-def dry_run_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_run_delete(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The written report of a delete by composite key that is not carried out."""
-    return _dry_run(spark, data_dir, _REQUESTED_KEYS, "DELETE", "dest_entries")
+    return _dry_run(Workspace(spark, data_dir, folder), _REQUESTED_KEYS, "DELETE", "dest_entries")
 
 
-def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The written report of an update that would make every pending order urgent."""
     sql = "SELECT o_orderkey, '1-URGENT' AS o_orderpriority FROM orders WHERE o_orderstatus = 'P'"
-    return _dry_run(spark, data_dir, sql, "UPDATE", "orders")
+    return _dry_run(Workspace(spark, data_dir, folder), sql, "UPDATE", "orders")
 
 
-def mutation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutation_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The written report for rows of many types, each line with the key that it names."""
     sql = """
         SELECT typed_id, boolean_col, numeric_col, json_col, bytes_col, timestamp_col, date_col,
                int64_array, string_array
         FROM typed_rows
     """
-    report = _dry_run(spark, data_dir, sql, "INSERT_OR_UPDATE", "typed_copy")
+    report = _dry_run(Workspace(spark, data_dir, folder), sql, "INSERT_OR_UPDATE", "typed_copy")
     key = integer_key_of(F.col("line"), "typed_copy", "typed_id")
     return report.select(key.alias("typed_id"), "line")
 
 
-def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_set(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The changes of a load as rows: one per result row, repeated and invalid ones included."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     sql = "SELECT row_key, row_value FROM staged_rows"
     job = work.job(sql, "REPLACE", work.target("dest_rows"))
     constants = F.lit(job.mode).alias("write_mode"), F.lit(job.table).alias("table_name")
     return job.changes().rows.select(*constants, "*")
 
 
-def project_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_delete_keys(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The keys that a delete would look for, under the names of the columns they bind to."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     changes = work.job(_REQUESTED_KEYS, "DELETE", work.target("dest_entries")).changes()
     return bind(changes, DEST_ENTRIES).converted().select(*DEST_ENTRIES.key)
 
@@ -66,8 +66,7 @@ def preview_mode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return mode_impact(source.read("staged_rows"), source.read("dest_rows"), DEST_ROWS)
 
 
-def _dry_run(spark: SparkSession, data_dir: str, sql: str, mode: str, table: str) -> DataFrame:
-    work = Workspace(spark, data_dir)
+def _dry_run(work: Workspace, sql: str, mode: str, table: str) -> DataFrame:
     target = work.target(table, report=True)
     work.job(sql, mode, target, dry_run=True).run()
-    return read_log(spark, target.report)
+    return read_log(work.spark, target.report)

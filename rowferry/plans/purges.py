@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.sync import move_rows
 from rowferry.jobs.write import Target
-from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, SOURCE_ENTRIES, TYPED_KEYS
+from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, OWNERS, SOURCE_ENTRIES, TYPED_KEYS
 from rowferry.plans.workspace import Workspace
 
 EXPIRY = date(2021, 1, 1)
 
 
-def bulk_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_delete(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deletes from the destination every key that the source has, and returns what is left."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(DEST_ROWS, report=True)
     return work.store("SELECT row_key FROM source_rows", "DELETE", rows)
 
 
-def delete_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_by_composite_key(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Deletes the requested entries. The key binds by position, and a null matches only a null."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     sql = "SELECT holder_id, ledger, seq_no FROM purge_requests"
     return work.store(sql, "DELETE", work.clone(DEST_ENTRIES, report=True))
 
@@ -38,7 +40,9 @@ def delete_keys_without_strings(work: Workspace, typed_keys: Target) -> DataFram
     return work.store(sql, "DELETE", typed_keys)
 
 
-def query_semi_anti_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_semi_anti_purge(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Deletes the entries whose owner is gone or closed. Adaptive execution splits a hot owner."""
     sql = """
         SELECT owner_id, book, entry_no
@@ -47,11 +51,15 @@ def query_semi_anti_purge(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT 1 FROM owners WHERE owners.owner_id = entry.owner_id AND closed_on IS NULL
         )
     """
-    work = Workspace(spark, data_dir)
-    return work.store(sql, "DELETE", work.clone(DEST_ENTRIES, report=True))
+    work = Workspace(spark, data_dir, folder)
+    work.clone(OWNERS)
+    entries = work.clone(DEST_ENTRIES, report=True)
+    return work.store(sql, "DELETE", entries, source=entries.database)
 
 
-def purge_expired_entries(spark: SparkSession, data_dir: str, expiry: date = EXPIRY) -> DataFrame:
+def purge_expired_entries(
+    spark: SparkSession, data_dir: str, expiry: date = EXPIRY, folder: str | None = None
+) -> DataFrame:
     """Deletes the entries posted before a date, except the newest of each owner's book.
 
     The newest entry is found by aggregation and excluded by its whole key, so no step gathers a
@@ -71,14 +79,16 @@ def purge_expired_entries(spark: SparkSession, data_dir: str, expiry: date = EXP
             AND entry.entry_no <=> newest.entry_no
         WHERE posted_on < DATE '{expiry.isoformat()}'
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     entries = work.clone(SOURCE_ENTRIES, report=True)
     return work.store(sql, "DELETE", entries, source=entries.database)
 
 
-def archive_then_purge(spark: SparkSession, data_dir: str, expiry: date = EXPIRY) -> DataFrame:
+def archive_then_purge(
+    spark: SparkSession, data_dir: str, expiry: date = EXPIRY, folder: str | None = None
+) -> DataFrame:
     """Moves the entries posted before a date to the archive, and returns both tables."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     source, archive = work.clone(SOURCE_ENTRIES), work.clone(DEST_ENTRIES)
     move_rows(source, archive, F.col("posted_on") < expiry, f"before-{expiry.isoformat()}")
     kept = source.read().select(F.lit("source").alias("stored_in"), "*")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.jobs.sync import merge_three_way, mirror, retry_failures
+from rowferry.jobs.copy import CopyJob
+from rowferry.jobs.sync import keep_newest, merge_three_way, mirror, retry_failures
 from rowferry.operators.compare import (
     column_drift,
     compare_checksums,
     diff_rows,
     group_checksums,
+    pair_rows,
     sampled_findings,
 )
 from rowferry.operators.history import staleness
 from rowferry.operators.run_logs import reconcile_logs
-from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS
+from rowferry.plans.tables import DEST_ENTRIES, DEST_ROWS, SOURCE_ROWS
 from rowferry.plans.workspace import Workspace, open_source, plain_names
 from rowferry.sources.database import Database
 
@@ -55,31 +60,72 @@ def replica_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return staleness(source.read("dest_rows"), source.feed("source_rows"))
 
 
-def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Makes the copy match the source, and returns every key's action and stored row."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     copy = work.clone(DEST_ROWS, report=True)
     actions = plain_names(mirror(work.source.read("source_rows"), copy)).select("row_key", "action")
     return actions.join(copy.read(), "row_key", "full").fillna({"action": "unchanged"})
 
 
-def merge_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_newest_wins(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Consolidates two databases that were both written to, keeping each key's newer row."""
-    sql = """
+    work = Workspace(spark, data_dir, folder)
+    copy = work.clone(DEST_ROWS, report=True)
+    keep_newest(work.source.read("source_rows"), copy, "commit_ts")
+    return copy.read()
+
+
+def migrate_in_stages(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_at: str = "2022-01-01T12:00:00Z",
+    folder: str | None = None,
+) -> DataFrame:
+    """Migrates the rows in five separate jobs, and tells after each how far the copy still differs.
+
+    The jobs load a past state, add the present keys, update what is newer, delete what has gone,
+    and look for newer rows once more. Each works on the table as the one before left it.
+    """
+    everything = "SELECT * FROM source_rows"
+    newer = """
         SELECT * FROM source_rows
-        ANTI JOIN dest_rows
+        SEMI JOIN dest_rows
             ON source_rows.row_key = dest_rows.row_key
-            AND source_rows.commit_ts <= dest_rows.commit_ts
+            AND (source_rows.commit_ts > dest_rows.commit_ts OR dest_rows.commit_ts IS NULL)
     """
-    work = Workspace(spark, data_dir)
-    return work.store(sql, "INSERT_OR_UPDATE", work.clone(DEST_ROWS, report=True))
+    gone = "SELECT row_key FROM dest_rows ANTI JOIN source_rows USING (row_key)"
+    work = Workspace(spark, data_dir, folder)
+    rows, copy = work.clone(SOURCE_ROWS), work.clone(DEST_ROWS, report=True)
+    jobs = [
+        work.job(everything, "INSERT", copy, read_timestamp=loaded_at),
+        work.job(everything, "INSERT", copy),
+        work.job(newer, "UPDATE", copy, source=work.destination),
+        work.job(gone, "DELETE", copy, source=work.destination),
+        work.job(newer, "UPDATE", copy, source=work.destination),
+    ]
+
+    def run_and_compare(number: int, job: CopyJob) -> DataFrame:
+        counts = job.run().counts()
+        return pair_rows(rows.read(), copy.read(), DEST_ROWS).agg(
+            F.lit(number).alias("job_no"),
+            F.lit(counts.attempted).cast("bigint").alias("attempted"),
+            F.lit(counts.rejected).cast("bigint").alias("failed"),
+            F.count("_dest").alias("rows_after"),
+            F.count_if(F.col("_finding") != "same").alias("differing_keys"),
+        )
+
+    return reduce(DataFrame.union, starmap(run_and_compare, enumerate(jobs, 1)))
 
 
 def three_way_merge(
-    spark: SparkSession, data_dir: str, copied_at: str = "2021-12-30T00:00:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    copied_at: str = "2021-12-30T00:00:00Z",
+    folder: str | None = None,
 ) -> DataFrame:
     """Merges the edits made on both sides since the copy was taken, and flags the conflicts."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     base = work.source.read("source_rows", copied_at)
     edited = work.source.read("source_rows").drop("commit_ts")
     return plain_names(merge_three_way(base, edited, work.clone(DEST_ROWS)))
@@ -91,9 +137,9 @@ def reconcile_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_logs(_log(source, "report"), _log(source, "failure"))
 
 
-def retry_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_failure_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies the keys in earlier failure logs again, and returns what that did to each."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     copy = work.clone(DEST_ROWS, report=True)
     retried = retry_failures(
         _log(work.source, "failure").select("line"),

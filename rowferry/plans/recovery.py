@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import DAY, Ticks
 from rowferry.jobs.incremental import catch_up
-from rowferry.jobs.recovery import serve_restores, undelete, undo_writes
+from rowferry.jobs.recovery import restore_tables, serve_restores, undelete, undo_writes
 from rowferry.jobs.sync import mirror
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.history import validity_intervals
-from rowferry.plans.tables import DEST_ROWS, RETAINED_FROM, RETAINED_UNTIL, SOURCE_ROWS
+from rowferry.plans.tables import DEST_ROWS, OWNERS, RETAINED_FROM, RETAINED_UNTIL, SOURCE_ROWS
 from rowferry.plans.workspace import Workspace, open_source, plain_names
-from rowferry.sources.buckets import buckets_for
 from rowferry.sources.database import Database
 
 # The last full hour before a repricing job damaged the amounts.
@@ -34,32 +33,39 @@ def read_now_and_then(database: Database, table: str, at: str = LAST_GOOD_TIME)
 
 
 def point_in_time_recovery(
-    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME
+    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME, folder: str | None = None
 ) -> DataFrame:
     """Writes the rows that were open at a past time back over the table. Other rows stay."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(SOURCE_ROWS, report=True)
     sql = "SELECT * FROM source_rows WHERE row_state = 'open'"
     return work.store(sql, "INSERT_OR_UPDATE", rows, read_timestamp=at)
 
 
 def restore_to_other_database(
-    spark: SparkSession, data_dir: str, at: str = "2022-01-01T13:00:00+01:00"
+    spark: SparkSession,
+    data_dir: str,
+    at: str = "2022-01-01T13:00:00+01:00",
+    folder: str | None = None,
 ) -> DataFrame:
     """Copies a whole past state to another database, replacing the rows found there."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(DEST_ROWS, report=True)
     return work.store("SELECT * FROM source_rows", "REPLACE", rows, read_timestamp=at)
 
 
-def restore_one_column(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME) -> DataFrame:
+def restore_one_column(
+    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME, folder: str | None = None
+) -> DataFrame:
     """Takes the amounts back to a past time, and keeps later changes to the other columns."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     sql = "SELECT row_key, amount FROM source_rows"
     return work.store(sql, "UPDATE", work.clone(SOURCE_ROWS), read_timestamp=at)
 
 
-def read_as_of_join(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME) -> DataFrame:
+def read_as_of_join(
+    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME, folder: str | None = None
+) -> DataFrame:
     """Stores each row with its owner, both as they were at the same past time."""
     sql = """
         SELECT row_key, amount, source_rows.owner_id, owner_name, home_zone,
@@ -73,34 +79,50 @@ def read_as_of_join(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME
         home_zone STRING, owner_found BOOLEAN""",
         key=("row_key",),
     )
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return work.store(sql, "INSERT", work.empty(spec), read_timestamp=at)
 
 
-def rollback_table(spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME) -> DataFrame:
+def rollback_table(
+    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME, folder: str | None = None
+) -> DataFrame:
     """Returns the table exactly to a past state in one write, and lists the changes that took."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(SOURCE_ROWS, report=True)
     changes = mirror(work.source.read("source_rows", at), rows, WriteMode.REPLACE)
     mode = F.when(F.col("_action") == "deleted", WriteMode.DELETE).otherwise(WriteMode.REPLACE)
     return changes.select("row_key", mode.alias("write_mode"), *SOURCE_ROWS.value_columns)
 
 
+def restore_whole_database(
+    spark: SparkSession, data_dir: str, at: str = LAST_GOOD_TIME, folder: str | None = None
+) -> DataFrame:
+    """Returns the owners and their rows to one past time, and lists both tables as stored."""
+    work = Workspace(spark, data_dir, folder)
+    targets = [work.clone(spec, report=True) for spec in (OWNERS, SOURCE_ROWS)]
+    restore_tables(work.source, targets, at)
+    owners, rows = (t.read().select(F.lit(t.table).alias("table_name"), "*") for t in targets)
+    return rows.unionByName(owners, allowMissingColumns=True)
+
+
 def undelete_rows(
     spark: SparkSession,
     data_dir: str,
     start: str = "2022-01-02T03:00:00Z",
     end: str = "2022-01-02T04:00:00Z",
+    folder: str | None = None,
 ) -> DataFrame:
     """Brings back the rows lost in a mass delete, and returns each with its outcome."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     feed = work.source.feed("source_rows")
     return plain_names(undelete(feed, work.clone(SOURCE_ROWS), start, end))
 
 
-def undo_tagged_job(spark: SparkSession, data_dir: str, tag: str = "reprice_job") -> DataFrame:
+def undo_tagged_job(
+    spark: SparkSession, data_dir: str, tag: str = "reprice_job", folder: str | None = None
+) -> DataFrame:
     """Undoes one program's writes wherever nobody has written since, and reports on every key."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(SOURCE_ROWS, report=True)
     plan = undo_writes(work.source.feed("source_rows"), rows, F.col("txn_tag") == tag)
     return plain_names(plan).join(rows.read(), "row_key", "left").selectExpr(
@@ -108,7 +130,9 @@ def undo_tagged_job(spark: SparkSession, data_dir: str, tag: str = "reprice_job"
     )
 
 
-def restore_requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_requested_rows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Serves all restore requests in one job, each at its own time, and returns the answers."""
     restored = TableSpec(
         "restored_rows",
@@ -116,22 +140,26 @@ def restore_requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         commit_ts TIMESTAMP""",
         key=("request_id",),
     )
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     feed, requests = work.source.feed("source_rows"), work.source.read("restore_requests")
     answers = plain_names(serve_restores(feed, requests, "read_timestamp", work.empty(restored)))
     return answers.select("request_id", "row_key", "outcome", "row_value", "amount", "commit_ts")
 
 
-def incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_copy(
+    spark: SparkSession, data_dir: str, buckets: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Fills a copy with one full load and daily net changes, and returns all it applied."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     feed = work.source.feed("source_rows")
-    copy = work.empty(replace(SOURCE_ROWS.renamed("row_copy"), buckets=buckets_for(feed.rows)))
+    copy = work.empty(replace(SOURCE_ROWS.renamed("row_copy"), buckets=buckets))
     midnights = Ticks.spanning(RETAINED_FROM, RETAINED_UNTIL, DAY)
     return plain_names(catch_up(feed, work.destination, copy.table, midnights))
 
 
-def export_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_history_intervals(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Saves the versions as validity intervals, so the past stays readable after retention ends."""
     spec = TableSpec(
         "row_history",
@@ -139,7 +167,7 @@ def export_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         row_value STRING, owner_id BIGINT, amount DECIMAL(38,9), row_state STRING""",
         key=("row_key", "valid_from"),
     )
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     history = work.empty(spec)
     work.destination.write_snapshot(spec.name, validity_intervals(work.source.feed("source_rows")))
     return history.read()

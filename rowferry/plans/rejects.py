@@ -24,24 +24,26 @@ from rowferry.plans.tables import (
     SOURCE_ROWS,
 )
 from rowferry.plans.workspace import Workspace
+from rowferry.sources.files import OutputFolder, new_label
 from rowferry.sources.logs import read_log
 
 _STAGED_VALUES = "SELECT stage_id, row_key, row_value FROM staged_rows"
 _STAGING_ORDER = ("stage_id",)
 
 
-def load_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts each key's last valid staged row, logs the job's counts and returns the table."""
+def load_staged_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Upserts each key's last valid staged row, stores the job's counts and returns the table."""
     sql = "SELECT stage_id, row_key, row_value, amount_text AS amount FROM staged_rows"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(GUARDED_DEST_ROWS, report=True)
-    work.run(sql, "INSERT_OR_UPDATE", rows, order_by=_STAGING_ORDER).log_counts()
+    run = work.run(sql, "INSERT_OR_UPDATE", rows, order_by=_STAGING_ORDER)
+    run.write_counts(f"{work.folder}/counts")
     return rows.read()
 
 
-def replay_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_mixed_modes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Applies the staged rows in their order, each in its own write mode, and returns the table."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(DEST_ROWS)
     staged = work.source.read("staged_rows")
     backlog = staged.select("row_key", "row_value", "stage_id", "write_mode")
@@ -49,28 +51,32 @@ def replay_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.read()
 
 
-def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Updates the destination from the staged rows, and counts the changes by their outcome."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     run = work.run(_STAGED_VALUES, "UPDATE", work.clone(GUARDED_DEST_ROWS), order_by=_STAGING_ORDER)
     return run.outcomes.groupBy(F.col(OUTCOME).alias("outcome")).agg(F.count("*").alias("changes"))
 
 
-def insert_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_duplicate_keys(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Inserts staged rows in their order, and returns what became of each."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(GUARDED_DEST_ROWS, report=True)
     run = work.run(_STAGED_VALUES, "INSERT", rows, order_by=_STAGING_ORDER)
     return run.outcomes.select("stage_id", "row_key", F.col(OUTCOME).alias("outcome"))
 
 
-def resolve_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_duplicate_keys(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Upserts unordered changes, of which a key's greatest value wins on every run.
 
     Returns each changed key's stored value, whether it ``existed`` before, and how many of its
     changes were ``superseded``.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(DEST_ROWS)
     known = rows.read().select("row_key", F.lit(True).alias("existed"))
     stored = work.store("SELECT row_key, row_value FROM staged_rows", "INSERT_OR_UPDATE", rows)
@@ -87,20 +93,22 @@ def resolve_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Updates the destination from the staged rows, and returns the written failure log."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     rows = work.clone(GUARDED_DEST_ROWS, report=True)
     work.run(_STAGED_VALUES, "UPDATE", rows, order_by=_STAGING_ORDER)
     return read_log(spark, rows.failure_log)
 
 
-def reject_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_invalid_values(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Checks the staged rows against the destination's rules and quarantines those that fail.
 
     Returns each row's first ``bad_column`` or, if it has none, its converted values.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     staged = work.source.read("staged_rows").selectExpr(
         "stage_id", "row_key", "row_value", "amount_text AS amount", "time_text AS commit_ts"
     )
@@ -110,7 +118,7 @@ def reject_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reason = F.lit(Outcome.INVALID_VALUE).alias("reason")
     failing = checked.where(~is_valid).select(*changes.as_supplied(), bad_column, reason)
-    failing.write.parquet(f"{work.folder}/quarantine")
+    OutputFolder(spark, f"{work.folder}/quarantine").write_once(new_label(), failing.write.parquet)
     return checked.select(
         F.col(*changes.order_slots).alias("stage_id"),
         bad_column,
@@ -118,16 +126,18 @@ def reject_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def copy_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies text into a JSON column, which keeps valid documents exactly and refuses the rest."""
     columns = "stage_id BIGINT NOT NULL, json_text STRING"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     target = work.empty(TableSpec("json_documents", columns, ("stage_id",), json=("json_text",)))
     run = work.run("SELECT stage_id, json_text FROM staged_rows", "INSERT", target)
     return _stored_or_rejected(run)
 
 
-def convert_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_column_types(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Migrates a table to narrower types. A row that does not fit is refused, never cut."""
     narrow = TableSpec(
         "narrow_rows",
@@ -136,39 +146,43 @@ def convert_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         key=("typed_id",),
     )
     sql = "SELECT typed_id, int64_col, numeric_col, string_col, int64_array FROM typed_rows"
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return _stored_or_rejected(work.run(sql, "INSERT", work.empty(narrow)))
 
 
-def reject_existing_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_existing_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Inserts all entries, and returns those whose composite key the destination already had."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return _reasons(work.run("SELECT * FROM source_entries", "INSERT", work.clone(DEST_ENTRIES)))
 
 
-def reject_missing_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_missing_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Updates all entries, and returns those whose composite key the destination lacks."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     return _reasons(work.run("SELECT * FROM source_entries", "UPDATE", work.clone(DEST_ENTRIES)))
 
 
-def reject_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_unknown_columns(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Copies the destination back to the source, which lacks one of its columns.
 
     No column is dropped or added in silence: every row is refused, and those rows are returned.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     run = work.run("SELECT * FROM dest_rows", "INSERT_OR_UPDATE", work.clone(SOURCE_ROWS))
     return _reasons(run)
 
 
-def reject_missing_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_missing_parent(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Copies owners and then their entries under a foreign key, and returns the orphaned entries.
 
     The ``reason`` tells an owner that was refused, for lack of a zone, from one that never existed.
     """
     zoned = OWNERS.ddl.replace("home_zone STRING", "home_zone STRING NOT NULL")
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     owners = work.empty(TableSpec("owners", zoned, OWNERS.key))
     entries = work.empty(replace(SOURCE_ENTRIES, foreign_keys={"owner_id": "owners"}))
     refused = work.run("SELECT * FROM owners", "INSERT", owners).rejected
@@ -179,17 +193,19 @@ def reject_missing_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.fillna({"reason": Outcome.PARENT_MISSING})
 
 
-def reject_parent_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_parent_delete(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Deletes the closed owners under a foreign key, and returns those that still have entries."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     work.clone(replace(SOURCE_ENTRIES, foreign_keys={"owner_id": "owners"}))
     sql = "SELECT owner_id FROM owners WHERE closed_on IS NOT NULL"
     return _reasons(work.run(sql, "DELETE", work.clone(OWNERS)))
 
 
-def reject_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_unique_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copies owners to a table of unique contacts, and returns who lost a contact to whom."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     owners = work.empty(TableSpec("owners", OWNERS.ddl, OWNERS.key, unique=("contact",)))
     refused = work.run("SELECT * FROM owners", "INSERT", owners).rejected
     holders = owners.read().where(F.isnotnull("contact"))
@@ -197,7 +213,7 @@ def reject_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(refused.select("owner_id", "contact"), kept, ["contact"])
 
 
-def change_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_primary_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuilds the entries under a trimmed, lower-case book name, and returns each one's outcome.
 
     Where entries collide under the new key, the one with the least old name is kept.
@@ -208,7 +224,7 @@ def change_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM source_entries
     """
     columns = SOURCE_ENTRIES.ddl.replace("book STRING", "book_code STRING")
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, folder)
     target = work.empty(TableSpec("coded_entries", columns, ("owner_id", "book_code", "entry_no")))
     outcomes = work.run(sql, "INSERT", target, order_by=("book",)).outcomes
     return outcomes.select(*SOURCE_ENTRIES.key, "book_code", F.col(OUTCOME).alias("outcome"))

@@ -14,13 +14,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.model import TableSpec
-from rowferry.plan_facts import fits_broadcast
-from rowferry.session import shuffle_partitions
-
-
-def buckets_for(changes: DataFrame) -> int | None:
-    """A number of buckets for a table that takes such changes; none if they can be broadcast."""
-    return None if fits_broadcast(changes) else shuffle_partitions(changes.sparkSession)
 
 
 def in_buckets(rows: DataFrame, spec: TableSpec) -> DataFrame:

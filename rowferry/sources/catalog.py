@@ -29,15 +29,27 @@ class CatalogDatabase(Database):
     ) -> None:
         super().__init__(spark, namespace, tables)
 
-    def apply(self, table: str, steps: Sequence[NetChanges], job_id: str) -> None:
-        done = SharedPath(self.spark, f"{self.job_folder(table, job_id)}/merged")
-        if done.exists():
+    def has_applied(self, table: str, job_id: str) -> bool:
+        return self._merged_mark(table, job_id).exists()
+
+    def apply(
+        self,
+        table: str,
+        steps: Sequence[NetChanges],
+        job_id: str,
+        at: datetime | None = None,
+        version: str | None = None,
+    ) -> None:
+        if self.has_applied(table, job_id):
             return
         # The changes were screened against this very table, so they are fixed before it moves.
         fixed = [NetChanges(materialize(step.rows), step.mode) for step in steps]
         for step in fixed:
             self._merge(self.spec(table), step)
-        done.create_text("")
+        self._merged_mark(table, job_id).create_text("")
+
+    def _merged_mark(self, table: str, job_id: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.job_folder(table, job_id)}/merged")
 
     def _merge(self, spec: TableSpec, step: NetChanges) -> None:
         def same(name: str) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.errors import UnknownTable, UnreadableTimestamp
+from rowferry.errors import JobError, UnknownTable, UnreadableTimestamp
 from rowferry.functions.times import as_instant
 from rowferry.model import TableSpec
 from rowferry.operators.feed import ChangeFeed
@@ -77,7 +78,38 @@ class Database(ABC):
         # Adaptive execution cannot split a hot key in a join that reuses an aggregation's
         # partitioning. Coalescing to as many partitions as there are makes Spark forget it.
         partitions = shuffle_partitions(self.spark)
-        return {table: state.coalesce(partitions) for table, state in states.items()}
+        return {
+            table: state.coalesce(partitions) if self._has_history(table) else state
+            for table, state in states.items()
+        }
+
+    def frozen(self, tables: Iterable[str] | None = None) -> AbstractContextManager:
+        """A while in which reads of these tables, or of all declared ones, see a single state."""
+        return nullcontext()
+
+    def evaluate(self, sql: str, split_by: Sequence[str]) -> DataFrame:
+        """The result of a query that the database runs itself, read in ranges of some columns."""
+        raise JobError("Only a SQL database can evaluate a query itself")
+
+    def unrecorded_columns(self, table: str) -> set[str]:
+        """The columns that a table's history does not keep, and that its past states lack."""
+        if not self._has_history(table):
+            return set()
+        return set(self.spec(table).columns) - set(self.feed(table).columns)
+
+    def ensure_table(self, spec: TableSpec) -> None:
+        """Makes sure of a table that a job keeps. Here it must exist and have been declared."""
+        existing = self.find_spec(spec.name)
+        if existing is None or (existing.columns, existing.key) != (spec.columns, spec.key):
+            raise UnknownTable(f"The job needs a table {spec.name} ({spec.ddl}), key {spec.key}")
+
+    def no_rows(self, table: str) -> DataFrame:
+        """A table without rows. Spark knows it to be empty, and drops joins and unions with it."""
+        return self.spark.range(1).select().to(self.spec(table).schema).limit(0)
+
+    def version(self, table: str) -> str | None:
+        """What names a table's present state, for `apply`; None if the database guards its keys."""
+        return None
 
     def feed(self, table: str) -> ChangeFeed:
         """The retained versions of a table."""
@@ -98,8 +130,11 @@ class Database(ABC):
         """
         spec = self.spec(table)
         compared = dict.fromkeys([*spec.key, *spec.unique, *spec.foreign_keys])
-        rows = self.read(table).select(*compared)
-        folder = OutputFolder(self.spark, f"{self.job_folder(table, job_id)}/before")
+        return self.save_for_job(table, job_id, "before", self.read(table).select(*compared))
+
+    def save_for_job(self, table: str, job_id: str, name: str, rows: DataFrame) -> DataFrame:
+        """Saves rows on a job's first attempt, and gives every attempt those same rows."""
+        folder = OutputFolder(self.spark, f"{self.job_folder(table, job_id)}/{name}")
         saved = folder.write_once(job_id, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(saved.path)
 
@@ -121,12 +156,25 @@ class Database(ABC):
         ]
 
     @abstractmethod
-    def apply(self, table: str, steps: Sequence[NetChanges], job_id: str) -> DataFrame | None:
+    def apply(
+        self,
+        table: str,
+        steps: Sequence[NetChanges],
+        job_id: str,
+        at: datetime | None = None,
+        version: str | None = None,
+    ) -> DataFrame | None:
         """Merges net changes into a table. Doing so again for the same job changes nothing.
 
-        A database that `enforces_rules` returns the keys whose changes it refused.
+        ``at`` dates the new state, in a database that lets a writer choose. ``version`` is the
+        `version` that the changes were checked against. A database that `enforces_rules` returns
+        the keys whose changes it refused.
         """
 
+    @abstractmethod
+    def has_applied(self, table: str, job_id: str) -> bool:
+        """Whether `apply` has finished for a job."""
+
     @abstractmethod
     def _scan(self, table: str, at: datetime | None) -> DataFrame:
         """The rows that the database itself holds for a table, now or at a time."""
@@ -138,11 +186,15 @@ class Database(ABC):
     def _read_present(self, tables: list[str]) -> dict[str, DataFrame]:
         return {table: self._scan(table, None) for table in tables}
 
-    def _read_past(self, table: str, moment: datetime) -> DataFrame:
+    def _has_history(self, table: str) -> bool:
         spec = self.find_spec(table)
-        if spec is None or spec.history is None:
+        return spec is not None and spec.history is not None
+
+    def _read_past(self, table: str, moment: datetime) -> DataFrame:
+        if not self._has_history(table):
             return self._scan(table, moment)
-        oldest, newest = spec.history.retained_from, spec.history.retained_until
+        history = self.spec(table).history
+        oldest, newest = history.retained_from, history.retained_until
         if oldest and moment < as_instant(oldest):
             raise UnreadableTimestamp(f"Table {table} is not retained before {oldest}")
         if newest and moment > as_instant(newest):

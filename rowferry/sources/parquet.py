@@ -118,18 +118,32 @@ class ParquetDatabase(Database):
         own = snapshots.find(job_id)
         return self._load(table, snapshots.newest(own.at - MICROSECOND if own else None))
 
+    def version(self, table: str) -> str:
+        return _version_of(self.snapshots(table).newest())
+
+    def has_applied(self, table: str, job_id: str) -> bool:
+        return self.snapshots(table).find(job_id) is not None
+
     def apply(
-        self, table: str, steps: Sequence[NetChanges], job_id: str, at: datetime | None = None
+        self,
+        table: str,
+        steps: Sequence[NetChanges],
+        job_id: str,
+        at: datetime | None = None,
+        version: str | None = None,
     ) -> None:
         """Stores the merged table as its state from now on, or from ``at`` on.
 
         Raises:
-            ConcurrentWrite: another job wrote the table meanwhile.
+            ConcurrentWrite: another job wrote the table since ``version``, in which case nothing
+                is stored, or during this write.
         """
         spec, snapshots = self.spec(table), self.snapshots(table)
         if snapshots.find(job_id):
             return
         base = snapshots.newest()
+        if version not in (None, _version_of(base)):
+            raise ConcurrentWrite(f"Job {base.label} wrote {table} after job {job_id} had begun")
         stored = self._load(table, base) if base else in_buckets(self._load(table, None), spec)
         steps = [replace(step, rows=in_buckets(step.rows, spec)) for step in steps]
         self._store(spec, merge(stored, spec, *steps), job_id, at)
@@ -172,8 +186,7 @@ class ParquetDatabase(Database):
             return read_buckets(self.spark, spec, snapshot.path)
         path = snapshot.path if snapshot else self._initial_rows(table)
         if path is None:
-            # Spark knows this frame to be empty, and drops every join and union with it.
-            return self.spark.range(1).select().to(spec.schema).limit(0)
+            return self.no_rows(table)
         reader = self.spark.read.schema(spec.schema) if spec else self.spark.read
         return reader.parquet(path)
 
@@ -184,3 +197,7 @@ class ParquetDatabase(Database):
 
     def _definition_file(self, table: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{table}/_table.json")
+
+
+def _version_of(snapshot: Output | None) -> str:
+    return snapshot.path if snapshot else "initial"

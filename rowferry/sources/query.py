@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,16 @@ from rowferry.plan_facts import is_distinct, outline_query
 from rowferry.sources.database import Database
 
 
+def tables_in(source: Database, sql: str) -> Iterator[str]:
+    """The source's tables that a query reads. It is only parsed once they are asked for."""
+    yield from map(source.resolve, outline_query(source.spark, trimmed(sql)).tables)
+
+
+def trimmed(sql: str) -> str:
+    """A query in a form that can stand inside another."""
+    return sql.strip().removesuffix(";")
+
+
 class SourceQuery:
     """A Spark SQL query with all of its tables read at the same time: now, or at ``at``.
 
@@ -22,12 +32,13 @@ class SourceQuery:
 
     def __init__(self, source: Database, sql: str, at: str | datetime | None = None) -> None:
         self._source = source
-        self._sql = sql.strip().removesuffix(";")
+        self._sql = trimmed(sql)
         outline = outline_query(source.spark, self._sql)
         self._tables = source.read_together(map(source.resolve, sorted(outline.tables)), at)
         self.rows = self._run_over(self._tables)
-        if outline.unnamed_constants:
-            names = self.rows.columns
+        if outline.unnamed_constants or outline.starred_constants:
+            made_up = outline.starred_constants
+            names = ["" if name.lower() in made_up else name for name in self.rows.columns]
             for position in outline.unnamed_constants:
                 names[position] = ""
             self.rows = self.rows.toDF(*names)

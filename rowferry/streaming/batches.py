@@ -1,7 +1,7 @@
 """Running a write for every micro-batch, with effects that happen exactly once.
 
 After a stop, Spark runs the last open batch again on the same rows. Each batch has a job id that
-stays the same across restarts. It reads its tables as they were before that id wrote to them, and
+stays the same across restarts. It saves its changes under that id before it writes any table, and
 a write under an id that has finished is skipped. A batch may therefore write several tables and
 logs, and stop between any two.
 """

@@ -7,57 +7,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.functions.decimals import join_amount, split_amount
+from rowferry.jobs.write import Target
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.feed import COMMIT, DELETED, ChangeFeed
-from rowferry.operators.joins import match_stored
+from rowferry.operators.joins import join_by_key, match_stored
 from rowferry.operators.merge import NetChanges
 from rowferry.operators.skew import pick_per_key
 from rowferry.scratch import materialize
 from rowferry.session import run_together
-from rowferry.sources.parquet import ParquetDatabase
+from rowferry.sources.database import Database
 from rowferry.streaming.batches import Schedule
 
 
 def replicate(
-    feed: ChangeFeed, database: ParquetDatabase, table: str, schedule: Schedule
+    feed: ChangeFeed,
+    database: Database,
+    table: str,
+    schedule: Schedule,
+    failure_log: str | None = None,
 ) -> StreamingQuery:
     """Applies each key's newest version to a table, unless the table's row is at least as new.
 
-    Deletions are remembered in ``<table>_tombstones``, so that an older version cannot revive a
-    key however late it comes. There is no watermark and no state in Spark's memory. The versions
-    are rows that the source has stored, so they are not checked against the table's rules again.
+    Spark's state store remembers that version, deletions included, so an older one cannot revive a
+    key however late it comes. A batch sends the table only the keys that it changes. The versions
+    are rows that the source has stored, so only the database itself may still refuse one, which
+    then goes to ``failure_log``.
     """
-    spec = database.spec(table)
-    key = spec.key
-    tombstones = TableSpec(f"{table}_tombstones", f"{spec.ddl_of(*key)}, deleted_at TIMESTAMP", key)
-    database.ensure_table(tombstones)
+    target = Target(database, table, failure_log=failure_log)
+    spec = target.spec
 
     def write(batch: DataFrame, job_id: str) -> None:
-        stored = database.read_before(table, job_id)
-        seen = stored.select(*key, feed.commit_of(stored).alias("_seen")).union(
-            database.read_before(tombstones.name, job_id)
-        )
-        newest = match_stored(ChangeFeed(batch, feed.spec).newest(), seen, spec, "left")
-        fresh = materialize(newest.where(F.isnull("_seen") | (F.col(COMMIT) > F.col("_seen"))))
-        touched = NetChanges(fresh.select(*key), WriteMode.DELETE)
-        live = fresh.where(~F.col(DELETED)).select(*feed.columns)
-        dead = fresh.where(DELETED).select(*key, F.col(COMMIT).alias("deleted_at"))
-
-        def swap_in(name: str, rows: DataFrame) -> None:
-            database.apply(name, [touched, NetChanges(rows, WriteMode.INSERT)], job_id)
-
-        run_together(
-            database.spark, lambda: swap_in(table, live), lambda: swap_in(tombstones.name, dead)
-        )
+        stored = target.read()
+        seen = stored.select(*spec.key, F.struct(feed.commit_of(stored).alias("at")).alias("_seen"))
+        is_later = F.isnull("_seen.at") | (F.col(COMMIT) > F.col("_seen.at"))
+        matters = F.when(F.isnull("_seen"), ~F.col(DELETED)).otherwise(is_later)
+        # Saving the batch makes sure that it is computed, which is what advances the state.
+        compared = match_stored(materialize(batch), seen, spec, "left")
+        fresh = database.save_for_job(table, job_id, "fresh", compared.where(matters))
+        deletes = NetChanges(fresh.where(DELETED).select(*spec.key), WriteMode.DELETE)
+        writes = NetChanges(fresh.where(~F.col(DELETED)).select(*feed.columns), WriteMode.REPLACE)
+        target.send([deletes, writes], job_id)
 
-    return schedule.start(feed.rows.select(COMMIT, DELETED, *feed.columns), write)
+    return schedule.start(feed.newest(), write, "update")
 
 
 def maintain_totals(
     feed: ChangeFeed,
     group: str,
     amount: str,
-    database: ParquetDatabase,
+    database: Database,
     table: str,
     schedule: Schedule,
     buckets: int | None = None,
@@ -65,8 +63,8 @@ def maintain_totals(
     """Maintains a table of ``live_rows`` and exact ``total_amount`` per value of a column.
 
     ``<table>_counted`` remembers what each key contributes. A newer version takes that back and
-    adds its own, so a batch adds up only the keys it touches. A group without rows is dropped.
-    Give that table ``buckets`` if batches are too large to be broadcast.
+    adds its own, so a batch changes only the keys and groups that it touches. A group without rows
+    is dropped. Give that table ``buckets`` if batches are too large to be broadcast.
     """
     key = feed.key
     counted = TableSpec(
@@ -86,18 +84,21 @@ def maintain_totals(
 
     def write(batch: DataFrame, job_id: str) -> None:
         state = ["counted_at", "is_live", group, amount]
-        before = database.read_before(counted.name, job_id)
-        earlier = before.select(*key, F.struct(*state).alias("_old"))
+        earlier = database.read(counted.name).select(*key, F.struct(*state).alias("_old"))
         newest = match_stored(pick_per_key(batch, key, state), earlier, counted, "left")
-        fresh = materialize(newest.where("_old IS NULL OR counted_at > _old.counted_at"))
+        newer = newest.where("_old IS NULL OR counted_at > _old.counted_at")
+        fresh = database.save_for_job(table, job_id, "fresh", newer)
         added = _contributions(fresh, group, amount, sign=1)
-        taken_back = _contributions(fresh.select("_old.*"), group, amount, sign=-1)
-        summary = _add_up(database.read_before(table, job_id), added.union(taken_back), group)
+        steps = added.union(_contributions(fresh.select("_old.*"), group, amount, sign=-1))
+        touched = join_by_key(database.read(table), steps.select(group).distinct(), totals, "semi")
+        sums = database.save_for_job(table, job_id, "sums", _add_up(touched, steps, group))
+        emptied = NetChanges(sums.where("live_rows = 0").select(group), WriteMode.DELETE)
+        summed = NetChanges(sums.where("live_rows > 0"), WriteMode.REPLACE)
         remembered = NetChanges(fresh.select(*counted.columns), WriteMode.REPLACE)
         run_together(
             database.spark,
-            lambda: database.write_snapshot(table, summary, job_id),
-            lambda: database.apply(counted.name, [remembered], job_id),
+            lambda: Target(database, table).send([emptied, summed], job_id),
+            lambda: Target(database, counted.name).send([remembered], job_id),
         )
 
     versions = feed.rows.select(
@@ -123,6 +124,5 @@ def _add_up(totals: DataFrame, steps: DataFrame, group: str) -> DataFrame:
         .unionByName(steps)
         .groupBy(group)
         .agg(*sums)
-        .where("live_rows > 0")
         .withColumn("total_amount", join_amount(F.col("total_high"), F.col("total_low")))
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.errors import JobError
+from rowferry.jobs.write import Target
 from rowferry.model import TableSpec, WriteMode
 from rowferry.operators.binding import BAD_COLUMN, Binding, bind
 from rowferry.operators.changes import ChangeSet
-from rowferry.operators.joins import match_stored
+from rowferry.operators.joins import join_by_key, match_stored
 from rowferry.operators.merge import NetChanges
 from rowferry.session import run_together
-from rowferry.sources.logs import append_log
-from rowferry.sources.parquet import ParquetDatabase
+from rowferry.sources.database import Database
 from rowferry.streaming.batches import Schedule
 
 
@@ -22,7 +22,7 @@ def load_validated(
     rows: DataFrame,
     order_column: str,
     count_column: str,
-    database: ParquetDatabase,
+    database: Database,
     table: str,
     failure_log: str,
     schedule: Schedule,
@@ -32,7 +32,8 @@ def load_validated(
     A key keeps its valid row with the greatest ``order_column``, whenever that row arrives. The
     table's ``count_column`` counts the key's valid rows.
     """
-    spec = database.spec(table)
+    target = Target(database, table, failure_log=failure_log)
+    spec = target.spec
     binding = _bind_or_refuse(ChangeSet(rows, WriteMode.INSERT_OR_UPDATE), spec)
     if spec.has_rules_across_rows or set(binding.omitted_required_columns) - {count_column}:
         raise JobError(f"The stream's rows alone cannot meet the rules of table {table}")
@@ -45,33 +46,38 @@ def load_validated(
             .groupBy(*spec.key)
             .agg(F.max(ranked).alias("_new"), F.count("*").alias("_arrived"))
         )
-        stored = database.read_before(table, job_id)
-        known = stored.select(*spec.key, ranked.alias("_old"), count_column)
+        known = target.read().select(*spec.key, ranked.alias("_old"), count_column)
         merged = match_stored(arrived, known, spec, "left").select(
             *spec.key,
             F.inline(F.array(F.greatest("_new", "_old"))),
             (F.zeroifnull(count_column) + F.col("_arrived")).alias(count_column),
         )
-        upserts = NetChanges(merged, WriteMode.INSERT_OR_UPDATE)
+        saved = database.save_for_job(table, job_id, "merged", merged)
+        upserts = NetChanges(saved, WriteMode.INSERT_OR_UPDATE)
         failures = batch.where(F.isnotnull(BAD_COLUMN)).select(binding.changes.line(table))
         run_together(
             database.spark,
-            lambda: database.apply(table, [upserts], job_id),
-            lambda: append_log(failures, failure_log, job_id),
+            lambda: target.send([upserts], job_id),
+            lambda: target.log_failures(failures, job_id),
         )
 
     return schedule.start(binding.converted(), write)
 
 
 def purge(
-    requests: DataFrame, time_column: str, database: ParquetDatabase, table: str, schedule: Schedule
+    requests: DataFrame,
+    time_column: str,
+    database: Database,
+    table: str,
+    schedule: Schedule,
+    failure_log: str | None = None,
 ) -> StreamingQuery:
     """Deletes the requested keys as they arrive, and keeps a receipt for each of them.
 
     Besides ``time_column``, the requests hold exactly the key, bound by position. The table
     ``<table>_receipts`` has each key's number of ``requests``, when it was ``first_requested``,
     and whether a row was ``removed`` for it. A request whose values do not convert to the key's
-    types names no key and has no effect.
+    types names no key and has no effect. Deletes that the database refuses go to ``failure_log``.
     """
     spec = database.spec(table)
     key = spec.key
@@ -88,22 +94,23 @@ def purge(
         asked = batch.groupBy(*key).agg(
             F.count("*").alias("_new"), F.min(requested_at).alias("_at")
         )
-        present = database.read_before(table, job_id).select(*key, F.lit(True).alias("_present"))
+        present = database.read(table).select(*key, F.lit(True).alias("_present"))
         found = match_stored(asked, present, receipts, "left")
-        known = match_stored(found, database.read_before(receipts.name, job_id), receipts, "left")
+        known = match_stored(found, database.read(receipts.name), receipts, "left")
+        known = database.save_for_job(table, job_id, "known", known)
+        deletes = NetChanges(known.where("_present").select(*key), WriteMode.DELETE)
+        refused = Target(database, table, failure_log=failure_log).send([deletes], job_id)
+        removed = F.coalesce("_present", "removed", F.lit(False))
+        if refused is not None:
+            known = join_by_key(known, refused.withColumn("_stays", F.lit(True)), receipts, "left")
+            removed &= F.isnull("_stays") | F.col("removed").eqNullSafe(True)
         updated = known.select(
             *key,
             (F.zeroifnull("requests") + F.col("_new")).alias("requests"),
             F.least("first_requested", "_at").alias("first_requested"),
-            F.coalesce("_present", "removed", F.lit(False)).alias("removed"),
-        )
-        deletes = NetChanges(asked.select(*key), WriteMode.DELETE)
-        new_receipts = NetChanges(updated, WriteMode.INSERT)
-        run_together(
-            database.spark,
-            lambda: database.apply(table, [deletes], job_id),
-            lambda: database.apply(receipts.name, [deletes, new_receipts], job_id),
+            removed.alias("removed"),
         )
+        Target(database, receipts.name).send([NetChanges(updated, WriteMode.REPLACE)], job_id)
 
     valid = binding.converted().where(F.isnull(BAD_COLUMN))
     return schedule.start(valid.select(*key, requested_at), write)

@@ -17,9 +17,9 @@ BACKLOG_DDL = "k BIGINT, v STRING, n BIGINT, mode STRING"
 def apply_in_order(table: dict, backlog: list[tuple]) -> list[str]:
     failures = []
     for key, value, _, mode in sorted(backlog, key=lambda change: change[2]):
-        is_invalid = mode != "DELETE" and len(value or "") > 3
+        is_invalid = mode != "DELETE" and (key is None or len(value or "") > 3)
         misses = mode == ("INSERT" if key in table else "UPDATE")
-        if key is None or mode not in list(WriteMode) or is_invalid or misses:
+        if mode not in list(WriteMode) or is_invalid or misses:
             k, v = ("NULL" if part is None else part for part in (key, value))
             body = f"[{k}]" if mode == "DELETE" else f"k={k},v={v}"
             failures.append(f"{mode.lower() if mode else 'NULL'}(notes{{{body}}})")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 import math
 import re
 from collections import Counter
@@ -15,11 +17,70 @@ from rowferry.plans import (
     monitoring,
     ready_made_jobs,
     reconciliation,
+    rejects,
 )
 from tests.support import assert_matches_sql, data_folder, duckdb_over, records_of, rows_of
 
 JOBS = ready_made_jobs()
 
+_SOURCE_ROWS, _STAGED_ROWS = "FROM source_rows", "FROM staged_rows"
+_KNOWN_ROWS = "FROM source_rows SEMI JOIN dest_rows USING (row_key)"
+_UNKNOWN_ROWS = "FROM source_rows ANTI JOIN dest_rows USING (row_key)"
+_NO_ROWS = "FROM range(0)"
+# For the jobs that must keep a log, a query with one row per line; None where it only has some.
+REPORTED = {
+    "copy_table": _SOURCE_ROWS,
+    "copy_into_filled_table": _SOURCE_ROWS,
+    "copy_across_databases": _SOURCE_ROWS,
+    "copy_with_transform": _SOURCE_ROWS,
+    "bulk_update": _SOURCE_ROWS,
+    "bulk_delete": _SOURCE_ROWS,
+    "transform_in_place": f"{_SOURCE_ROWS} WHERE row_state = 'open'",
+    "delete_by_composite_key": "FROM purge_requests",
+    "failure_log": _STAGED_ROWS,
+    "insert_duplicate_keys": _STAGED_ROWS,
+    "load_staged_rows": _STAGED_ROWS,
+    "masked_copy": "FROM owners",
+    "restart_stopped_job": "FROM source_entries",
+    "abort_unwritable_result": "FROM typed_rows",
+    "rollback_table": expected_sql("rollback_table"),
+    "mirror_sync": f"FROM ({expected_sql('mirror_sync')}) WHERE action <> 'unchanged'",
+    "migrate_in_stages": None,
+    "merge_newest_wins": None,
+    "point_in_time_recovery": None,
+    "purge_expired_entries": None,
+    "query_semi_anti_purge": None,
+    "repoint_merged_owners": None,
+    "restore_to_other_database": None,
+    "restore_whole_database": None,
+    "retry_failure_log": None,
+    "undo_tagged_job": None,
+    "write_nulls": None,
+}
+FAILED = {
+    "copy_table": _NO_ROWS,
+    "bulk_delete": _NO_ROWS,
+    "copy_into_filled_table": _KNOWN_ROWS,
+    "bulk_update": _UNKNOWN_ROWS,
+    "reject_key_mismatch": expected_sql("reject_key_mismatch"),
+    "reject_missing_key": expected_sql("reject_missing_key"),
+    "reject_unique_index": expected_sql("reject_unique_index"),
+    "reject_missing_parent": None,
+    "replay_mixed_modes": None,
+    "restore_one_column": None,
+} | {
+    name: f"FROM ({expected_sql(name)}) WHERE outcome <> 'APPLIED'"
+    for name in (
+        "change_primary_key",
+        "convert_column_types",
+        "copy_json",
+        "insert_duplicate_keys",
+        "parent_first_copy",
+        "restart_stopped_job",
+        "undelete_rows",
+    )
+}
+
 
 @pytest.fixture(scope="module")
 def folder() -> str:
@@ -32,9 +93,34 @@ def ask(folder):
         yield lambda sql: connection.sql(sql).fetchall()
 
 
+def count_of(ask, sql: str) -> int:
+    return ask(f"SELECT count(*) FROM ({sql})")[0][0]
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if expected_sql(name)])
-def test_job_matches_its_sql(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), expected_sql(name), folder)
+def test_job_matches_its_sql_and_keeps_its_logs(spark, folder, ask, tmp_path, name):
+    writes = "folder" in inspect.signature(JOBS[name]).parameters
+    result = JOBS[name](spark, folder, **({"folder": str(tmp_path)} if writes else {}))
+    assert_matches_sql(result, expected_sql(name), folder)
+    for log, expected in (("report*", REPORTED), ("failures", FAILED)):
+        if name in expected:
+            files = list(tmp_path.glob(f"{log}/**/part-*"))
+            lines = sum(file.read_bytes().count(b"\n") for file in files)
+            assert files and (lines == count_of(ask, expected[name]) if expected[name] else lines)
+
+
+def test_a_load_stores_its_counts(spark, folder, ask, tmp_path):
+    rejects.load_staged_rows(spark, folder, folder=str(tmp_path))
+    (file,) = tmp_path.glob("counts/*.json")
+    counts = json.loads(file.read_text())
+    assert counts.pop("attempted") == count_of(ask, _STAGED_ROWS) == sum(counts.values())
+    assert all(counts.values())
+
+
+def test_invalid_values_are_quarantined(spark, folder, tmp_path):
+    checked = rejects.reject_invalid_values(spark, folder, folder=str(tmp_path))
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/*").select("stage_id", "bad_column")
+    assert rows_of(quarantined) == rows_of(checked.select(*quarantined.columns).dropna())
 
 
 def test_every_job_without_sql_has_a_test_of_its_own():

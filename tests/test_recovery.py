@@ -9,10 +9,18 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry import ParquetDatabase, TableSpec, UnreadableTimestamp, WriteMode, read_log
+from rowferry import (
+    CopyJob,
+    JobError,
+    ParquetDatabase,
+    TableSpec,
+    UnreadableTimestamp,
+    WriteMode,
+    read_log,
+)
 from rowferry.functions.times import HOUR, MICROSECOND, Ticks
 from rowferry.jobs.incremental import catch_up, last_cutoff
-from rowferry.jobs.recovery import serve_restores, undelete, undo_writes
+from rowferry.jobs.recovery import restore_tables, serve_restores, undelete, undo_writes
 from rowferry.jobs.sync import mirror
 from rowferry.operators.history import staleness, validity_intervals
 from tests.feeds import (
@@ -164,3 +172,31 @@ def test_incremental_copy_resumes_without_skipping_or_repeating_a_run(feed, data
     assert catch_up(feed, database, "copy", cutoffs).isEmpty()
     for cutoff in map(cutoffs.at, range(cutoffs.count)):
         assert rows_of(database.read("copy", cutoff)) == bag(*state_at(VERSIONS, cutoff))
+
+
+def test_incremental_copy_brings_in_versions_that_arrive_late(spark, feed, database, make_table):
+    copy, cutoffs = make_table(ITEMS.renamed("copy")), Ticks(MIDDLE, MICROSECOND * 10, 3)
+    catch_up(feed_of(spark, VERSIONS[::2]), database, "copy", replace(cutoffs, count=1))
+    assert rows_of(copy.read()) != bag(*state_at(VERSIONS, MIDDLE))
+    catch_up(feed, database, "copy", cutoffs)
+    assert rows_of(copy.read()) == bag(*state_at(VERSIONS, cutoffs.at(2)))
+    assert last_cutoff(database, "copy") == cutoffs.at(2)
+    assert database.snapshots("copy").newest().at == cutoffs.at(1)
+
+
+def test_columns_without_a_history_survive_a_restore(spark, database, make_table):
+    frame(spark, VERSION_DDL, VERSIONS).write.parquet(database.plain_path("versions"))
+    items = make_table(ITEMS.with_columns("note STRING"), [(*row, "kept") for row in PRESENT])
+    job = CopyJob(database, "SELECT * FROM items", database, "items", "REPLACE", MIDDLE)
+    with pytest.raises(JobError, match="does not keep note"):
+        job.run()
+    with pytest.raises(UnreadableTimestamp):
+        restore_tables(database, [items, make_table(ITEMS.renamed("too_young"))], MIDDLE)
+    assert len(list(database.snapshots("items").finished())) == 1
+
+    for _ in range(2):
+        restore_tables(database, [items], MIDDLE)
+    notes = {row[0]: "kept" for row in PRESENT}
+    restored = [(*row, notes.get(row[0])) for row in state_at(VERSIONS, MIDDLE)]
+    assert rows_of(items.read()) == bag(*restored)
+    assert len(list(database.snapshots("items").finished())) == 2

@@ -178,3 +178,22 @@ def test_a_key_range_reaches_the_scan(make_table):
     pushed = plan.split("PushedFilters")[1]
     assert "(k,2)" in pushed
     assert "(k,4)" in pushed
+
+
+def test_every_hot_key_is_spread_however_many_there_are(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        load = measure_keys(spark.range(SIZE).selectExpr("id % 300 AS k"), ["k"])
+    assert len(load.hot_hashes) == 300
+
+
+def test_past_snapshots_read_together_keep_their_scan_tasks(database, make_table):
+    for name in ("one", "two"):
+        make_table(WIDE.renamed(name), [(1, "a", "b")])
+    states = database.read_together(["one", "two"], database.snapshots("two").newest().at)
+    assert "Coalesce" not in physical_plan(states["one"])
+
+
+def test_an_insert_ranks_repeated_keys_once_for_table_and_log(spark, make_table):
+    run = write_changes(make_table(WIDE), ChangeSet(spark.sql("VALUES 1, 1, 2 AS t(k)"), "INSERT"))
+    assert not re.search("Exchange|Window", physical_plan(run.rejected))
+    assert (run.rejected.count(), run.target.read().count()) == (1, 2)

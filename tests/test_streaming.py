@@ -175,3 +175,16 @@ def test_a_stream_that_fits_no_key_is_not_started(spark, database, make_table, t
     stream = spark.readStream.schema("holder BIGINT, asked TIMESTAMP").parquet(str(tmp_path))
     with pytest.raises(JobError, match="KEY_MISMATCH"):
         purge(stream, "asked", database, "entries", Schedule(str(tmp_path / "checkpoint")))
+
+
+def test_only_a_batchs_changed_keys_reach_the_table(spark, make_table, tmp_path, monkeypatch):
+    items, sent = make_table(ITEMS, [(key, 1, None, START) for key in range(50)]), []
+    monkeypatch.setattr(items.database, "apply", lambda _, steps, *rest: sent.append(steps))
+    stale, unknown = Version(1, 2, None, START), Version(99, None, None, END, is_deleted=True)
+    inbox, schedule = str(tmp_path / "inbox"), Schedule(str(tmp_path / "checkpoint"))
+    for batch in ([stale, unknown], [Version(2, 2, None, END), unknown._replace(k=3)]):
+        frame(spark, VERSION_DDL, batch).write.parquet(inbox, mode="append")
+        feed = ChangeFeed.of(Inbox(inbox).read(spark, VERSION_DDL), ITEMS)
+        replicate(feed, items.database, "items", schedule).awaitTermination()
+    (steps,) = sent
+    assert [rows_of(step.rows.select("k")) for step in steps] == [bag(3), bag(2)]
