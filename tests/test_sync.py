@@ -90,7 +90,7 @@ def test_move_that_stops_between_its_writes_loses_nothing(spark, make_table, mon
     archive = make_table(PAIRS.renamed("archive"), [old[1], (3, "old", "other")])
     write = ParquetDatabase.apply
 
-    def stop_at_the_source(database, table, *arguments):
+    def stop_at_the_source(database, table, *arguments, **options):
         if table == source.table:
             raise InterruptedError
         write(database, table, *arguments)
