@@ -1,6 +1,6 @@
 """Following the links between a table's own rows, to any depth and through cycles.
 
-Both operators lengthen their stride, so a chain of n links of one kind takes about log n passes.
+Both operators lengthen their stride, so a chain of n links takes about log n passes.
 Each pass is written to the shared scratch folder, which keeps plans short and means that a lost
 executor costs one pass at most.
 """
@@ -70,16 +70,14 @@ def reachable(
     """The ids of the start rows and of all rows their links lead to, with the fewest ``hops``.
 
     This is a breadth-first search. If it turns out to be deep, it also learns, for each kind of
-    link, where 2, 4, 8, ... links of that kind lead. These shortcuts save passes, except along a
-    chain that keeps changing kind, and never change a distance.
+    link, where 2, 4, 8, ... steps lead that take that kind where a row has it and another where
+    not. These shortcuts save passes, also along a chain that keeps changing kind, and never change
+    a distance.
     """
     ids = rows.select(F.col(id_column).alias("_id"), is_start.alias("_is_start"))
-    links = [F.struct(F.lit(name).alias("kind"), F.col(name).alias("to")) for name in link_columns]
-    longest = routes = rows.select(
-        F.col(id_column).alias("_id"),
-        F.inline(F.array(*links)),
-        F.lit(1).cast("bigint").alias("length"),
-    ).where(F.col("to") != F.col("_id"))
+    links = [F.when(F.col(name) != F.col(id_column), F.col(name)) for name in link_columns]
+    routes = _single_steps(rows, id_column, links)
+    longest = _single_steps(rows, id_column, [F.coalesce(link, *links) for link in links])
     reached = frontier = ids.where("_is_start").selectExpr("_id", "0L AS hops")
 
     spark = rows.sparkSession
@@ -114,6 +112,16 @@ def _hop(chains: DataFrame, hops: int) -> DataFrame:
     return chains
 
 
+def _single_steps(rows: DataFrame, id_column: str, links: Sequence[Column]) -> DataFrame:
+    """A route of length 1 for each of a row's links that is not null."""
+    steps = [F.struct(F.lit(kind).alias("kind"), to.alias("to")) for kind, to in enumerate(links)]
+    return rows.select(
+        F.col(id_column).alias("_id"),
+        F.inline(F.array(*steps)),
+        F.lit(1).cast("bigint").alias("length"),
+    ).where(F.isnotnull("to"))
+
+
 def _advance(reached: DataFrame, frontier: DataFrame, routes: DataFrame) -> DataFrame:
     """Takes every route from the rows whose distance has just improved."""
     offers = frontier.join(routes, "_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from rowferry import ParquetDatabase, TableSpec, read_log
 from rowferry.jobs.family import Family, copy_members, delete_members
 from rowferry.jobs.hierarchy import copy_parents_first, repoint, with_descendants
 from rowferry.operators.links import follow_chains, reachable
+from rowferry.scratch import materialize_and_measure
 from tests.support import bag, frame, rows_of
 
 NODES = TableSpec(
@@ -71,6 +73,16 @@ def test_closure_has_the_fewest_hops(spark):
     assert rows_of(reachable(rows, "id", ["a", "b"], F.col("id") == 0)) == bag(*hops.items())
 
 
+def test_a_chain_that_alternates_two_kinds_of_link_takes_few_passes(spark, monkeypatch):
+    one_pass = Mock(wraps=materialize_and_measure)
+    monkeypatch.setattr("rowferry.operators.links.materialize_and_measure", one_pass)
+    chain = [(node, node + 1, None) if node % 2 else (node, node, node + 1) for node in range(64)]
+    rows = frame(spark, "id BIGINT, a BIGINT, b BIGINT", chain)
+    found = reachable(rows, "id", ["a", "b"], F.col("id") == 0)
+    assert rows_of(found) == bag(*[(node, node) for node in range(64)])
+    assert one_pass.call_count <= 10
+
+
 def test_cascade_takes_descendants_and_what_they_own(spark, database, make_table, tmp_path):
     doomed = [(1, 3, "shut"), (2, 1, None), (3, 2, None), (4, 3, "shut")]
     spared = [(5, 5, None), (6, 99, None), (7, None, None)]
