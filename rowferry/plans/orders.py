@@ -59,17 +59,25 @@ def write_update(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def write_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Restates the prices of open orders in cents, and keeps their other columns."""
+    """Gives the destination's open orders their prices in cents, and keeps their other columns.
+
+    Orders that it lacks are added. Prices come from the source, so a second run changes nothing.
+    """
     sql = """
         SELECT o_orderkey, o_totalprice * 100 AS o_totalprice FROM orders WHERE o_orderstatus = 'O'
     """
-    return _in_place(Workspace(spark, data_dir, folder), sql, "INSERT_OR_UPDATE")
+    work = Workspace(spark, data_dir, folder)
+    return work.store(sql, "INSERT_OR_UPDATE", work.clone(ORDERS))
 
 
 def write_replace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Reduces finished orders to their status and price, which clears the customer and the rest."""
+    """Reduces finished orders to their status and price, which clears the customer and the rest.
+
+    Those that the destination lacks are added in the same reduced form.
+    """
     sql = "SELECT o_orderkey, o_orderstatus, o_totalprice FROM orders WHERE o_orderstatus = 'F'"
-    return _in_place(Workspace(spark, data_dir, folder), sql, "REPLACE")
+    work = Workspace(spark, data_dir, folder)
+    return work.store(sql, "REPLACE", work.clone(ORDERS))
 
 
 def write_delete(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
