@@ -4,9 +4,10 @@ The index is partitioned by document, like a search engine's. Each task turns a
 text at a time into a segment: one row per word, with the positions at which it occurs. Building it
 takes no shuffle, and the commonest word has a short list in every segment instead of one huge list.
 
-A search reads the lists of the words that it asks for and gathers them by segment. For each phrase
-the list of its rarest word proposes where it may begin, and the other words' lists, shifted by
-their places in the phrase, strike out proposals in order of rarity.
+For a search, tasks cut the phrases into blocks of bounded size, again with one row per word. A join
+on the word gathers the lists that each block needs from each segment. For each phrase the list of
+its rarest word proposes where it may begin, and the other words' lists, shifted by their places in
+the phrase, strike out proposals in order of rarity.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased.
 """
@@ -14,9 +15,8 @@ Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain, islice
 
 import numpy as np
@@ -39,6 +39,11 @@ from rowferry.llm.blocks import (
 )
 from rowferry.llm.keys import KEY_TYPE, document_key
 from rowferry.llm.workers import ship_library
+from rowferry.plan_facts import broadcast_limit
+from rowferry.scratch import materialize_and_measure
+from rowferry.session import shuffle_partitions
+
+_Window = tuple[str, tuple[bytes, ...]]
 
 _WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _IN_WORD = byte_classes(_WORD)
@@ -49,9 +54,18 @@ _INDEX = (
     "segment long, word binary, gaps binary, "
     f"documents array<struct<key: {KEY_TYPE}, n_words: long>>"
 )
+# Here the row of the empty word holds the block's windows: the ``numbers`` of their words, and
+# as ``items`` the place of each in ``item_ids``.
+_WANTED = (
+    "block long, word binary, number long, "
+    "windows struct<numbers: binary, items: binary, item_ids: array<string>>"
+)
 _MATCHES = f"key {KEY_TYPE}, item_id string, start long, end long, exact boolean"
 
 _SEGMENT_BYTES = 1 << 22
+_BROADCAST_BYTES = 1 << 26
+# What a row takes in a hash table beside its values, and a word of prose with its space.
+_ROW_BYTES, _WORD_BYTES = 96, 5
 _PROPOSALS_AT_ONCE = 1 << 19
 # Two numbers below this are sorted together as the high and the low half of one.
 _HALF = 1 << 32
@@ -80,7 +94,7 @@ class PhraseIndex:
         return self._rows.select(F.inline("documents"))
 
     def search(
-        self, items: DataFrame, *, window: int, slop: int = 0, windows_per_pass: int = 250_000
+        self, items: DataFrame, *, window: int, slop: int = 0, windows_per_block: int = 250_000
     ) -> DataFrame:
         """Finds where documents hold ``window`` consecutive words of an item's ``text``.
 
@@ -89,22 +103,22 @@ class PhraseIndex:
         of one item and kind come as one row, with the document's ``key``, the ``item_id`` as a
         string (empty for null), and ``start`` and ``end`` in words from 0, the end excluded.
 
-        The windows are broadcast, ``windows_per_pass`` at a time, so there may be any number.
+        A task holds one segment and ``windows_per_block`` windows, so there may be any number.
         """
-        spark = self._rows.sparkSession
-        windows = _windows_of(items, window)
-        passes = iter(lambda: list(islice(windows, windows_per_pass)), [])
-        found = [self._find(_Phrases.of(some, window), slop) for some in passes]
-        return reduce(DataFrame.union, found or [spark.createDataFrame([], _MATCHES)])
-
-    def _find(self, phrases: _Phrases, slop: int) -> DataFrame:
-        spark = self._rows.sparkSession
-        shared = spark.sparkContext.broadcast(phrases)
-        words = pa.table({"word": phrases.words, "number": np.arange(len(phrases.words))})
-        lists = self._rows.join(F.broadcast(spark.createDataFrame(words)), "word").drop("word")
-        return lists.groupBy("segment").applyInArrow(
-            lambda segment: _search_segment(segment, shared.value, slop), _MATCHES
-        )
+        wanted, size = _wanted_words(items, window, windows_per_block)
+        if size <= _BROADCAST_BYTES and broadcast_limit(items.sparkSession) >= 0:
+            lists = self._rows.join(F.broadcast(wanted), "word")
+        else:
+            lists = self._join_in_shares(wanted)
+        pairs = lists.drop("word").groupBy("segment", "block")
+        return pairs.applyInArrow(lambda rows: _search_segment(rows, window, slop), _MATCHES)
+
+    def _join_in_shares(self, wanted: DataFrame) -> DataFrame:
+        """Deals the segments into shares, so that no task gets all the lists of a common word."""
+        shares = shuffle_partitions(wanted.sparkSession)
+        dealt = self._rows.withColumn("share", F.pmod(F.hash("segment"), F.lit(shares)))
+        copied = wanted.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        return dealt.join(copied.hint("merge"), ["word", "share"]).drop("share")
 
 
 def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,31 +150,55 @@ def _index_segment(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _windows_of(items: DataFrame, window: int) -> Iterator[tuple[str, tuple[bytes, ...]]]:
+def _wanted_words(items: DataFrame, width: int, windows_per_block: int) -> tuple[DataFrame, int]:
+    """The items' windows in blocks, and how many bytes those take in memory."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    for name, text in items.select(item_id, text_bytes()).toLocalIterator():
-        if words := tuple(re.findall(_WORD, bytes(text).lower())):
-            firsts = range(max(len(words) - window, 0) + 1)
-            yield from dict.fromkeys((name, words[at : at + window]) for at in firsts)
-
-
-@dataclass(frozen=True)
-class _Phrases:
-    """Windows as rows of ``numbers`` into ``words``, each with its place in ``item_ids``."""
-
-    words: pa.Array
-    numbers: np.ndarray
-    item_ids: pa.Array
-    items: np.ndarray
-
-    @classmethod
-    def of(cls, windows: Iterable[tuple[str, tuple[bytes, ...]]], width: int) -> _Phrases:
-        names, phrases = zip(*windows, strict=True)
-        padded = chain.from_iterable(words + (b"",) * (width - len(words)) for words in phrases)
-        words, items = pa.array([b"", *padded]).dictionary_encode(), pa.array(names)
-        numbers = words.indices.to_numpy()[1:].reshape(-1, width).astype(np.int64)
-        items = items.dictionary_encode()
-        return cls(words.dictionary, numbers, items.dictionary, np.int64(items.indices))
+    texts = items.select(item_id.alias("item_id"), text_bytes())
+    (text_size,) = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+    # Every block meets every segment, so items in many small files are packed into few blocks.
+    packed = texts.repartition(1 + text_size // (_WORD_BYTES * windows_per_block))
+    wanted = packed.mapInArrow(partial(_cut_blocks, width, windows_per_block), _WANTED)
+    values = ("word", "windows.numbers", "windows.items", F.array_join("windows.item_ids", ""))
+    row_size = sum((F.zeroifnull(F.octet_length(value)) for value in values), F.lit(_ROW_BYTES))
+    return materialize_and_measure(wanted, F.coalesce(F.sum(row_size), F.lit(0)))
+
+
+def _cut_blocks(
+    width: int, windows_per_block: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    items = chain.from_iterable(batch.to_pylist() for batch in batches)
+    windows = chain.from_iterable(_windows_of(**item, width=width) for item in items)
+    block = TaskContext.get().partitionId() * _HALF
+    while some := list(islice(windows, windows_per_block)):
+        yield _describe_block(block, some, width)
+        block += 1
+
+
+def _windows_of(item_id: str, text: bytes, width: int) -> Iterator[_Window]:
+    if words := tuple(re.findall(_WORD, text.lower())):
+        firsts = range(max(len(words) - width, 0) + 1)
+        yield from dict.fromkeys((item_id, words[at : at + width]) for at in firsts)
+
+
+def _describe_block(block: int, windows: list[_Window], width: int) -> pa.RecordBatch:
+    names, phrases = zip(*windows, strict=True)
+    padded = chain.from_iterable(words + (b"",) * (width - len(words)) for words in phrases)
+    words, items = pa.array([b"", *padded]).dictionary_encode(), pa.array(names).dictionary_encode()
+    packed = {
+        "numbers": words.indices.to_numpy()[1:].astype("<i4").tobytes(),
+        "items": items.indices.to_numpy().astype("<i4").tobytes(),
+        "item_ids": items.dictionary.to_pylist(),
+    }
+    n_words = len(words.dictionary)
+    only_first = pa.array(np.zeros(n_words, np.int32), mask=np.arange(n_words) > 0)
+    return pa.record_batch(
+        {
+            "block": np.full(n_words, block),
+            "word": words.dictionary,
+            "number": np.arange(n_words),
+            "windows": pa.RecordBatch.from_pylist([packed]).to_struct_array().take(only_first),
+        }
+    )
 
 
 class _Lists:
@@ -188,26 +226,29 @@ class _Lists:
         return np.abs(self._entries[np.searchsorted(self._entries, wanted, "right") - 1] - wanted)
 
 
-def _search_segment(segment: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
-    segment = segment.sort_by("number")
-    documents = segment["documents"][0].values
+def _search_segment(rows: pa.Table, width: int, slop: int) -> pa.Table:
+    """The matches of one block's windows in one segment."""
+    rows = rows.sort_by("number")
+    documents, windows = rows["documents"][0].values, rows["windows"][0]
+    phrases = _unpack(windows["numbers"]).reshape(-1, width)
+    items = _unpack(windows["items"])
     bounds = offsets_of(documents.field("n_words").to_numpy())
-    lists = _Lists(segment, len(phrases.words))
-    sizes = np.where(phrases.numbers > 0, lists.sizes[phrases.numbers], _HALF)
-    lengths = np.count_nonzero(phrases.numbers, axis=1)
+    lists = _Lists(rows, phrases.max() + 1)
+    sizes = np.where(phrases > 0, lists.sizes[phrases], _HALF)
+    lengths = np.count_nonzero(phrases, axis=1)
     spans = np.empty((2, 0), np.int64)
-    for rows in cut_by_size(sizes.min(axis=1), _PROPOSALS_AT_ONCE):
-        found, first, last = _intersect(lists, phrases.numbers[rows], sizes[rows], slop)
-        extra = last - first + 1 - lengths[rows][found]
+    for some in cut_by_size(sizes.min(axis=1), _PROPOSALS_AT_ONCE):
+        found, first, last = _intersect(lists, phrases[some], sizes[some], slop)
+        extra = last - first + 1 - lengths[some][found]
         fits = (extra <= slop) & (last < bounds[np.searchsorted(bounds, first, "right")])
-        kind = (2 * phrases.items[rows][found] + (extra == 0)) * _HALF
+        kind = (2 * items[some][found] + (extra == 0)) * _HALF
         spans = _merge_overlaps(np.hstack([spans, (kind + [first, last + 1])[:, fits]]))
     kind, (start, end) = spans[0] // _HALF, spans % _HALF
     owners = np.searchsorted(bounds, start, "right") - 1
     return pa.table(
         {
             "key": documents.field("key").take(owners),
-            "item_id": phrases.item_ids.take(kind // 2),
+            "item_id": windows["item_ids"].values.take(kind // 2),
             "start": start - bounds[owners],
             "end": end - bounds[owners],
             "exact": kind % 2 == 1,
@@ -215,6 +256,10 @@ def _search_segment(segment: pa.Table, phrases: _Phrases, slop: int) -> pa.Table
     )
 
 
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), "<i4").astype(np.int64)
+
+
 def _intersect(
     lists: _Lists, phrases: np.ndarray, sizes: np.ndarray, slop: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -61,7 +61,7 @@ def test_overlap_equals_brute_force(spark, corpus, corpus_rows):
     assert rows_of(queries.benchmark_overlap(spark, corpus).drop("n_near_items")) == bag(*expected)
 
 
-def test_exact_and_near_matches_over_many_segments_and_passes(spark, tmp_path):
+def test_exact_and_near_matches_over_many_segments_and_blocks(spark, tmp_path, either_join):
     draw = random.Random(3)
 
     def text(most: int) -> str:
@@ -71,7 +71,7 @@ def test_exact_and_near_matches_over_many_segments_and_passes(spark, tmp_path):
     items = [(number // 2, text(9)) for number in range(24)]
     items += [(None, "Comes TWICE"), (50, None), (51, "?!"), (52, "a a a a a a")]
     index = PhraseIndex.build(documents(spark, rows), str(tmp_path / "index"), segment_bytes=500)
-    matches = index.search(frame(spark, ITEMS, items), window=4, slop=2, windows_per_pass=30)
+    matches = index.search(frame(spark, ITEMS, items), window=4, slop=2, windows_per_block=30)
 
     windows, expected = windows_of(items, 4), []
     for doc_id, content in rows:
@@ -90,6 +90,17 @@ def test_matches_have_their_places_and_never_join_two_documents(spark, tmp_path)
     assert rows_of(found) == bag((1, "7", 1, 5, True), (1, "7", 6, 10, False))
 
 
+def test_an_item_longer_than_a_block_is_searched_whole(spark, tmp_path):
+    words = [f"w{number}" for number in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[-4:])), (3, " ".join(words[::2]))]
+    index = PhraseIndex.build(documents(spark, rows), str(tmp_path / "index"))
+    items = frame(spark, ITEMS, [(7, " ".join(words))] * 2)
+    found = summarise_matches(index, index.search(items, window=4, windows_per_block=16))
+    assert rows_of(found.select("doc_id", "n_hit", "item_ids")) == bag(
+        (1, 100, ("7",)), (2, 4, ("7",)), (3, 0, ())
+    )
+
+
 def test_dropping_tells_rows_of_one_id_apart_and_keeps_all_columns(spark, either_join):
     docs = documents(spark, ODD_ROWS[:-1], "item_id", "segment")
     items = frame(spark, ITEMS, [(1, "its second text"), (2, "without an id"), (3, "twice")])
