@@ -11,8 +11,9 @@ from rowferry.functions.times import DAY, HOUR, MINUTE, Ticks
 from rowferry.operators.activity import changed_since, forecast_load, state_timeline, write_bursts
 from rowferry.operators.anomalies import score_commits
 from rowferry.operators.profile import frequent_values, key_overlap, length_quantiles
-from rowferry.plans.tables import RETAINED_FROM, RETAINED_UNTIL
+from rowferry.plans.tables import BALANCES, RETAINED_FROM, RETAINED_UNTIL
 from rowferry.plans.workspace import open_source
+from rowferry.sources.parquet import ParquetDatabase
 
 
 def hourly_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,11 @@ def detect_damaging_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_commits(open_source(spark, data_dir).feed("source_rows"), "txn_tag")
 
 
+def detect_slow_corruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks the commits to running balances, where faults hide among ordinary writes all week."""
+    return score_commits(ParquetDatabase(spark, data_dir, [BALANCES]).feed("balances"), "txn_tag")
+
+
 def forecast_write_load(
     spark: SparkSession, data_dir: str, day: str = "2022-01-03T00:00:00Z", training_days: int = 6
 ) -> DataFrame:

@@ -19,6 +19,13 @@ SOURCE_ROWS = TableSpec(
 
 SOURCE_VERSIONS_DDL = f"{SOURCE_ROWS.ddl}, is_deleted BOOLEAN, txn_tag STRING, arrived_at TIMESTAMP"
 
+# Running balances, of which the folder holds only the change feed.
+BALANCES = replace(
+    SOURCE_ROWS,
+    name="balances",
+    history=History("balance_versions", retained_from=RETAINED_FROM, retained_until=RETAINED_UNTIL),
+)
+
 DEST_ROWS = TableSpec(
     "dest_rows",
     """row_key BIGINT NOT NULL, row_value STRING, owner_id BIGINT, amount DECIMAL(38,9),

@@ -245,3 +245,22 @@ def test_detect_damaging_commits(spark, folder):
     ranked = records_of(monitoring.detect_damaging_commits(spark, folder))
     is_damage = [commit["txn_tag"] in ("reprice_job", "cleanup_job") for commit in ranked]
     assert sum(is_damage[: sum(is_damage)]) >= 0.9 * sum(is_damage) > 0
+
+
+def test_detect_slow_corruption(spark, folder):
+    """Inflated amounts and cut texts both come before the nightly interest run and mere jumps."""
+    faults = duckdb_over(folder).sql(
+        """SELECT epoch_us(commit_ts), txn_tag,
+            old_amount <> 0 AND round(amount / old_amount, 6) IN (10, 100, 1000, 10000) AS inflated,
+            old_value <> row_value AND starts_with(old_value, row_value) AS cut
+        FROM (
+            SELECT *, lag(amount) OVER by_key AS old_amount, lag(row_value) OVER by_key AS old_value
+            FROM (SELECT DISTINCT * FROM balance_versions)
+            WINDOW by_key AS (PARTITION BY row_key ORDER BY commit_ts)
+        )
+        WHERE inflated OR cut"""
+    )
+    faulty = {(micros, tag) for micros, tag, *_ in faults.fetchall()}
+    ranked = monitoring.detect_slow_corruption(spark, folder)
+    first = ranked.selectExpr("unix_micros(commit_ts)", "txn_tag").take(len(faulty))
+    assert len(faulty & set(map(tuple, first))) >= 0.95 * len(faulty) > 0
