@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,18 @@ from rowferry.scratch import scratch_path
 from rowferry.sources.files import SharedPath
 
 _ARCHIVE = "rowferry-workers.zip"
+# Spark refuses a second file of one name, so jobs that start side by side take turns.
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Sends the library's code to the executors, once per application."""
-    context = spark.sparkContext
-    if any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            _send_archive(spark)
+
+
+def _send_archive(spark: SparkSession) -> None:
     package = Path(rowferry.__file__).parent
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has already handed out.
@@ -30,4 +36,4 @@ def ship_library(spark: SparkSession) -> None:
             archive.write(module, module.relative_to(package.parent))
     shared = SharedPath(spark, f"{scratch_path(spark)}/{_ARCHIVE}")
     shared.create_bytes(content.getvalue())
-    context.addPyFile(shared.absolute())
+    spark.sparkContext.addPyFile(shared.absolute())
