@@ -66,6 +66,28 @@ def test_looking_back_spreads_a_hot_key(skewed):
     assert looked.where("previous <=> if(k = 0 AND id > 0, id - 3, NULL)").count() == SIZE
 
 
+def test_a_join_in_sql_text_has_its_hot_key_split(spark, database, make_table):
+    make_table(TableSpec("owners", "owner BIGINT NOT NULL, zone BIGINT", ("owner",)))
+    make_table(TableSpec("owned", "k BIGINT NOT NULL, owner BIGINT", ("k",)))
+    ids = spark.range(SIZE, numPartitions=32)
+    database.write_snapshot("owners", ids.selectExpr("id AS owner", "id AS zone"))
+    database.write_snapshot("owned", ids.selectExpr("id AS k", "if(id % 3 = 0, 0, id) AS owner"))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.maxPartitionBytes": "1MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, scaled_down):
+        query = SourceQuery(database, "SELECT k, zone FROM owned JOIN owners USING (owner)")
+        assert largest_share(query.rows) < 0.12
+        with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+            assert largest_share(query.rows) > 0.33
+
+
 def test_hot_keys_are_dealt_out_alike_when_lost_tasks_run_again(spark, skewed):
     stored = spark.range(1, 100).selectExpr("id AS k")
     outcomes = Screening(stored, ChangeSet(skewed.select("k"), "INSERT"), WIDE).outcomes
