@@ -35,7 +35,7 @@ LEAKS = [
 
 def spans_of(text: str | None, rules) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -68,6 +68,25 @@ def test_findings_equal_brute_force(spark, corpus, corpus_rows):
     assert rows_of(queries.secret_findings(spark, corpus)) == bag(*expected)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15"),
+        ("password=abcde", (0, 0, 0), ""),
+        ("token=token: abcdefgh", (0, 0, 0), ""),
+        (f"🙂 'Api_Key' : '{'0' * 24}'", (1, 0, 1), "assign:3:39,hex:15:39"),
+        (f"secret=AKIA{'X' * 16} passwd:abcdef", (2, 1, 0), "assign:0:27,access:7:27,assign:28:41"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == bag(*expected)
+
+
 def test_every_kind_is_found_in_odd_rows(spark, either_join):
     rows = [*ODD_ROWS[:-1], *enumerate(LEAKS), (None, LEAKS[0]), (0, LEAKS[0]), (0, LEAKS[1])]
     expected = [(doc_id, spans_of(text, DEFAULT_RULES)) for doc_id, text in rows]
